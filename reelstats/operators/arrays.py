@@ -43,23 +43,26 @@ def valid_days(records: str) -> Column:
     """The elements of a daily records array with a valid YYYY-MM-DD date.
 
     Each kept element gains ``stat_date``. When a day is listed twice, only
-    its later element is kept.
+    its later element is kept: the dated elements are sorted natively by
+    (stat_date, later position first) and an element is kept when its
+    predecessor has another date, which is linear after the sort.
     """
     tagged = F.transform(
         F.col(records),
         lambda r, i: F.struct(
-            i.alias("pos"),
             strict_date(r["date"]).alias("stat_date"),
+            (-i).alias("neg_pos"),
             r["load_count"].alias("load_count"),
             r["play_count"].alias("play_count"),
             r["hours_watched"].alias("hours_watched"),
         ),
     )
-    dated = F.filter(tagged, lambda x: x["stat_date"].isNotNull())
-    return F.filter(
-        dated,
-        lambda x: ~F.exists(dated, lambda y: (y["stat_date"] == x["stat_date"]) & (y["pos"] > x["pos"])),
-    )
+    ordered = F.sort_array(F.filter(tagged, lambda x: x["stat_date"].isNotNull()))
+    previous = F.concat(F.array(F.lit(None).cast("date")),
+                        F.transform(ordered, lambda x: x["stat_date"]))
+    firsts = F.zip_with(ordered, previous,
+                        lambda x, p: F.when(p.isNull() | (p != x["stat_date"]), x))
+    return F.filter(firsts, lambda x: x.isNotNull())
 
 
 def invalid_days(records: str) -> Column:
