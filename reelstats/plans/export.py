@@ -10,8 +10,12 @@ each with a header row, written in parallel.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Read-side stand-in for a quoted empty field, so it is not taken for NULL.
+_EMPTY = "\u0000"
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -20,7 +24,6 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "dateFormat": "yyyy-MM-dd",
     "multiLine": "true",
@@ -33,5 +36,13 @@ def export_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read an export back with the column types of its query."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+    """Read an export back with the column types of its query.
+
+    An unquoted empty field reads as NULL and a quoted one as the empty string.
+    """
+    df = (spark.read.schema(schema).options(**CSV_OPTIONS).option("emptyValue", _EMPTY)
+          .option("mode", "FAILFAST").csv(path))
+    return df.select(*[
+        F.when(F.col(f.name) == _EMPTY, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in schema.fields])
