@@ -257,16 +257,24 @@ def streaming_refresh(spark, root, warehouse=None, checkpoint=None, files_per_ba
 # --- catalog -----------------------------------------------------------------
 
 def _serving_tables(spark, root, wh: Warehouse):
-    """Write the seven serving tables over every landed load date."""
+    """Write the seven serving tables over every landed load date.
+
+    The statistics pass through their layers as stored, so the landed
+    statistics are scanned and deduplicated once; each other table is one
+    pass over its landed documents.
+    """
     run = Run()
-    for stored, df in [("bronze_media_stats", _bronze_stats(spark, root, run)),
-                       ("silver_media_stats", _silver_stats(spark, root, run)),
-                       ("fact_media_engagement", _fact(spark, root, run)),
-                       ("dim_media", _dim(spark, root, run)),
-                       ("fact_engagement_curve", _curve_fact(spark, root, run)),
-                       ("fact_media_daily_stats", _daily_fact(spark, root, run)),
-                       ("dim_media_inventory", _inventory_dim(spark, root, run))]:
-        wh.write(stored, df)
+    sch = refresh.layer_schemas(spark)
+    wh.write("bronze_media_stats", _bronze_stats(spark, root, run))
+    stored = wh.read("bronze_media_stats", sch["bronze_media_stats"])
+    wh.write("silver_media_stats", silver.silver_media_stats(stored, run))
+    stored = wh.read("silver_media_stats", sch["silver_media_stats"])
+    wh.write("fact_media_engagement", gold.fact_media_engagement(stored, run))
+    for table, df in [("dim_media", _dim(spark, root, run)),
+                      ("fact_engagement_curve", _curve_fact(spark, root, run)),
+                      ("fact_media_daily_stats", _daily_fact(spark, root, run)),
+                      ("dim_media_inventory", _inventory_dim(spark, root, run))]:
+        wh.write(table, df)
 
 
 def catalog_registration(spark, root, warehouse=None):

@@ -4,42 +4,50 @@ A paging client reads pages 1, 2, ... of a request and stops after the first
 page that fails or holds fewer records than the page size. Here the pages of
 every request are already stored, so the chain is resolved over a table:
 
-1. each page body is parsed once and its records counted (narrow);
+1. each body is parsed once, its records cut to typed structs and counted;
 2. a page number stored twice keeps its lower response id (shuffle on
    request and page, so one huge request still spreads over many tasks);
-3. each request's end page is found by a partially aggregated ``groupBy`` on
-   light columns, one row per request;
+   this page table is checkpointed, so the branches below read it instead of
+   parsing the bodies again;
+3. each request's end page comes from a partially aggregated ``groupBy``,
+   one row per request;
 4. pages up to the end page are kept by an equi-join of pages to that
-   request table; Spark broadcasts it while it is small, else sort-merges and
-   splits a hot request's partition (adaptive skew join).
+   request table, which adaptive execution broadcasts while it is small and
+   otherwise sort-merges with a hot request's partition split.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions.records import parse_body, unwrap_records
 from reelstats.operators.current import keep_first
 
 
-def parse_pages(pages: DataFrame, keys: Sequence[str], page_size: str | int) -> DataFrame:
-    """Add ``failed``, ``records`` (array<variant>), ``n_records`` and ``short``.
+def parse_pages(pages: DataFrame, keys: Sequence[str], page_size: str | int,
+                record: Callable[[Column], Column]) -> DataFrame:
+    """Add ``failed``, ``records``, ``n_records``, ``short`` and ``error_body``.
 
     A page fails when its status is not 200 or its body is not valid JSON.
-    ``page_size`` names a column or gives a constant.
+    ``record`` turns one VARIANT record into the struct kept for it.
+    ``page_size`` names a column or gives a constant. The body text is kept
+    (as ``error_body``) only for failed pages.
     """
     size = F.col(page_size) if isinstance(page_size, str) else F.lit(page_size)
     parsed = pages.withColumn("__v", parse_body("body"))
-    failed = (F.col("status") != 200) | F.col("__v").isNull()
-    return (parsed
-            .withColumn("failed", F.coalesce(failed, F.lit(True)))
-            .withColumn("records", F.when(~F.col("failed"), unwrap_records("__v", keys)))
-            .drop("__v")
+    failed = F.coalesce((F.col("status") != 200) | F.col("__v").isNull(), F.lit(True))
+    parsed = (parsed.withColumn("failed", failed)
+              .withColumn("records", F.when(~F.col("failed"),
+                                            F.transform(unwrap_records("__v", keys), record))))
+    return (parsed.drop("__v")
             .withColumn("n_records", F.coalesce(F.size("records"), F.lit(0)).cast("long"))
-            .withColumn("short", F.col("n_records") < size))
+            .withColumn("short", F.col("n_records") < size)
+            .withColumn("error_body", F.when(F.col("failed"), F.col("body")))
+            .drop("body"))
 
 
 def dedup_pages(parsed: DataFrame) -> DataFrame:
@@ -55,15 +63,15 @@ def dedup_pages(parsed: DataFrame) -> DataFrame:
 def chain_ends(pages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per request: where its chain ends and whether it failed.
 
-    ``pages`` is the output of ``dedup_pages``. Columns: request_id, the
-    ``carry`` columns (constant within a request), fetched_at (earliest),
-    end_page, end_failed and error (the failing end page's body).
+    Columns: request_id, the ``carry`` columns (constant within a request),
+    fetched_at (earliest), end_page, end_failed and error (the failing end
+    page's body).
     """
     first_failed = F.min(F.when(F.col("failed"), F.col("page")))
     first_short = F.min(F.when(~F.col("failed") & F.col("short"), F.col("page")))
-    error_body = F.min_by("body", F.when(F.col("failed"), F.col("page")))
+    error_body = F.min_by("error_body", F.when(F.col("failed"), F.col("page")))
     ends = (pages.groupBy("request_id")
-            .agg(*[F.first(c, ignorenulls=True).alias(c) for c in carry],
+            .agg(*[F.min(c).alias(c) for c in carry],
                  F.min("first_fetched_at").alias("fetched_at"),
                  first_failed.alias("__first_failed"),
                  first_short.alias("__first_short"),
@@ -86,7 +94,7 @@ def pages_read(pages: DataFrame, ends: DataFrame) -> DataFrame:
 
 
 def chain_summary(read: DataFrame, ends: DataFrame) -> DataFrame:
-    """Request rows of ``ends`` plus pages_read and record_count.
+    """Request rows of ``ends`` plus pages_read, ok and record_count.
 
     record_count is NULL when the request failed.
     """
@@ -104,8 +112,36 @@ def chain_summary(read: DataFrame, ends: DataFrame) -> DataFrame:
 def explode_records(read: DataFrame, passthrough: Sequence[str]) -> DataFrame:
     """One row per record of the pages read of successful requests.
 
-    Adds ``position`` (0-based index in the page) and ``record`` (variant).
+    Adds ``position`` (0-based index in the page) and ``record``.
     """
     ok = read.where(~F.col("end_failed"))
     return ok.select(*passthrough, "page",
                      F.posexplode("records").alias("position", "record"))
+
+
+@dataclass
+class Chains:
+    """Resolved page chains: deduplicated pages, request ends, pages read."""
+
+    pages: DataFrame
+    ends: DataFrame
+    read: DataFrame
+
+    def summary(self) -> DataFrame:
+        return chain_summary(self.read, self.ends)
+
+
+def resolve_chains(pages: DataFrame, keys: Sequence[str], page_size: str | int,
+                   record: Callable[[Column], Column], carry: Sequence[str],
+                   materialize: bool = True) -> Chains:
+    """Parse, deduplicate and resolve the page chains of stored responses.
+
+    With ``materialize`` the deduplicated page table is checkpointed to the
+    session's checkpoint folder once, so bodies are parsed a single time
+    however many branches read it.
+    """
+    deduped = dedup_pages(parse_pages(pages, keys, page_size, record))
+    if materialize:
+        deduped = deduped.checkpoint(eager=True)
+    ends = chain_ends(deduped, carry)
+    return Chains(deduped, ends, pages_read(deduped, ends))

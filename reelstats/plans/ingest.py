@@ -22,18 +22,29 @@ FIRST_KEYS = 500
 
 # --- media listing -------------------------------------------------------
 
-def _listing_chains(listing_pages: DataFrame):
-    parsed = paging.parse_pages(listing_pages, LISTING_KEYS, "per_page")
-    pages = paging.dedup_pages(parsed)
-    ends = paging.chain_ends(pages, carry=["project_id", "load_date"])
-    read = paging.pages_read(pages, ends)
-    return pages, ends, read
+def _listing_record(r):
+    """A listing record as the declared inventory record struct."""
+    out = []
+    for f in INVENTORY_RECORD.fields:
+        if f.name == "thumbnail":
+            out.append(F.struct(field(r, "thumbnail.url", "string").alias("url")).alias("thumbnail"))
+        elif f.name == "folder":
+            out.append(F.struct(field(r, "folder.name", "string").alias("name"),
+                                field(r, "folder.hashed_id", "string").alias("hashed_id"))
+                       .alias("folder"))
+        else:
+            out.append(field(r, f.name, f.dataType.simpleString()).alias(f.name))
+    return F.struct(*out)
+
+
+def _listing_chains(listing_pages: DataFrame) -> paging.Chains:
+    return paging.resolve_chains(listing_pages, LISTING_KEYS, "per_page", _listing_record,
+                                 carry=["project_id", "load_date"])
 
 
 def listing_page_chains(listing_pages: DataFrame) -> DataFrame:
     """One row per listing request: pages read, success and record count."""
-    _, ends, read = _listing_chains(listing_pages)
-    summary = paging.chain_summary(read, ends)
+    summary = _listing_chains(listing_pages).summary()
     return summary.select("request_id", "project_id",
                           strict_date("load_date").alias("load_date"),
                           "fetched_at", "pages_read", "ok", "record_count")
@@ -41,37 +52,21 @@ def listing_page_chains(listing_pages: DataFrame) -> DataFrame:
 
 def listing_records(listing_pages: DataFrame) -> DataFrame:
     """One row per media record on the pages read of successful requests."""
-    _, _, read = _listing_chains(listing_pages)
-    recs = paging.explode_records(read, ["request_id"])
+    recs = paging.explode_records(_listing_chains(listing_pages).read, ["request_id"])
     return recs.select("request_id", "page", F.col("position").cast("int").alias("position"),
-                       field(F.col("record"), "hashed_id", "string").alias("media_id"),
-                       field(F.col("record"), "id", "bigint").alias("source_id"),
-                       field(F.col("record"), "name", "string").alias("media_title"))
+                       F.col("record.hashed_id").alias("media_id"),
+                       F.col("record.id").alias("source_id"),
+                       F.col("record.name").alias("media_title"))
 
 
 def _landed_requests(listing_pages: DataFrame):
     """Per (project_id, load_date) the newest successful request."""
-    _, ends, read = _listing_chains(listing_pages)
-    summary = paging.chain_summary(read, ends).where(F.col("ok"))
+    chains = _listing_chains(listing_pages)
+    summary = chains.summary().where(F.col("ok"))
     summary = summary.withColumn("load_date", strict_date("load_date"))
     landed = keep_first(summary, ["project_id", "load_date"],
                         [F.col("fetched_at").desc_nulls_last(), F.col("request_id").desc()])
-    return landed, read
-
-
-def _typed_record(r):
-    """A listing record as the declared inventory record struct."""
-    out = []
-    for f in INVENTORY_RECORD.fields:
-        if f.name == "thumbnail":
-            out.append(F.struct(field(r, "thumbnail.url", "string").alias("url")).alias("thumbnail"))
-        elif f.name == "folder":
-            out.append(F.struct(field(r, "folder.name", "string").alias("name"),
-                                field(r, "folder.hashed_id", "string").alias("hashed_id"))
-                       .alias("folder"))
-        else:
-            out.append(field(r, f.name, f.dataType.simpleString()).alias(f.name))
-    return F.struct(*out)
+    return landed, chains.read
 
 
 def land_inventory(listing_pages: DataFrame) -> DataFrame:
@@ -87,7 +82,7 @@ def land_inventory(listing_pages: DataFrame) -> DataFrame:
     pages = read.select("request_id", "page", "records")
     doc = pages.join(stamps, "request_id")
     return doc.select("project_id", "request_id", "ingested_at_utc", "record_count", "page",
-                      F.transform("records", _typed_record).alias("records"), "load_date")
+                      "records", "load_date")
 
 
 def inventory_ingest(listing_pages: DataFrame) -> DataFrame:
@@ -97,8 +92,7 @@ def inventory_ingest(listing_pages: DataFrame) -> DataFrame:
     """
     landed, read = _landed_requests(listing_pages)
     recs = paging.explode_records(read, ["request_id"])
-    ids = recs.select("request_id", F.struct("page", "position",
-                                             field(F.col("record"), "hashed_id", "string").alias("id"))
+    ids = recs.select("request_id", F.struct("page", "position", F.col("record.hashed_id").alias("id"))
                       .alias("__e"))
     per_request = (ids.join(landed.select("request_id"), "request_id", "left_semi")
                    .groupBy("request_id")
@@ -112,29 +106,33 @@ def inventory_ingest(listing_pages: DataFrame) -> DataFrame:
 
 # --- visitor-level probes ------------------------------------------------
 
-def _probe_chains(probe_pages: DataFrame):
-    parsed = paging.parse_pages(probe_pages, PROBE_KEYS, PROBE_PAGE_SIZE)
-    pages = paging.dedup_pages(parsed)
-    ends = paging.chain_ends(pages, carry=["media_id", "endpoint", "load_date"])
-    read = paging.pages_read(pages, ends)
-    return pages, ends, read
+def _probe_record(r):
+    """The key and time of one visitor or event record (the other kind's are NULL)."""
+    return F.struct(field(r, "visitor_key", "string").alias("visitor_key"),
+                    field(r, "event_key", "string").alias("event_key"),
+                    field(r, "created_at", "string").alias("created_at"),
+                    field(r, "received_at", "string").alias("received_at"))
+
+
+def _probe_chains(probe_pages: DataFrame) -> paging.Chains:
+    return paging.resolve_chains(probe_pages, PROBE_KEYS, PROBE_PAGE_SIZE, _probe_record,
+                                 carry=["media_id", "endpoint", "load_date"])
 
 
 def _record_key(endpoint, record):
-    return (F.when(endpoint == "visitors", field(record, "visitor_key", "string"))
-            .when(endpoint == "events", field(record, "event_key", "string")))
+    return (F.when(endpoint == "visitors", record["visitor_key"])
+            .when(endpoint == "events", record["event_key"]))
 
 
 def _record_time(endpoint, record):
     return parse_utc_instant(
-        F.when(endpoint == "visitors", field(record, "created_at", "string"))
-        .when(endpoint == "events", field(record, "received_at", "string")))
+        F.when(endpoint == "visitors", record["created_at"])
+        .when(endpoint == "events", record["received_at"]))
 
 
 def probe_records(probe_pages: DataFrame) -> DataFrame:
     """One row per visitor or event record of every successful probe request."""
-    _, _, read = _probe_chains(probe_pages)
-    recs = paging.explode_records(read, ["request_id", "media_id", "endpoint", "load_date"])
+    recs = paging.explode_records(_probe_chains(probe_pages).read, ["request_id", "media_id", "endpoint", "load_date"])
     ep, rec = F.col("endpoint"), F.col("record")
     return recs.select("request_id", "media_id", "endpoint",
                        strict_date("load_date").alias("load_date"), "page",
@@ -150,8 +148,8 @@ def probe_summary(probe_pages: DataFrame, first_n: int = FIRST_KEYS) -> DataFram
     records lie on the first ceil(first_n / page size) pages read; only
     those pages, each cut to ``first_n`` records, are gathered per request.
     """
-    _, ends, read = _probe_chains(probe_pages)
-    summary = paging.chain_summary(read, ends)
+    chains = _probe_chains(probe_pages)
+    read, summary = chains.read, chains.summary()
     n_pages = -(-first_n // PROBE_PAGE_SIZE)
     head = keep_top(read.where(~F.col("end_failed")), ["request_id"], [F.col("page").asc()], n_pages)
     cut = head.select("request_id", "page", "endpoint",

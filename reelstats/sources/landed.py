@@ -9,6 +9,9 @@ document (``<root>/<name>.parquet``) with the file path kept in
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,14 +29,15 @@ def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_raw_json(spark: SparkSession, raw_parent: str, name: str,
-                  multi_line: bool = True) -> DataFrame:
+                  multi_line: bool = True, load_dates: Sequence[date] | None = None) -> DataFrame:
     """Landed documents of one kind from the raw JSON tree under ``raw_parent``.
 
     ``raw_parent`` holds the ``raw/`` folder. Each file is one document when
     ``multi_line`` is set (pretty-printed objects), else one per line. The
     path columns of the tree are not trusted as partition values (a media id
     such as ``007`` would read as a number); ``source_path`` is rebuilt from
-    the file name instead.
+    the file name instead. ``load_dates`` limits the read to those dates'
+    folders, so other dates are never listed.
     """
     dataset, schema = schemas.LANDED[name]
     body = [f for f in schema.fields if f.name != "source_path"]
@@ -41,7 +45,8 @@ def read_raw_json(spark: SparkSession, raw_parent: str, name: str,
     df = (spark.read.schema(T.StructType(body))
           .option("multiLine", multi_line)
           .option("recursiveFileLookup", True)
-          .json(f"{base}/raw/{dataset}"))
+          .json(*([f"{base}/raw/{dataset}/load_date={d.isoformat()}" for d in load_dates]
+                  if load_dates else [f"{base}/raw/{dataset}"])))
     # File paths are URL-encoded; the relative path starts at 'raw/'.
     rel = F.url_decode(F.regexp_extract(F.col("_metadata.file_path"), r"(raw/[^/]+/load_date=.*)$", 1))
     return df.select(rel.alias("source_path"), *[F.col(f.name) for f in body])
