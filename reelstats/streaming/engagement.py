@@ -1,49 +1,61 @@
 """The engagement fact maintained from landed statistics read as a stream.
 
 Landings arrive in any order: a rerun's newer landing, or a late document of
-an earlier load date, may come after the date was first built. Each
-micro-batch therefore appends its rows to a landing log partitioned by load
-date, then rebuilds the fact partitions of exactly the dates it touched from
-all landings of those dates, replacing them. The stream's checkpoint holds
-its progress; the landing log is keyed by batch id, so a replayed batch
-overwrites its own rows and a restart neither loses nor duplicates data.
+an earlier load date, may come after the date was first built. The current
+landing of a key is the greatest under a total order, which is associative
+and idempotent, so each micro-batch only merges its own rows with the
+currently kept row of each key it touches: it never rereads older landings.
+
+Per micro-batch: the kept rows of the touched load dates are read from the
+state table (bronze media statistics), merged with the batch, checkpointed,
+and written back over those dates; the fact partitions of those dates are
+rebuilt from the merged rows. The stream's checkpoint holds its progress; a
+replayed batch merges to the same rows, so a restart neither loses nor
+duplicates data.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from reelstats import schemas
-from reelstats.functions.paths import path_load_date
 from reelstats.plans import bronze, gold, silver
 from reelstats.plans.layers import Warehouse
+from reelstats.plans.refresh import layer_schemas
 from reelstats.plans.run import Run
 
-LANDINGS = "stream_landings/media_stats"
+STATE = "bronze_media_stats"
 FACT = "fact_media_engagement"
 
 
-def _rebuild(spark: SparkSession, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    landed = batch.withColumn("__day", path_load_date("source_path")).where(F.col("__day").isNotNull())
-    (landed.withColumn("batch_id", F.lit(batch_id))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("__day", "batch_id").parquet(warehouse.path(LANDINGS)))
+def _as_landed() -> list:
+    """Landed columns rebuilt from a kept bronze row, so kept rows and new
+    landings are ranked by the same rule."""
+    return [
+        F.concat(F.lit("raw/media_stats/load_date="), F.col("load_date").cast("string"),
+                 F.lit("/media_id="), F.col("media_id"), F.lit("/media_stats.json")).alias("source_path"),
+        "media_id", F.col("load_date").cast("string").alias("load_date"), "ingested_at_utc",
+        "play_count", "play_rate", "engagement", "hours_watched", "visitors",
+    ]
+
+
+def merge_batch(spark: SparkSession, warehouse: Warehouse, batch: DataFrame) -> None:
+    """Fold one batch of landed statistics into the state and the fact."""
+    run = Run()
     # The touched dates are the calendar days of one micro-batch: a short list.
-    days = [r["__day"] for r in landed.select("__day").distinct().collect()]
+    days = [r["d"] for r in bronze.keyed_from_path(batch).select(F.col("load_date").alias("d"))
+            .distinct().collect()]
     if not days:
         return
-    stored = T.StructType(schemas.STATS_DOCS.fields + [T.StructField("__day", T.DateType()),
-                                                       T.StructField("batch_id", T.LongType())])
-    log = (spark.read.schema(stored)
-           .parquet(warehouse.path(LANDINGS))
-           .where(F.col("__day").isin(days))
-           .select(*schemas.STATS_DOCS.fieldNames()))
-    run = Run()
-    fact = gold.fact_media_engagement(silver.silver_media_stats(bronze.bronze_media_stats(log, run), run), run)
-    warehouse.write(FACT, fact)
+    sch = layer_schemas(spark)
+    kept = (warehouse.read(STATE, sch[STATE]).where(F.col("load_date").isin(days))
+            .select(*_as_landed()))
+    landed = batch.select(*schemas.STATS_DOCS.fieldNames()).unionByName(kept)
+    merged = bronze.bronze_media_stats(landed, run).checkpoint(eager=True)
+    warehouse.write(STATE, merged)
+    warehouse.write(FACT, gold.fact_media_engagement(silver.silver_media_stats(merged, run), run))
 
 
 def start_engagement_stream(spark: SparkSession, source: str, warehouse: Warehouse,
@@ -55,7 +67,7 @@ def start_engagement_stream(spark: SparkSession, source: str, warehouse: Warehou
     stream = reader.parquet(source)
     return (stream.writeStream
             .option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda df, batch_id: _rebuild(spark, warehouse, df, batch_id))
+            .foreachBatch(lambda df, batch_id: merge_batch(spark, warehouse, df))
             .trigger(availableNow=True)
             .start())
 
@@ -67,7 +79,4 @@ def run_engagement_stream(spark: SparkSession, source: str, warehouse: Warehouse
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    fact_schema = gold.fact_media_engagement(
-        silver.silver_media_stats(bronze.bronze_media_stats(
-            spark.createDataFrame([], schemas.STATS_DOCS), Run()), Run()), Run()).schema
-    return warehouse.read(FACT, fact_schema)
+    return warehouse.read(FACT, layer_schemas(spark)[FACT])
