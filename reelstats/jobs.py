@@ -435,6 +435,18 @@ def avg_watch_duration(spark, root):
     return metrics.avg_watch_duration(_fact(spark, root, Run()))
 
 
+def play_increments(spark, root):
+    return metrics.play_increments(_fact(spark, root, Run()))
+
+
+def daily_plays_trend(spark, root):
+    return metrics.daily_plays_trend(silver.silver_daily_stats_latest(_silver_daily(spark, root, Run())))
+
+
+def rewatch_share(spark, root):
+    return metrics.rewatch_share(_bronze_curve(spark, root, Run()))
+
+
 # --- exports and schema evolution --------------------------------------------------
 
 def report_csv_export(spark, root, warehouse=None):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -33,3 +33,57 @@ def avg_watch_duration(fact: DataFrame) -> DataFrame:
                       F.try_divide(F.col("hours_watched") * 3600.0, F.col("play_count")))
     return fact.select("media_id", "load_date", "play_count", "hours_watched",
                        per_play.alias("seconds_per_play"))
+
+
+def play_increments(fact: DataFrame) -> DataFrame:
+    """Plays, visitors and hours added since each media's previous load date.
+
+    The engagement measures are running totals; their differences between
+    consecutive snapshots can be summed across dates without counting plays
+    twice. The first snapshot of a media has no previous one and gives NULL
+    increments. One window per media, whose size is its number of load dates.
+    """
+    w = Window.partitionBy("media_id").orderBy("load_date")
+    prev = {c: F.lag(c).over(w) for c in ("load_date", "play_count", "visitors", "hours_watched")}
+    return fact.select(
+        "media_id", "load_date", prev["load_date"].alias("previous_load_date"),
+        (F.col("play_count") - prev["play_count"]).alias("plays_added"),
+        (F.col("visitors") - prev["visitors"]).alias("visitors_added"),
+        (F.col("hours_watched") - prev["hours_watched"]).alias("hours_added"))
+
+
+def daily_plays_trend(daily_latest: DataFrame) -> DataFrame:
+    """Loads, plays and hours per reported day across media, ascending.
+
+    Starts from each media's day as reported by the newest load, so days
+    repeated by overlapping loads count once.
+    """
+    return (daily_latest.groupBy("stat_date")
+            .agg(F.countDistinct("media_id").cast("long").alias("media_count"),
+                 F.coalesce(F.sum("load_count"), F.lit(0)).cast("long").alias("load_count"),
+                 F.coalesce(F.sum("play_count"), F.lit(0)).cast("long").alias("play_count"),
+                 F.coalesce(F.sum("hours_watched"), F.lit(0.0)).alias("hours_watched"))
+            .orderBy("stat_date"))
+
+
+def rewatch_share(bronze_curve: DataFrame) -> DataFrame:
+    """Rewatched seconds as a share of watched seconds, per curve document.
+
+    Sums run over each document's arrays in place (no explode): watched
+    seconds are the sum of engagement_data, rewatched seconds the sum of the
+    rewatch values at the same positions. NULL share when nothing was watched.
+    """
+    eng = F.col("engagement_data")
+    aligned = F.slice(F.coalesce(F.col("rewatch_data"), F.array().cast("array<bigint>")), 1,
+                      F.coalesce(F.size(eng), F.lit(0)))
+    def total(arr):
+        return F.aggregate(arr, F.lit(0).cast("long"), lambda acc, x: acc + F.coalesce(x, F.lit(0)))
+
+    watched = F.when(F.size(eng) > 0, total(eng))
+    rewatched = F.when(F.size(eng) > 0, total(aligned))
+    return (bronze_curve.where(F.size(eng) > 0)
+            .select("media_id", "load_date", watched.alias("watched_seconds"),
+                    rewatched.alias("rewatched_seconds"))
+            .withColumn("rewatch_share",
+                        F.try_divide(F.col("rewatched_seconds").cast("double"),
+                                     F.when(F.col("watched_seconds") != 0, F.col("watched_seconds")))))

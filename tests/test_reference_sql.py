@@ -22,6 +22,7 @@ ORDERED = {
     "visitors_by_media_latest": ["visitors", "media_title"],
     "top_media": ["rank"],
     "report_csv_export": ["load_date", "media_id"],
+    "daily_plays_trend": ["stat_date"],
 }
 
 FOLDERS = ["sf0.001", "odd"]
