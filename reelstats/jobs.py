@@ -270,11 +270,11 @@ def _serving_tables(spark, root, wh: Warehouse):
     wh.write("silver_media_stats", silver.silver_media_stats(stored, run))
     stored = wh.read("silver_media_stats", sch["silver_media_stats"])
     wh.write("fact_media_engagement", gold.fact_media_engagement(stored, run))
-    for table, df in [("dim_media", _dim(spark, root, run)),
-                      ("fact_engagement_curve", _curve_fact(spark, root, run)),
-                      ("fact_media_daily_stats", _daily_fact(spark, root, run)),
-                      ("dim_media_inventory", _inventory_dim(spark, root, run))]:
-        wh.write(table, df)
+    others = {"dim_media": _dim(spark, root, run),
+              "fact_engagement_curve": _curve_fact(spark, root, run),
+              "fact_media_daily_stats": _daily_fact(spark, root, run),
+              "dim_media_inventory": _inventory_dim(spark, root, run)}
+    refresh.run_together({t: (lambda t=t, df=df: wh.write(t, df)) for t, df in others.items()})
 
 
 def catalog_registration(spark, root, warehouse=None):

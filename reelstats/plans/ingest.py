@@ -37,9 +37,9 @@ def _listing_record(r):
     return F.struct(*out)
 
 
-def _listing_chains(listing_pages: DataFrame) -> paging.Chains:
+def _listing_chains(listing_pages: DataFrame, materialize: bool = True) -> paging.Chains:
     return paging.resolve_chains(listing_pages, LISTING_KEYS, "per_page", _listing_record,
-                                 carry=["project_id", "load_date"])
+                                 carry=["project_id", "load_date"], materialize=materialize)
 
 
 def listing_page_chains(listing_pages: DataFrame) -> DataFrame:
@@ -59,9 +59,9 @@ def listing_records(listing_pages: DataFrame) -> DataFrame:
                        F.col("record.name").alias("media_title"))
 
 
-def _landed_requests(listing_pages: DataFrame):
+def _landed_requests(listing_pages: DataFrame, materialize: bool = True):
     """Per (project_id, load_date) the newest successful request."""
-    chains = _listing_chains(listing_pages)
+    chains = _listing_chains(listing_pages, materialize)
     summary = chains.summary().where(F.col("ok"))
     summary = summary.withColumn("load_date", strict_date("load_date"))
     landed = keep_first(summary, ["project_id", "load_date"],
@@ -69,14 +69,15 @@ def _landed_requests(listing_pages: DataFrame):
     return landed, chains.read
 
 
-def land_inventory(listing_pages: DataFrame) -> DataFrame:
+def land_inventory(listing_pages: DataFrame, materialize: bool = True) -> DataFrame:
     """Inventory documents as landed: one row per page read of each landed request.
 
     Every row carries the document's stamps: project_id, load_date,
     request_id, ingested_at_utc (the request's first fetch) and record_count
     (records of the whole document). Keeping pages as rows bounds row size.
+    ``materialize`` checkpoints the parsed pages (see ``paging.resolve_chains``).
     """
-    landed, read = _landed_requests(listing_pages)
+    landed, read = _landed_requests(listing_pages, materialize)
     stamps = landed.select("request_id", "project_id", "load_date",
                            F.col("fetched_at").alias("ingested_at_utc"), "record_count")
     pages = read.select("request_id", "page", "records")

@@ -8,7 +8,8 @@ after a failure simply repeats the same writes.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,7 +86,8 @@ def layer_schemas(spark: SparkSession) -> dict[str, T.StructType]:
     plans: dict[str, DataFrame] = {}
     for t, b in BRONZE_BUILDERS.items():
         plans[t] = b(empty[BRONZE_SOURCE[t]], run)
-    plans["bronze_media_inventory"] = bronze.bronze_media_inventory(ingest.land_inventory(lp), run)
+    plans["bronze_media_inventory"] = bronze.bronze_media_inventory(
+        ingest.land_inventory(lp, materialize=False), run)
     for layer in (SILVER_BUILDERS, GOLD_BUILDERS):
         for t, (src, b) in layer.items():
             plans[t] = b(plans[src], run)
@@ -93,6 +95,25 @@ def layer_schemas(spark: SparkSession) -> dict[str, T.StructType]:
     return _SCHEMAS
 
 
+def run_together(tasks: Mapping[str, Callable[[], None]], threads: int = 6) -> None:
+    """Run independent table writes as concurrent Spark jobs.
+
+    Each task is submitted from its own driver thread, so small tables of one
+    layer share the cluster instead of waiting for each other. The first
+    failure is raised after the other tasks finish.
+    """
+    if len(tasks) <= 1 or threads <= 1:
+        for task in tasks.values():
+            task()
+        return
+    with ThreadPoolExecutor(max_workers=min(threads, len(tasks))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+    for name, fut in futures.items():
+        exc = fut.exception()
+        if exc is not None:
+            raise RuntimeError(f"writing {name} failed") from exc
+
+
 def _on_dates(df: DataFrame, day: F.Column, dates: Sequence[date]) -> DataFrame:
     return df.where(day.isin(list(dates)))
 
@@ -121,18 +142,26 @@ def load_dates(spark: SparkSession, landed: Mapping[str, DataFrame],
         write_layer(ingest.land_inventory(lp), warehouse.path(RAW_INVENTORY), fmt="json")
 
     # 3. Bronze from the landed documents.
-    for table, builder in BRONZE_BUILDERS.items():
-        warehouse.write(table, builder(picked[BRONZE_SOURCE[table]], run))
+    def bronze_task(table, builder):
+        return lambda: warehouse.write(table, builder(picked[BRONZE_SOURCE[table]], run))
+
+    tasks = {t: bronze_task(t, b) for t, b in BRONZE_BUILDERS.items()}
     if listing_pages is not None:
         raw_inv = (spark.read.schema(schemas.INVENTORY_PAGES).json(warehouse.path(RAW_INVENTORY))
                    .where(F.col("load_date").isin(dates)))
-        warehouse.write("bronze_media_inventory", bronze.bronze_media_inventory(raw_inv, run))
+        tasks["bronze_media_inventory"] = lambda: warehouse.write(
+            "bronze_media_inventory", bronze.bronze_media_inventory(raw_inv, run))
+    run_together(tasks)
 
     # 4. Silver from stored bronze, gold from stored silver.
-    for layer in (SILVER_BUILDERS, GOLD_BUILDERS):
-        for table, (src, builder) in layer.items():
+    def layer_task(table, src, builder):
+        def task():
             stored = warehouse.read(src, sch[src]).where(F.col("load_date").isin(dates))
             warehouse.write(table, builder(stored, run))
+        return task
+
+    for layer in (SILVER_BUILDERS, GOLD_BUILDERS):
+        run_together({t: layer_task(t, src, b) for t, (src, b) in layer.items()})
 
 
 def gold_counts(spark: SparkSession, warehouse: Warehouse, dates: DataFrame) -> DataFrame:
