@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from reelstats.functions.records import parse_body, unwrap_records
 from reelstats.operators.current import keep_first
+from reelstats.sources.layers import shared_root
 
 
 def parse_pages(pages: DataFrame, keys: Sequence[str], page_size: str | int,
@@ -142,6 +143,7 @@ def resolve_chains(pages: DataFrame, keys: Sequence[str], page_size: str | int,
     """
     deduped = dedup_pages(parse_pages(pages, keys, page_size, record))
     if materialize:
+        shared_root(pages.sparkSession)
         deduped = deduped.checkpoint(eager=True)
     ends = chain_ends(deduped, carry)
     return Chains(deduped, ends, pages_read(deduped, ends))

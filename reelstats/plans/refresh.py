@@ -114,6 +114,20 @@ def run_together(tasks: Mapping[str, Callable[[], None]], threads: int = 6) -> N
             raise RuntimeError(f"writing {name} failed") from exc
 
 
+def check_inputs(inputs: Mapping[str, DataFrame]) -> None:
+    """Fail before any write when an input cannot be listed or has no files.
+
+    Listing the files is driver-side metadata work; no data is read.
+    """
+    for name, df in inputs.items():
+        try:
+            files = df.inputFiles()
+        except Exception as exc:
+            raise RuntimeError(f"input {name} cannot be read") from exc
+        if not files and not df.isLocal():
+            raise RuntimeError(f"input {name} has no files")
+
+
 def _on_dates(df: DataFrame, day: F.Column, dates: Sequence[date]) -> DataFrame:
     return df.where(day.isin(list(dates)))
 
@@ -129,6 +143,7 @@ def load_dates(spark: SparkSession, landed: Mapping[str, DataFrame],
     dates = sorted(set(dates))
     if not dates:
         return
+    check_inputs({**landed, **({"listing_pages": listing_pages} if listing_pages is not None else {})})
     sch = layer_schemas(spark)
     picked = {name: _on_dates(df, path_load_date("source_path"), dates) for name, df in landed.items()}
 

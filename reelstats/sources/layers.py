@@ -20,10 +20,12 @@ def shared_root(spark: SparkSession) -> str:
     registered as the checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    context_dir = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = context_dir
     if not root:
         root = tempfile.mkdtemp(prefix="reelstats-")
+    if not context_dir:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 

@@ -25,6 +25,7 @@ from reelstats.plans import bronze, gold, silver
 from reelstats.plans.layers import Warehouse
 from reelstats.plans.refresh import layer_schemas
 from reelstats.plans.run import Run
+from reelstats.sources.layers import shared_root
 
 STATE = "bronze_media_stats"
 FACT = "fact_media_engagement"
@@ -53,6 +54,7 @@ def merge_batch(spark: SparkSession, warehouse: Warehouse, batch: DataFrame) ->
     kept = (warehouse.read(STATE, sch[STATE]).where(F.col("load_date").isin(days))
             .select(*_as_landed()))
     landed = batch.select(*schemas.STATS_DOCS.fieldNames()).unionByName(kept)
+    shared_root(spark)
     merged = bronze.bronze_media_stats(landed, run).checkpoint(eager=True)
     warehouse.write(STATE, merged)
     warehouse.write(FACT, gold.fact_media_engagement(silver.silver_media_stats(merged, run), run))

@@ -117,3 +117,24 @@ def test_schema_evolution_reads_new_columns_as_null(spark, scratch):
     last = df.where(F.col("load_date") == days[-1])
     assert last.where(F.col("page_loads").isNotNull()).count() > 0
     assert df.count() == jobs.fact_media_engagement(spark, odd()).count()
+
+
+def test_missing_input_stops_before_any_write(spark, scratch):
+    import pytest
+
+    from reelstats.plans import refresh
+    from reelstats.sources.landed import read_landed
+
+    wh = Warehouse(spark, f"{scratch}/wh")
+    with pytest.raises(Exception):
+        landed = jobs.landed_tables(spark, odd())
+        landed["curve_docs"] = read_landed(spark, f"{scratch}/nowhere", "curve_docs")
+        refresh.incremental_refresh(spark, landed, None, None, wh)
+    assert not os.path.exists(f"{scratch}/wh")
+    # an input whose folder exists but holds no files also stops the load
+    os.makedirs(f"{scratch}/empty/curve_docs.parquet")
+    landed = jobs.landed_tables(spark, odd())
+    landed["curve_docs"] = read_landed(spark, f"{scratch}/empty", "curve_docs")
+    with pytest.raises(RuntimeError):
+        refresh.incremental_refresh(spark, landed, None, None, wh)
+    assert not os.path.exists(f"{scratch}/wh/bronze_media_stats")
