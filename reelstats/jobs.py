@@ -13,11 +13,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reelstats import schemas
 from reelstats.functions.paths import path_load_date
-from reelstats.functions.times import strict_date
 from reelstats.plans import (bronze, catalog, export, gold, ingest, metrics, refresh, reports,
                              serving, silver, validation)
 from reelstats.plans.evolution import append_evolving

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstats.operators.sets import concat_batches
 from reelstats.plans.layers import Warehouse
 
 DATABASE = "media_analytics"
@@ -63,7 +64,4 @@ def table_row_counts(spark: SparkSession, database: str = DATABASE) -> DataFrame
     parts = [spark.table(f"`{database}`.`{name}`").agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(name).alias("table_name"), "row_count")
              for name in SERVING_TABLES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return concat_batches(parts)

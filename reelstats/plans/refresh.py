@@ -19,8 +19,9 @@ from pyspark.sql import types as T
 from reelstats import schemas
 from reelstats.functions.paths import path_load_date
 from reelstats.functions.times import strict_date
+from reelstats.operators.sets import concat_batches
 from reelstats.plans import bronze, gold, ingest, silver, validation
-from reelstats.plans.layers import ALL_TABLES, BRONZE_SOURCE, GOLD, Warehouse
+from reelstats.plans.layers import ALL_TABLES, BRONZE_SOURCE, Warehouse
 from reelstats.plans.run import Run
 from reelstats.sources.layers import write_layer
 
@@ -226,10 +227,7 @@ def full_refresh(spark: SparkSession, landed: Mapping[str, DataFrame],
              .agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(t).alias("table_name"), F.lit(load_date).alias("load_date"), "rows")
              for t in ALL_TABLES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return concat_batches(parts)
 
 
 def incremental_refresh(spark: SparkSession, landed: Mapping[str, DataFrame],

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelstats.functions.paths import good_path
 from reelstats.operators.arrays import invalid_days
+from reelstats.operators.sets import concat_batches
 from reelstats.plans.bronze import current_documents
 
 COLUMNS = ["dataset", "source_path", "ingested_at_utc", "position", "value", "reason"]
@@ -39,7 +40,4 @@ def raw_document_validation(landed: Mapping[str, DataFrame]) -> DataFrame:
     parts = [bad_paths(name, df) for name, df in landed.items()]
     if "daily_docs" in landed:
         parts.append(bad_daily_dates(landed["daily_docs"]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*COLUMNS)
+    return concat_batches(parts).select(*COLUMNS)

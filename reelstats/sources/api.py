@@ -70,3 +70,94 @@ def keyed_fetch_stored(requests: DataFrame, responses: DataFrame) -> DataFrame:
     return (requests.select("dataset", "media_id").join(stored, ["dataset", "media_id"], "left")
             .select("dataset", "media_id",
                     F.coalesce(F.col("status"), F.lit(404)).cast("int").alias("status"), "body"))
+
+
+FetchPage = Callable[[dict, int, int], tuple[int, str]]
+
+PAGE_SCHEMA = "request_id long, page int, status int, body string, fetched_at timestamp"
+
+
+def paged_fetch(requests: DataFrame, fetch_page: FetchPage, page_size: int = 100,
+                max_pages: int = 10_000, keys: Sequence[str] = ("data", "items", "results", "medias"),
+                partitions: int | None = None) -> DataFrame:
+    """Read each request's pages 1, 2, ... as a paging client does.
+
+    ``fetch_page(request, page, page_size) -> (status, body)`` is called with
+    the request row as a dict. A chain stops after a failed page, a page with
+    fewer than ``page_size`` records (kept), or ``max_pages`` pages. One row
+    per page fetched; its records are read later by the stored-page plans, so
+    every fetched page is stored exactly as received.
+    """
+    import json
+    from datetime import datetime, timezone
+
+    def count(body: str) -> int | None:
+        try:
+            doc = json.loads(body)
+        except (TypeError, ValueError):
+            return None
+        if isinstance(doc, list):
+            return len(doc)
+        if isinstance(doc, dict):
+            for k in keys:
+                if isinstance(doc.get(k), list) and doc[k]:
+                    return len(doc[k])
+        return 0
+
+    def chains(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for request in batch.to_dict("records"):
+                for page in range(1, max_pages + 1):
+                    try:
+                        status, body = fetch_page(request, page, page_size)
+                    except Exception as exc:
+                        status, body = 0, f"{type(exc).__name__}: {exc}"
+                    out.append((request["request_id"], page, int(status), body,
+                                datetime.now(timezone.utc)))
+                    n = count(body) if status == 200 else None
+                    if n is None or n < page_size:
+                        break
+            yield pd.DataFrame(out, columns=["request_id", "page", "status", "body", "fetched_at"])
+
+    spread = requests.repartition(partitions) if partitions else requests
+    return spread.mapInPandas(chains, PAGE_SCHEMA)
+
+
+def abort_on_failure(responses: DataFrame, what: str = "fetch") -> DataFrame:
+    """Raise when any response failed (per-media datasets must all succeed).
+
+    Looks for one failed row only, so the check stops at the first failure.
+    """
+    failed = responses.where(F.col("status") != 200).select("dataset", "media_id", "status").limit(1).collect()
+    if failed:
+        r = failed[0]
+        raise RuntimeError(f"{what} failed: {r['dataset']} for media {r['media_id']} answered {r['status']}")
+    return responses
+
+
+def stamp_documents(responses: DataFrame, load_date, ingested_at) -> DataFrame:
+    """Landed documents of successful responses, stamped with media, date and time.
+
+    ``body`` keeps the payload text; list payloads are wrapped as
+    ``{"records": [...]}`` so every document is an object.
+    """
+    body = F.col("body")
+    wrapped = F.when(F.try_variant_get(F.try_parse_json(body), "$", "array<variant>").isNotNull(),
+                     F.concat(F.lit('{"records":'), body, F.lit("}"))).otherwise(body)
+    return (responses.where(F.col("status") == 200)
+            .select("dataset", "media_id",
+                    F.lit(load_date).cast("date").alias("load_date"),
+                    F.date_format(F.lit(ingested_at).cast("timestamp"),
+                                  "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("ingested_at_utc"),
+                    wrapped.alias("body")))
+
+
+def write_raw_documents(stamped: DataFrame, raw_root: str) -> None:
+    """Land stamped documents by dataset and load date; a rerun replaces the date.
+
+    Documents are JSON Lines with their media id as a field, so the file
+    count grows with datasets x dates, not with media.
+    """
+    (stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("dataset", "load_date").json(f"{raw_root.rstrip('/')}/raw"))

@@ -3,6 +3,8 @@
 import json
 from datetime import date, datetime
 
+from pyspark.sql import functions as F
+
 from reelstats import schemas
 from reelstats.plans import ingest
 from reelstats.sources.api import fetch_requests, keyed_fetch, keyed_fetch_stored
@@ -161,3 +163,60 @@ def test_keyed_fetch_calls_every_pair_and_keeps_failures(spark):
     stored = spark.createDataFrame([("media_stats", "a", 200, "{}")], "dataset string, media_id string, status int, body string")
     answered = sorted((r.dataset, r.media_id, r.status) for r in keyed_fetch_stored(requests, stored).collect())
     assert answered[0] == ("media_metadata", "a", 404) and ("media_stats", "a", 200) in answered
+
+
+def test_paged_fetch_reads_until_short_page(spark):
+    from reelstats.sources.api import paged_fetch
+
+    sizes = {1: [100, 56], 2: [100, 100, 0], 3: [100, 40, 100], 4: [100, "fail"]}
+
+    def fetch_page(request, page, page_size):
+        # a made-up listing service answering from the sizes above
+        plan = sizes[request["request_id"]]
+        if page > len(plan):
+            return 200, "[]"
+        if plan[page - 1] == "fail":
+            return 503, "unavailable"
+        return 200, json.dumps(records(plan[page - 1], 100 * page))
+
+    requests = spark.createDataFrame([(k,) for k in sizes], "request_id long")
+    pages = paged_fetch(requests, fetch_page, partitions=2)
+    got = {}
+    for r in pages.collect():
+        got.setdefault(r.request_id, []).append((r.page, r.status))
+    assert {k: sorted(v) for k, v in got.items()} == {
+        1: [(1, 200), (2, 200)], 2: [(1, 200), (2, 200), (3, 200)], 3: [(1, 200), (2, 200)],
+        4: [(1, 200), (2, 503)]}
+    stored = (pages.withColumn("response_id", F.monotonically_increasing_id())
+              .withColumn("project_id", F.lit(9).cast("long")).withColumn("load_date", F.lit("2025-11-05"))
+              .withColumn("per_page", F.lit(100)))
+    chains = {r.request_id: (r.ok, r.record_count) for r in ingest.listing_page_chains(stored).collect()}
+    assert chains == {1: (True, 156), 2: (True, 200), 3: (True, 140), 4: (False, None)}
+
+
+def test_keyed_fetch_failures_abort_and_documents_land(spark, scratch):
+    import pytest
+
+    from reelstats.sources.api import abort_on_failure, stamp_documents, write_raw_documents
+
+    responses = spark.createDataFrame(
+        [("media_stats", "a", 200, '{"play_count": 1}'), ("media_daily_stats", "a", 200, '[{"date": "2025-11-05"}]'),
+         ("media_stats", "b", 500, "boom")], "dataset string, media_id string, status int, body string")
+    with pytest.raises(RuntimeError):
+        abort_on_failure(responses)
+    good = abort_on_failure(responses.where("status = 200"))
+    docs = stamp_documents(good, date(2025, 11, 5), datetime(2025, 11, 5, 6, 0))
+    write_raw_documents(docs, scratch)
+    back = spark.read.json(f"{scratch}/raw").orderBy("dataset").collect()
+    assert [(r.dataset, r.media_id, str(r.load_date), r.ingested_at_utc) for r in back] == [
+        ("media_daily_stats", "a", "2025-11-05", "2025-11-05T06:00:00Z"),
+        ("media_stats", "a", "2025-11-05", "2025-11-05T06:00:00Z")]
+    assert json.loads(back[0].body) == {"records": [{"date": "2025-11-05"}]}
+
+
+def test_concat_batches_fills_missing_columns(spark):
+    from reelstats.operators.sets import concat_batches
+
+    a = spark.createDataFrame([(1,)], "x int")
+    b = spark.createDataFrame([(2, "n")], "x int, y string")
+    assert sorted(tuple(r) for r in concat_batches([a, b]).collect()) == [(1, None), (2, "n")]
