@@ -183,11 +183,11 @@ def silver_daily_stats(spark, root, warehouse=None):
     """Valid-dated days of the current daily documents; bad dates quarantined."""
     wh = _warehouse(spark, "silver_daily_stats", warehouse)
     daily = _read(spark, root, "daily_docs")
-    wh.write(refresh.QUARANTINE, validation.bad_daily_dates(daily)
-             .withColumn("load_date", path_load_date("source_path")))
     run = Run()
+    rejected = validation.bad_daily_dates(daily).withColumn("load_date", path_load_date("source_path"))
     df = silver.silver_daily_stats(bronze.bronze_daily_stats(daily, run), run)
-    wh.write("silver_daily_stats", df)
+    refresh.run_together({refresh.QUARANTINE: lambda: wh.write(refresh.QUARANTINE, rejected),
+                          "silver_daily_stats": lambda: wh.write("silver_daily_stats", df)})
     return read_layer(spark, wh.path("silver_daily_stats"), df.schema)
 
 
@@ -302,8 +302,10 @@ def inventory_ingest(spark, root, warehouse=None):
     """Land inventory documents by date and quarantine failed listings."""
     wh = _warehouse(spark, "inventory_ingest", warehouse)
     pages = _read(spark, root, "listing_pages")
-    wh.write(refresh.FETCH_QUARANTINE, ingest.listing_failures(pages))
-    write_layer(ingest.land_inventory(pages), wh.path(refresh.RAW_INVENTORY), fmt="json")
+    refresh.run_together({
+        refresh.FETCH_QUARANTINE: lambda: wh.write(refresh.FETCH_QUARANTINE, ingest.listing_failures(pages)),
+        refresh.RAW_INVENTORY: lambda: write_layer(ingest.land_inventory(pages), wh.path(refresh.RAW_INVENTORY),
+                                                   fmt="json")})
     return ingest.inventory_ingest(pages)
 
 
@@ -452,10 +454,10 @@ def report_csv_export(spark, root, warehouse=None):
     wh = _warehouse(spark, "report_csv_export", warehouse)
     run = Run()
     engagement = _engagement(spark, root, run)
-    export.export_csv(engagement, wh.path("exports/media_engagement"))
-    export.export_csv(_daily(spark, root, run), wh.path("exports/daily_stats"))
-    export.export_csv(serving.media_inventory(_inventory_dim(spark, root, run)),
-                      wh.path("exports/media_inventory"))
+    reports_to_write = {"media_engagement": engagement, "daily_stats": _daily(spark, root, run),
+                        "media_inventory": serving.media_inventory(_inventory_dim(spark, root, run))}
+    refresh.run_together({name: (lambda name=name, df=df: export.export_csv(df, wh.path(f"exports/{name}")))
+                          for name, df in reports_to_write.items()})
     back = export.read_csv(spark, wh.path("exports/media_engagement"), engagement.schema)
     return back.orderBy(F.col("load_date").desc(), F.col("media_id").asc())
 

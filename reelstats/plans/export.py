@@ -30,9 +30,13 @@ CSV_OPTIONS = {
 }
 
 
-def export_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV under ``path`` (replacing an earlier export)."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+def export_csv(df: DataFrame, path: str, replace: bool = False) -> None:
+    """Write ``df`` as CSV under ``path``.
+
+    An existing folder is an error unless ``replace`` is set, so an export
+    never removes files it did not write.
+    """
+    df.write.mode("overwrite" if replace else "errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -11,6 +11,7 @@ requests, a stored table does not.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from datetime import date, datetime, timezone
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -89,7 +90,6 @@ def paged_fetch(requests: DataFrame, fetch_page: FetchPage, page_size: int = 100
     every fetched page is stored exactly as received.
     """
     import json
-    from datetime import datetime, timezone
 
     def count(body: str) -> int | None:
         try:
@@ -136,7 +136,7 @@ def abort_on_failure(responses: DataFrame, what: str = "fetch") -> DataFrame:
     return responses
 
 
-def stamp_documents(responses: DataFrame, load_date, ingested_at) -> DataFrame:
+def stamp_documents(responses: DataFrame, load_date: date, ingested_at: datetime) -> DataFrame:
     """Landed documents of successful responses, stamped with media, date and time.
 
     ``body`` keeps the payload text; list payloads are wrapped as
@@ -145,11 +145,13 @@ def stamp_documents(responses: DataFrame, load_date, ingested_at) -> DataFrame:
     body = F.col("body")
     wrapped = F.when(F.try_variant_get(F.try_parse_json(body), "$", "array<variant>").isNotNull(),
                      F.concat(F.lit('{"records":'), body, F.lit("}"))).otherwise(body)
+    if ingested_at.tzinfo is None:
+        ingested_at = ingested_at.replace(tzinfo=timezone.utc)
+    stamp = ingested_at.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     return (responses.where(F.col("status") == 200)
             .select("dataset", "media_id",
                     F.lit(load_date).cast("date").alias("load_date"),
-                    F.date_format(F.lit(ingested_at).cast("timestamp"),
-                                  "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("ingested_at_utc"),
+                    F.lit(stamp).alias("ingested_at_utc"),
                     wrapped.alias("body")))
 
 

@@ -138,3 +138,14 @@ def test_missing_input_stops_before_any_write(spark, scratch):
     with pytest.raises(RuntimeError):
         refresh.incremental_refresh(spark, landed, None, None, wh)
     assert not os.path.exists(f"{scratch}/wh/bronze_media_stats")
+
+
+def test_full_refresh_counts_equal_each_table_on_its_date(spark, scratch):
+    out = {r.table_name: (r.load_date, r.rows) for r in jobs.full_refresh(spark, odd(), warehouse=scratch).collect()}
+    day = out["fact_media_engagement"][0]
+    assert day == jobs.latest_load_date(spark, odd()).first().load_date
+    for table in ["bronze_media_stats", "silver_media_stats", "fact_media_engagement", "dim_media",
+                  "fact_engagement_curve", "fact_media_daily_stats", "silver_aggregated_stats",
+                  "dim_media_inventory", "silver_media_inventory", "bronze_engagement_curve"]:
+        whole = getattr(jobs, table)(spark, odd(), warehouse=f"{scratch}/whole")
+        assert out[table][1] == whole.where(F.col("load_date") == F.lit(day)).count(), table
