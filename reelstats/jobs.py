@@ -322,9 +322,8 @@ def probe_summary(spark, root, warehouse=None):
     """Per-request probe summaries, also landed as visitor_stats documents."""
     wh = _warehouse(spark, "probe_summary", warehouse)
     summary = ingest.probe_summary(_read(spark, root, "probe_pages"))
-    path = wh.path("raw/visitor_stats")
-    write_layer(summary, path, fmt="json")
-    return read_layer(spark, path, summary.schema, fmt="json")
+    write_layer(ingest.visitor_stats_documents(summary), wh.path("raw/visitor_stats"), fmt="json")
+    return summary
 
 
 # --- run log ---------------------------------------------------------------------

@@ -171,6 +171,16 @@ def probe_summary(probe_pages: DataFrame, first_n: int = FIRST_KEYS) -> DataFram
                       "error")
 
 
+def visitor_stats_documents(summary: DataFrame) -> DataFrame:
+    """One visitor_stats document per media and load date: its endpoint summaries.
+
+    A media has a few endpoints per probed date, so each document stays small.
+    """
+    entry = F.struct("endpoint", "request_id", "status", "record_count", "first_keys", "error")
+    return (summary.groupBy("media_id", "load_date")
+            .agg(F.sort_array(F.collect_list(entry)).alias("endpoints")))
+
+
 # --- failures ------------------------------------------------------------
 
 def _failed_responses(df: DataFrame, source: str, media_id, endpoint) -> DataFrame:

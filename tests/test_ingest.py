@@ -220,3 +220,17 @@ def test_concat_batches_fills_missing_columns(spark):
     a = spark.createDataFrame([(1,)], "x int")
     b = spark.createDataFrame([(2, "n")], "x int, y string")
     assert sorted(tuple(r) for r in concat_batches([a, b]).collect()) == [(1, None), (2, "n")]
+
+
+def test_visitor_stats_documents_group_endpoints(spark):
+    chains = {1: [(1, 200, json.dumps(visitors(3)))], 2: [(1, 404, '{"error":"Resource not found"}')]}
+    rows, rid = [], 1
+    for req, endpoint in [(1, "visitors"), (2, "engagement")]:
+        for page, status, body in chains[req]:
+            rows.append((rid, req, "m1", endpoint, "2025-11-05", page, status, body, T0))
+            rid += 1
+    docs = ingest.visitor_stats_documents(ingest.probe_summary(
+        spark.createDataFrame(rows, schemas.PROBE_PAGES))).collect()
+    assert len(docs) == 1
+    assert [(e.endpoint, e.status, e.record_count) for e in docs[0].endpoints] == [
+        ("engagement", "failed", None), ("visitors", "success", 3)]
