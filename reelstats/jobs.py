@@ -113,23 +113,6 @@ def _inventory_dim(spark, root, run):
     return gold.dim_media_inventory(_silver_inventory(spark, root, run), run)
 
 
-def _engagement(spark, root, run):
-    return serving.media_engagement(_fact(spark, root, run), _dim(spark, root, run))
-
-
-def _curve(spark, root, run):
-    return serving.engagement_curve_from_documents(_bronze_curve(spark, root, run),
-                                                   _dim(spark, root, run))
-
-
-def _daily(spark, root, run):
-    return serving.daily_stats(_daily_fact(spark, root, run), _dim(spark, root, run))
-
-
-def _selected(spark, root, run):
-    return reports.selected_engagement(_engagement(spark, root, run))
-
-
 # --- validation and exact duplicates -------------------------------------
 
 def raw_document_validation(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
@@ -340,110 +323,188 @@ def pending_load_dates(spark, root):
     return ingest.pending_load_dates(_read(spark, root, "stats_docs"), _read(spark, root, "run_checkpoints"))
 
 
-# --- serving queries -------------------------------------------------------------
+# --- serving queries ----------------------------------------------------------
+#
+# Serving, report and metric jobs read the landed tables through lazy layer
+# plans by default. Given ``warehouse=`` (a folder a refresh wrote), they read
+# its stored gold tables instead, so date selections prune partitions and no
+# document is deduplicated again.
+
+
+class _FromLanded:
+    """Layer tables as lazy plans over the landed tables."""
+
+    def __init__(self, spark, root):
+        self.spark, self.root, self.run = spark, root, Run()
+
+    def fact(self):
+        return _fact(self.spark, self.root, self.run)
+
+    def dim(self):
+        return _dim(self.spark, self.root, self.run)
+
+    def curve_docs(self):
+        return _bronze_curve(self.spark, self.root, self.run)
+
+    def curve(self):
+        return serving.engagement_curve_from_documents(self.curve_docs(), self.dim())
+
+    def silver_daily(self):
+        return _silver_daily(self.spark, self.root, self.run)
+
+    def daily_fact(self):
+        return _daily_fact(self.spark, self.root, self.run)
+
+    def inventory_dim(self):
+        return _inventory_dim(self.spark, self.root, self.run)
+
+
+class _FromWarehouse:
+    """Layer tables as stored by a refresh under ``warehouse``."""
 
-def media_engagement(spark, root):
-    return _engagement(spark, root, Run())
+    def __init__(self, spark, warehouse):
+        self.wh, self.sch = Warehouse(spark, warehouse), refresh.layer_schemas(spark)
 
+    def _t(self, name):
+        return self.wh.read(name, self.sch[name])
 
-def engagement_curve(spark, root):
-    return _curve(spark, root, Run())
+    def fact(self):
+        return self._t("fact_media_engagement")
 
+    def dim(self):
+        return self._t("dim_media")
 
-def daily_stats(spark, root):
-    return _daily(spark, root, Run())
+    def curve_docs(self):
+        return self._t("bronze_engagement_curve")
 
+    def curve(self):
+        return serving.engagement_curve(self._t("fact_engagement_curve"), self.dim())
 
-def media_inventory(spark, root):
-    return serving.media_inventory(_inventory_dim(spark, root, Run()))
+    def silver_daily(self):
+        return self._t("silver_daily_stats")
+
+    def daily_fact(self):
+        return self._t("fact_media_daily_stats")
+
+    def inventory_dim(self):
+        return self._t("dim_media_inventory")
+
+
+def _source(spark, root, warehouse):
+    return _FromWarehouse(spark, warehouse) if warehouse else _FromLanded(spark, root)
+
+
+def _engagement_of(src):
+    return serving.media_engagement(src.fact(), src.dim())
+
+
+def _selected_of(src):
+    return reports.selected_engagement(_engagement_of(src))
+
+
+def media_engagement(spark, root, warehouse=None):
+    return _engagement_of(_source(spark, root, warehouse))
+
+
+def engagement_curve(spark, root, warehouse=None):
+    return _source(spark, root, warehouse).curve()
+
+
+def daily_stats(spark, root, warehouse=None):
+    src = _source(spark, root, warehouse)
+    return serving.daily_stats(src.daily_fact(), src.dim())
+
+
+def media_inventory(spark, root, warehouse=None):
+    return serving.media_inventory(_source(spark, root, warehouse).inventory_dim())
 
 
 # --- reports -----------------------------------------------------------------------
 
-def title_options(spark, root):
-    return reports.title_options(_engagement(spark, root, Run()))
+def title_options(spark, root, warehouse=None):
+    return reports.title_options(_engagement_of(_source(spark, root, warehouse)))
 
 
-def load_date_options(spark, root):
-    return reports.load_date_options(_engagement(spark, root, Run()))
+def load_date_options(spark, root, warehouse=None):
+    return reports.load_date_options(_engagement_of(_source(spark, root, warehouse)))
 
 
-def selected_engagement(spark, root, titles=None, dates=None):
-    return reports.selected_engagement(_engagement(spark, root, Run()), reports.Selection(titles, dates))
+def selected_engagement(spark, root, titles=None, dates=None, warehouse=None):
+    return reports.selected_engagement(_engagement_of(_source(spark, root, warehouse)),
+                                       reports.Selection(titles, dates))
 
 
-def selected_media(spark, root):
-    return reports.selected_media(_selected(spark, root, Run()))
+def selected_media(spark, root, warehouse=None):
+    return reports.selected_media(_selected_of(_source(spark, root, warehouse)))
 
 
-def selected_daily_stats(spark, root, titles=None, dates=None):
-    run = Run()
-    return reports.selected_daily_stats(_daily(spark, root, run), _engagement(spark, root, run),
-                                        reports.Selection(titles, dates))
+def selected_daily_stats(spark, root, titles=None, dates=None, warehouse=None):
+    src = _source(spark, root, warehouse)
+    return reports.selected_daily_stats(serving.daily_stats(src.daily_fact(), src.dim()),
+                                        _engagement_of(src), reports.Selection(titles, dates))
 
 
-def curve_series(spark, root, titles=None, dates=None):
-    run = Run()
-    return reports.curve_series(_curve(spark, root, run), _engagement(spark, root, run),
-                                reports.Selection(titles, dates))
+def curve_series(spark, root, titles=None, dates=None, warehouse=None):
+    src = _source(spark, root, warehouse)
+    return reports.curve_series(src.curve(), _engagement_of(src), reports.Selection(titles, dates))
 
 
-def media_engagement_latest(spark, root):
-    return reports.media_engagement_latest(_engagement(spark, root, Run()))
+def media_engagement_latest(spark, root, warehouse=None):
+    return reports.media_engagement_latest(_engagement_of(_source(spark, root, warehouse)))
 
 
-def kpi_summary(spark, root):
-    return reports.kpi_summary(_selected(spark, root, Run()))
+def kpi_summary(spark, root, warehouse=None):
+    return reports.kpi_summary(_selected_of(_source(spark, root, warehouse)))
 
 
-def kpi_summary_latest(spark, root):
-    return reports.kpi_summary_latest(_selected(spark, root, Run()))
+def kpi_summary_latest(spark, root, warehouse=None):
+    return reports.kpi_summary_latest(_selected_of(_source(spark, root, warehouse)))
 
 
-def load_date_trend(spark, root):
-    return reports.load_date_trend(_selected(spark, root, Run()))
+def load_date_trend(spark, root, warehouse=None):
+    return reports.load_date_trend(_selected_of(_source(spark, root, warehouse)))
 
 
-def plays_by_media(spark, root):
-    return reports.plays_by_media(_selected(spark, root, Run()))
+def plays_by_media(spark, root, warehouse=None):
+    return reports.plays_by_media(_selected_of(_source(spark, root, warehouse)))
 
 
-def visitors_by_media(spark, root):
-    return reports.visitors_by_media(_selected(spark, root, Run()))
+def visitors_by_media(spark, root, warehouse=None):
+    return reports.visitors_by_media(_selected_of(_source(spark, root, warehouse)))
 
 
-def plays_by_media_latest(spark, root):
-    return reports.plays_by_media_latest(_selected(spark, root, Run()))
+def plays_by_media_latest(spark, root, warehouse=None):
+    return reports.plays_by_media_latest(_selected_of(_source(spark, root, warehouse)))
 
 
-def visitors_by_media_latest(spark, root):
-    return reports.visitors_by_media_latest(_selected(spark, root, Run()))
+def visitors_by_media_latest(spark, root, warehouse=None):
+    return reports.visitors_by_media_latest(_selected_of(_source(spark, root, warehouse)))
 
 
-def top_media(spark, root, measure="play_count", k=10):
-    return reports.top_media(_engagement(spark, root, Run()), measure, k)
+def top_media(spark, root, measure="play_count", k=10, warehouse=None):
+    return reports.top_media(_engagement_of(_source(spark, root, warehouse)), measure, k)
 
 
 # --- metrics -----------------------------------------------------------------------
 
-def retention_dropoff(spark, root):
-    return metrics.retention_dropoff(_bronze_curve(spark, root, Run()))
+def retention_dropoff(spark, root, warehouse=None):
+    return metrics.retention_dropoff(_source(spark, root, warehouse).curve_docs())
 
 
-def avg_watch_duration(spark, root):
-    return metrics.avg_watch_duration(_fact(spark, root, Run()))
+def avg_watch_duration(spark, root, warehouse=None):
+    return metrics.avg_watch_duration(_source(spark, root, warehouse).fact())
 
 
-def play_increments(spark, root):
-    return metrics.play_increments(_fact(spark, root, Run()))
+def play_increments(spark, root, warehouse=None):
+    return metrics.play_increments(_source(spark, root, warehouse).fact())
 
 
-def daily_plays_trend(spark, root):
-    return metrics.daily_plays_trend(silver.silver_daily_stats_latest(_silver_daily(spark, root, Run())))
+def daily_plays_trend(spark, root, warehouse=None):
+    return metrics.daily_plays_trend(silver.silver_daily_stats_latest(_source(spark, root, warehouse).silver_daily()))
 
 
-def rewatch_share(spark, root):
-    return metrics.rewatch_share(_bronze_curve(spark, root, Run()))
+def rewatch_share(spark, root, warehouse=None):
+    return metrics.rewatch_share(_source(spark, root, warehouse).curve_docs())
 
 
 # --- exports and schema evolution --------------------------------------------------
@@ -451,10 +512,11 @@ def rewatch_share(spark, root):
 def report_csv_export(spark, root, warehouse=None):
     """Export the engagement, daily and inventory reports as CSV; read one back."""
     wh = _warehouse(spark, "report_csv_export", warehouse)
-    run = Run()
-    engagement = _engagement(spark, root, run)
-    reports_to_write = {"media_engagement": engagement, "daily_stats": _daily(spark, root, run),
-                        "media_inventory": serving.media_inventory(_inventory_dim(spark, root, run))}
+    src = _FromLanded(spark, root)
+    engagement = _engagement_of(src)
+    reports_to_write = {"media_engagement": engagement,
+                        "daily_stats": serving.daily_stats(src.daily_fact(), src.dim()),
+                        "media_inventory": serving.media_inventory(src.inventory_dim())}
     refresh.run_together({name: (lambda name=name, df=df: export.export_csv(df, wh.path(f"exports/{name}")))
                           for name, df in reports_to_write.items()})
     back = export.read_csv(spark, wh.path("exports/media_engagement"), engagement.schema)

@@ -149,3 +149,19 @@ def test_full_refresh_counts_equal_each_table_on_its_date(spark, scratch):
                   "dim_media_inventory", "silver_media_inventory", "bronze_engagement_curve"]:
         whole = getattr(jobs, table)(spark, odd(), warehouse=f"{scratch}/whole")
         assert out[table][1] == whole.where(F.col("load_date") == F.lit(day)).count(), table
+
+
+def test_reports_from_stored_tables_equal_reports_from_landed(spark, scratch):
+    # load every date: the seed run log commits most dates, so start from none
+    wh = Warehouse(spark, scratch)
+    from reelstats.plans import refresh
+
+    landed = jobs.landed_tables(spark, odd())
+    refresh.incremental_refresh(spark, landed, jobs._read(spark, odd(), "listing_pages"), None, wh)
+    for name in ["media_engagement", "engagement_curve", "daily_stats", "media_inventory", "kpi_summary",
+                 "plays_by_media_latest", "selected_daily_stats", "curve_series", "retention_dropoff",
+                 "daily_plays_trend", "top_media", "play_increments"]:
+        stored = getattr(jobs, name)(spark, odd(), warehouse=scratch)
+        lazy = getattr(jobs, name)(spark, odd())
+        cols = [c for c in lazy.columns if not c.endswith("_timestamp")]
+        assert_same_rows(stored.select(*cols).collect(), lazy.select(*cols).collect(), name)
