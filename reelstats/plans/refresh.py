@@ -133,6 +133,20 @@ def _on_dates(df: DataFrame, day: F.Column, dates: Sequence[date]) -> DataFrame:
     return df.where(day.isin(list(dates)))
 
 
+def _landed_on_dates(df: DataFrame, dataset: str, dates: Sequence[date]) -> DataFrame:
+    """Landed documents of ``dates``.
+
+    The path prefix test is pushed to the Parquet scan (row groups whose path
+    range misses every prefix are skipped); the exact date test follows.
+    """
+    prefixes = [F.col("source_path").startswith(f"raw/{dataset}/load_date={d.isoformat()}/")
+                for d in dates]
+    near = prefixes[0]
+    for p in prefixes[1:]:
+        near = near | p
+    return df.where(near).where(path_load_date("source_path").isin(list(dates)))
+
+
 def load_dates(spark: SparkSession, landed: Mapping[str, DataFrame],
                listing_pages: DataFrame | None, warehouse: Warehouse,
                dates: Sequence[date], run: Run) -> None:
@@ -146,10 +160,13 @@ def load_dates(spark: SparkSession, landed: Mapping[str, DataFrame],
         return
     check_inputs({**landed, **({"listing_pages": listing_pages} if listing_pages is not None else {})})
     sch = layer_schemas(spark)
-    picked = {name: _on_dates(df, path_load_date("source_path"), dates) for name, df in landed.items()}
+    picked = {name: _landed_on_dates(df, schemas.LANDED[name][0], dates) for name, df in landed.items()}
 
-    # 1. Check inputs and quarantine rejected items before any layer write.
-    rejected = validation.raw_document_validation(picked)
+    # 1. Check inputs and quarantine rejected items before any layer write:
+    # bad paths of the whole landing (a bad path may carry no date; only two
+    # columns are read), bad daily dates of the documents being loaded.
+    rejected = validation.bad_paths_of(landed).unionByName(
+        validation.bad_daily_dates(picked["daily_docs"]))
     warehouse.write(QUARANTINE, rejected.withColumn("load_date", path_load_date("source_path")))
     if listing_pages is not None:
         lp = _on_dates(listing_pages, strict_date("load_date"), dates)

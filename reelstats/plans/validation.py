@@ -35,9 +35,14 @@ def bad_daily_dates(daily_docs: DataFrame, name: str = "daily_docs") -> DataFram
                     F.col("b.value").alias("value"), F.lit("bad_date").alias("reason")))
 
 
+def bad_paths_of(landed: Mapping[str, DataFrame]) -> DataFrame:
+    """Bad-path rows of all landed tables (``name -> DataFrame``)."""
+    return concat_batches([bad_paths(name, df) for name, df in landed.items()]).select(*COLUMNS)
+
+
 def raw_document_validation(landed: Mapping[str, DataFrame]) -> DataFrame:
     """Rejected items of all landed tables (``name -> DataFrame``)."""
-    parts = [bad_paths(name, df) for name, df in landed.items()]
+    parts = [bad_paths_of(landed)]
     if "daily_docs" in landed:
-        parts.append(bad_daily_dates(landed["daily_docs"]))
+        parts.append(bad_daily_dates(landed["daily_docs"]).select(*COLUMNS))
     return concat_batches(parts).select(*COLUMNS)
