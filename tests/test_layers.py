@@ -144,3 +144,20 @@ def test_dim_key_has_no_date_and_times_parse_strictly(spark):
     assert len({r.media_surrogate_key for r in out}) == 1
     assert [r.updated_at for r in out] == [None, None, datetime(2024, 2, 1, 10, 0)]
     assert out[0].media_title == "Intro "
+
+
+def test_bad_paths_are_quarantined_and_never_loaded(spark):
+    from reelstats.plans import validation
+
+    good = P.format(ds="media_stats", d="2025-11-05", m="m1")
+    bad = ["raw/media_stats/load_date=2025-11-31/media_id=m1/media_stats.json",
+           "raw/media_stats/load_date=2025-11-05/media_id=/media_stats.json",
+           "landing/media_stats/load_date=2025-11-05/media_id=m1/media_stats.json",
+           "raw/media_stats/load_date=2025-11-05/media_stats.json"]
+    rows = [(p, "m1", "2025-11-05", "2025-11-05T06:00:00Z", 1, 0.1, 0.1, 0.1, 1) for p in [good] + bad]
+    docs = stats_rows(spark, rows)
+    rejected = validation.raw_document_validation({"stats_docs": docs}).collect()
+    assert sorted(r.value for r in rejected) == sorted(bad)
+    assert {(r.dataset, r.reason, r.position) for r in rejected} == {("stats_docs", "bad_path", None)}
+    loaded = bronze.bronze_media_stats(docs, Run()).collect()
+    assert [(r.media_id, r.load_date) for r in loaded] == [("m1", date(2025, 11, 5))]
