@@ -507,6 +507,10 @@ def rewatch_share(spark, root, warehouse=None):
     return metrics.rewatch_share(_source(spark, root, warehouse).curve_docs())
 
 
+def probe_audience(spark, root):
+    return metrics.probe_audience(ingest.probe_records(_read(spark, root, "probe_pages")))
+
+
 # --- exports and schema evolution --------------------------------------------------
 
 def report_csv_export(spark, root, warehouse=None):

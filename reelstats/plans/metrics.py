@@ -87,3 +87,20 @@ def rewatch_share(bronze_curve: DataFrame) -> DataFrame:
             .withColumn("rewatch_share",
                         F.try_divide(F.col("rewatched_seconds").cast("double"),
                                      F.when(F.col("watched_seconds") != 0, F.col("watched_seconds")))))
+
+
+def probe_audience(probe_records: DataFrame) -> DataFrame:
+    """Distinct visitors and events seen by the probes, per media and load date.
+
+    Distinct counts aggregate in two phases (keys are deduplicated per task
+    before the shuffle), so a media with most of the probe pages does not
+    gather its records into one task.
+    """
+    visitor = F.when(F.col("endpoint") == "visitors", F.col("record_key"))
+    event = F.when(F.col("endpoint") == "events", F.col("record_key"))
+    event_time = F.when(F.col("endpoint") == "events", F.col("record_time"))
+    return (probe_records.groupBy("media_id", "load_date")
+            .agg(F.countDistinct(visitor).cast("long").alias("visitors_seen"),
+                 F.countDistinct(event).cast("long").alias("events_seen"),
+                 F.min(event_time).alias("first_event_at"),
+                 F.max(event_time).alias("last_event_at")))
