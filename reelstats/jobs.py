@@ -18,7 +18,6 @@ from reelstats import schemas
 from reelstats.functions.paths import path_load_date
 from reelstats.plans import (bronze, catalog, export, gold, ingest, metrics, refresh, reports,
                              serving, silver, validation)
-from reelstats.plans.evolution import append_evolving
 from reelstats.plans.layers import Warehouse
 from reelstats.plans.run import Run
 from reelstats.sources.landed import read_landed
@@ -511,7 +510,7 @@ def probe_audience(spark, root):
     return metrics.probe_audience(ingest.probe_records(_read(spark, root, "probe_pages")))
 
 
-# --- exports and schema evolution --------------------------------------------------
+# --- exports ------------------------------------------------------------------------
 
 def report_csv_export(spark, root, warehouse=None):
     """Export the engagement, daily and inventory reports as CSV; read one back."""
@@ -525,30 +524,3 @@ def report_csv_export(spark, root, warehouse=None):
                           for name, df in reports_to_write.items()})
     back = export.read_csv(spark, wh.path("exports/media_engagement"), engagement.schema)
     return back.orderBy(F.col("load_date").desc(), F.col("media_id").asc())
-
-
-def schema_evolution(spark, root, warehouse=None):
-    """A media snapshot table whose columns grew over three generations of loads.
-
-    The first third of the load dates carries the five engagement measures;
-    the second adds the same-day title and duration; the last adds the
-    aggregated page loads. Older partitions read the newer columns as NULL.
-    """
-    wh = _warehouse(spark, "schema_evolution", warehouse)
-    run = Run()
-    fact = _fact(spark, root, run).select("media_id", "load_date", "play_count", "play_rate",
-                                          "engagement", "hours_watched", "visitors")
-    titles = _dim(spark, root, run).select("media_id", "load_date", "media_title", "duration")
-    pages = (silver.silver_aggregated_stats(_bronze_aggregate(spark, root, run), run)
-             .select("media_id", "load_date", "page_loads"))
-    # Load dates are calendar days: a short list that fixes the generations.
-    days = sorted(r["load_date"] for r in fact.select("load_date").distinct().collect())
-    third = max(1, len(days) // 3)
-    cut1, cut2 = days[min(third, len(days) - 1)], days[min(2 * third, len(days) - 1)]
-    gen1 = fact.where(F.col("load_date") < cut1)
-    gen2 = fact.where((F.col("load_date") >= cut1) & (F.col("load_date") < cut2)) \
-        .join(titles, ["media_id", "load_date"], "left")
-    gen3 = fact.where(F.col("load_date") >= cut2) \
-        .join(titles, ["media_id", "load_date"], "left") \
-        .join(pages, ["media_id", "load_date"], "left")
-    return append_evolving(spark, [gen1, gen2, gen3], wh.path("media_snapshot"))

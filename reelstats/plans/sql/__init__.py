@@ -1,7 +1,7 @@
-"""Reference SQL (DuckDB dialect) stating what each query returns.
+"""Expected SQL (DuckDB dialect) stating what each query returns.
 
 Each file is the body of one query over the landed tables registered as
-views under their own names. ``reference_sql(name)`` prefixes the shared
+views under their own names. ``expected_sql(name)`` prefixes the shared
 definitions of ``common.sql`` (current documents, facts, dimension, the
 engagement query and page chains), so every body may use them. Columns that
 hold a run's own timestamp are left out: a run time cannot be stated ahead.
@@ -13,7 +13,7 @@ from pathlib import Path
 
 _HERE = Path(__file__).parent
 
-# Queries whose reference SQL leaves out the columns holding the run's time.
+# Queries whose expected SQL leaves out the columns holding the run's time.
 WITHOUT_RUN_TIME = frozenset({
     "bronze_media_stats", "bronze_media_metadata", "bronze_engagement_curve", "bronze_daily_stats",
     "bronze_aggregated_stats", "silver_media_stats", "silver_media_metadata",
@@ -25,11 +25,11 @@ WITHOUT_RUN_TIME = frozenset({
 
 
 def names() -> list[str]:
-    """Queries that have reference SQL."""
+    """Queries that have expected SQL."""
     return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != "common")
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The full DuckDB query for ``name``."""
     common = (_HERE / "common.sql").read_text()
     body = (_HERE / f"{name}.sql").read_text().strip()

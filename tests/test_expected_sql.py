@@ -1,9 +1,9 @@
-"""Every query with reference SQL returns exactly what the SQL states."""
+"""Every query with expected SQL returns exactly what the SQL states."""
 
 import pytest
 
 from reelstats import jobs
-from reelstats.plans.sql import names, reference_sql
+from reelstats.plans.sql import names, expected_sql
 from tests.compare import assert_same_rows, rows_of
 from tests.conftest import data_root, duck_over
 
@@ -35,15 +35,15 @@ def ducks():
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", names())
-def test_query_matches_reference_sql(spark, ducks, folder, name):
+def test_query_matches_expected_sql(spark, ducks, folder, name):
     con = ducks[folder]
-    cur = con.execute(reference_sql(name))
+    cur = con.execute(expected_sql(name))
     expected_cols = [d[0] for d in cur.description]
     expected = cur.fetchall()
     df = getattr(jobs, name)(spark, f"{data_root()}/{folder}")
     assert set(expected_cols) <= set(df.columns), (expected_cols, df.columns)
     extra = [c for c in df.columns if c not in expected_cols]
-    # Only a run's own timestamps may be left out of the reference SQL.
+    # Only a run's own timestamps may be left out of the expected SQL.
     assert all(c.endswith("_timestamp") for c in extra), extra
     got = df.select(*expected_cols).collect()
     assert_same_rows(got, expected, f"{name}@{folder}")

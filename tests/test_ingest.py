@@ -234,3 +234,22 @@ def test_visitor_stats_documents_group_endpoints(spark):
     assert len(docs) == 1
     assert [(e.endpoint, e.status, e.record_count) for e in docs[0].endpoints] == [
         ("engagement", "failed", None), ("visitors", "success", 3)]
+
+
+def test_hot_request_with_thousands_of_pages(spark):
+    import random
+
+    n_pages = 1500
+    # one hot chain stored out of order, a page stored twice, the final short page never stored
+    pages = [(p, 200, json.dumps({"visitors": visitors(100, 100 * (p - 1))})) for p in range(1, n_pages + 1)]
+    pages.append((7, 200, json.dumps({"visitors": visitors(100, 600)})))
+    random.Random(5).shuffle(pages)
+    small = {2: [(1, 200, json.dumps(visitors(3)))]}
+    df = probes(spark, {1: pages, **small}).repartition(16)
+    out = {r.request_id: r for r in ingest.probe_summary(df).collect()}
+    assert out[1].record_count == 100 * n_pages
+    assert out[1].first_keys == [f"v{i:04d}" for i in range(500)]
+    assert out[2].record_count == 3
+    recs = ingest.probe_records(df).where("request_id = 1")
+    assert recs.count() == 100 * n_pages
+    assert recs.select("record_key").distinct().count() == 100 * n_pages

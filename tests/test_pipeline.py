@@ -108,17 +108,6 @@ def test_report_csv_export_reads_back_the_engagement_query(spark, scratch):
     assert sorted(os.listdir(f"{scratch}/exports")) == ["daily_stats", "media_engagement", "media_inventory"]
 
 
-def test_schema_evolution_reads_new_columns_as_null(spark, scratch):
-    df = jobs.schema_evolution(spark, odd(), warehouse=scratch)
-    assert {"media_title", "page_loads", "play_count"} <= set(df.columns)
-    days = sorted(r.load_date for r in df.select("load_date").distinct().collect())
-    first = df.where(F.col("load_date") == days[0])
-    assert first.where(F.col("page_loads").isNotNull() | F.col("media_title").isNotNull()).count() == 0
-    last = df.where(F.col("load_date") == days[-1])
-    assert last.where(F.col("page_loads").isNotNull()).count() > 0
-    assert df.count() == jobs.fact_media_engagement(spark, odd()).count()
-
-
 def test_missing_input_stops_before_any_write(spark, scratch):
     import pytest
 
