@@ -303,7 +303,8 @@ def probe_records(spark, root):
 def probe_summary(spark, root, warehouse=None):
     """Per-request probe summaries, also landed as visitor_stats documents."""
     wh = _warehouse(spark, "probe_summary", warehouse)
-    summary = ingest.probe_summary(_read(spark, root, "probe_pages"))
+    # One row per request: small, kept once for both the documents and the result.
+    summary = ingest.probe_summary(_read(spark, root, "probe_pages")).checkpoint(eager=True)
     write_layer(ingest.visitor_stats_documents(summary), wh.path("raw/visitor_stats"), fmt="json")
     return summary
 

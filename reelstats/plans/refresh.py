@@ -162,11 +162,10 @@ def load_dates(spark: SparkSession, landed: Mapping[str, DataFrame],
     sch = layer_schemas(spark)
     picked = {name: _landed_on_dates(df, schemas.LANDED[name][0], dates) for name, df in landed.items()}
 
-    # 1. Check inputs and quarantine rejected items before any layer write:
-    # bad paths of the whole landing (a bad path may carry no date; only two
-    # columns are read), bad daily dates of the documents being loaded.
-    rejected = validation.bad_paths_of(landed).unionByName(
-        validation.bad_daily_dates(picked["daily_docs"]))
+    # 1. Check inputs and quarantine rejected items of the loaded dates before
+    # any layer write. A path with no readable date belongs to no load; the
+    # validation job sweeps the whole landing for those.
+    rejected = validation.raw_document_validation(picked)
     warehouse.write(QUARANTINE, rejected.withColumn("load_date", path_load_date("source_path")))
     if listing_pages is not None:
         lp = _on_dates(listing_pages, strict_date("load_date"), dates)
