@@ -154,3 +154,31 @@ def test_reports_from_stored_tables_equal_reports_from_landed(spark, scratch):
         lazy = getattr(jobs, name)(spark, odd())
         cols = [c for c in lazy.columns if not c.endswith("_timestamp")]
         assert_same_rows(stored.select(*cols).collect(), lazy.select(*cols).collect(), name)
+
+
+def test_restart_after_failure_repeats_the_run_safely(spark, scratch, monkeypatch):
+    import pytest
+
+    from reelstats.plans import refresh
+
+    landed = jobs.landed_tables(spark, odd())
+    listing = jobs._read(spark, odd(), "listing_pages")
+    seed = jobs._read(spark, odd(), "run_checkpoints")
+    crashing = Warehouse(spark, f"{scratch}/crash")
+    src, builder = refresh.GOLD_BUILDERS["fact_engagement_curve"]
+
+    def broken(df, run):
+        raise RuntimeError("executor lost")
+
+    monkeypatch.setitem(refresh.GOLD_BUILDERS, "fact_engagement_curve", (src, broken))
+    with pytest.raises(RuntimeError):
+        refresh.incremental_refresh(spark, landed, listing, seed, crashing)
+    assert crashing.read(RUN_LOG, RUN_LOG_SCHEMA).count() == 0
+    monkeypatch.setitem(refresh.GOLD_BUILDERS, "fact_engagement_curve", (src, builder))
+    after = sorted(tuple(r) for r in refresh.incremental_refresh(spark, landed, listing, seed, crashing).collect())
+    clean = Warehouse(spark, f"{scratch}/clean")
+    want = sorted(tuple(r) for r in refresh.incremental_refresh(spark, landed, listing, seed, clean).collect())
+    assert after == want
+    tables = ["bronze_media_stats", "silver_engagement_curve", "fact_engagement_curve", "dim_media_inventory"]
+    assert snapshot(spark, crashing, tables) == snapshot(spark, clean, tables)
+    assert crashing.read(RUN_LOG, RUN_LOG_SCHEMA).count() == clean.read(RUN_LOG, RUN_LOG_SCHEMA).count()
