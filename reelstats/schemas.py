@@ -145,8 +145,3 @@ STORED_RESPONSES = {
     "probe_pages": PROBE_PAGES,
     "run_checkpoints": RUN_CHECKPOINTS,
 }
-
-
-def ddl(schema: T.StructType) -> str:
-    """The schema as a DDL string, for readers that take one."""
-    return schema.simpleString()[len("struct<"):-1]

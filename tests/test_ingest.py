@@ -13,6 +13,7 @@ T0 = datetime(2025, 11, 5, 5, 30)
 
 
 def records(n, start=0):
+    # made-up media records of a listing page
     return [{"id": i, "hashed_id": f"h{i:05d}", "name": f"title {i}"} for i in range(start, start + n)]
 
 
@@ -92,6 +93,7 @@ def probes(spark, chains, endpoint="visitors"):
 
 
 def visitors(n, start=0):
+    # made-up visitor records of a probe page
     return [{"visitor_key": f"v{i:04d}", "created_at": "2025-10-01T00:00:00Z"} for i in range(start, start + n)]
 
 

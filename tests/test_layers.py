@@ -37,8 +37,8 @@ def test_null_key_parts_are_skipped(spark):
 
 def test_path_fixes_media_and_date_and_newest_landing_wins(spark):
     ds = "media_stats"
+    # made-up landings: the body's id is padded, the path's id has a leading zero
     rows = [
-        # the body's id is padded and upper-cased; the path's id has a leading zero
         (P.format(ds=ds, d="2025-11-05", m="0123456789"), " 0123456789 ", "2025-11-05",
          "2025-11-05T06:00:00Z", 10, 0.1, 0.5, 1.0, 100),
         (P.format(ds=ds, d="2025-11-05", m="0123456789"), None, None,
