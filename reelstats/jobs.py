@@ -446,7 +446,14 @@ def selected_daily_stats(spark, root, titles=None, dates=None, warehouse=None):
 
 def curve_series(spark, root, titles=None, dates=None, warehouse=None):
     src = _source(spark, root, warehouse)
-    return reports.curve_series(src.curve(), _engagement_of(src), reports.Selection(titles, dates))
+    selection = reports.Selection(titles, dates)
+    if isinstance(src, _FromLanded):
+        # Select whole documents, then explode only the chosen curves.
+        docs = serving.titled_curve_documents(src.curve_docs(), src.dim())
+        chosen = serving.explode_titled_curve(selection.apply(docs, _engagement_of(src)))
+        return chosen.select("media_title", "media_id", "load_date", "second_index",
+                             "engagement_value", "rewatch_value")
+    return reports.curve_series(src.curve(), _engagement_of(src), selection)
 
 
 def media_engagement_latest(spark, root, warehouse=None):

@@ -37,18 +37,27 @@ def engagement_curve(curve_fact: DataFrame, dim: DataFrame) -> DataFrame:
             .orderBy("media_id", "load_date", "second_index"))
 
 
+def titled_curve_documents(bronze_curve: DataFrame, dim: DataFrame) -> DataFrame:
+    """Current curve documents with their same-day title, one row per document."""
+    titles = dim.select(*KEY, "media_title")
+    docs = bronze_curve.select(*KEY, "engagement", "engagement_data", "rewatch_data")
+    return docs.join(titles, KEY, "left")
+
+
+def explode_titled_curve(titled_docs: DataFrame) -> DataFrame:
+    """One row per second of titled curve documents (engagement_curve columns)."""
+    rows = explode_curve(titled_docs, ["media_id", "media_title", "load_date", "engagement"])
+    return rows.select("media_id", "media_title", "load_date", "second_index", "engagement",
+                       "engagement_value", "rewatch_value")
+
+
 def engagement_curve_from_documents(bronze_curve: DataFrame, dim: DataFrame) -> DataFrame:
     """``engagement_curve`` built from the current curve documents.
 
     The title is joined once per document, before the curve is exploded, so
     the shuffle moves one row per document instead of one per second.
     """
-    titles = dim.select(*KEY, "media_title")
-    docs = bronze_curve.select(*KEY, "engagement", "engagement_data", "rewatch_data")
-    titled = docs.join(titles, KEY, "left")
-    rows = explode_curve(titled, ["media_id", "media_title", "load_date", "engagement"])
-    return (rows.select("media_id", "media_title", "load_date", "second_index", "engagement",
-                        "engagement_value", "rewatch_value")
+    return (explode_titled_curve(titled_curve_documents(bronze_curve, dim))
             .orderBy("media_id", "load_date", "second_index"))
 
 
