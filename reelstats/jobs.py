@@ -352,6 +352,9 @@ class _FromLanded:
     def silver_daily(self):
         return _silver_daily(self.spark, self.root, self.run)
 
+    def daily_docs(self):
+        return _bronze_daily(self.spark, self.root, self.run)
+
     def daily_fact(self):
         return _daily_fact(self.spark, self.root, self.run)
 
@@ -412,6 +415,8 @@ def engagement_curve(spark, root, warehouse=None):
 
 def daily_stats(spark, root, warehouse=None):
     src = _source(spark, root, warehouse)
+    if isinstance(src, _FromLanded):
+        return serving.daily_stats_from_documents(src.daily_docs(), src.dim())
     return serving.daily_stats(src.daily_fact(), src.dim())
 
 
@@ -440,8 +445,13 @@ def selected_media(spark, root, warehouse=None):
 
 def selected_daily_stats(spark, root, titles=None, dates=None, warehouse=None):
     src = _source(spark, root, warehouse)
+    selection = reports.Selection(titles, dates)
+    if isinstance(src, _FromLanded):
+        # Select whole documents, then explode only the chosen ones.
+        docs = serving.titled_daily_documents(src.daily_docs(), src.dim())
+        return serving.explode_titled_daily(selection.apply(docs, _engagement_of(src)))
     return reports.selected_daily_stats(serving.daily_stats(src.daily_fact(), src.dim()),
-                                        _engagement_of(src), reports.Selection(titles, dates))
+                                        _engagement_of(src), selection)
 
 
 def curve_series(spark, root, titles=None, dates=None, warehouse=None):
@@ -526,7 +536,7 @@ def report_csv_export(spark, root, warehouse=None):
     src = _FromLanded(spark, root)
     engagement = _engagement_of(src)
     reports_to_write = {"media_engagement": engagement,
-                        "daily_stats": serving.daily_stats(src.daily_fact(), src.dim()),
+                        "daily_stats": serving.daily_stats_from_documents(src.daily_docs(), src.dim()),
                         "media_inventory": serving.media_inventory(src.inventory_dim())}
     refresh.run_together({name: (lambda name=name, df=df: export.export_csv(df, wh.path(f"exports/{name}")))
                           for name, df in reports_to_write.items()})

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.operators.arrays import explode_curve
+from reelstats.operators.arrays import explode_curve, valid_days
 
 KEY = ["media_id", "load_date"]
 
@@ -61,6 +61,31 @@ def engagement_curve_from_documents(bronze_curve: DataFrame, dim: DataFrame) ->
             .orderBy("media_id", "load_date", "second_index"))
 
 
+DAILY_COLUMNS = ["media_id", "media_title", "load_date", "stat_date", "load_count", "play_count",
+                 "hours_watched"]
+
+
+def titled_daily_documents(bronze_daily: DataFrame, dim: DataFrame) -> DataFrame:
+    """Current daily documents with the title of their load date, one row per document."""
+    titles = dim.select(*KEY, "media_title")
+    return bronze_daily.select(*KEY, "records").join(titles, KEY, "left")
+
+
+def explode_titled_daily(titled_docs: DataFrame) -> DataFrame:
+    """One row per valid-dated day of titled daily documents (daily_stats columns)."""
+    days = titled_docs.select(*KEY, "media_title", F.explode(valid_days("records")).alias("__r"))
+    return days.select("media_id", "media_title", "load_date", F.col("__r.stat_date").alias("stat_date"),
+                       F.col("__r.load_count").alias("load_count"),
+                       F.col("__r.play_count").alias("play_count"),
+                       F.col("__r.hours_watched").alias("hours_watched"))
+
+
+def daily_stats_from_documents(bronze_daily: DataFrame, dim: DataFrame) -> DataFrame:
+    """``daily_stats`` built from the current daily documents, titled before exploding."""
+    return (explode_titled_daily(titled_daily_documents(bronze_daily, dim))
+            .orderBy(F.col("stat_date").desc(), F.col("media_id").asc(), F.col("load_date").desc()))
+
+
 def daily_stats(daily_fact: DataFrame, dim: DataFrame) -> DataFrame:
     """By-date fact with the title of its load date (not its stat date)."""
     titles = dim.select(*KEY, "media_title")
