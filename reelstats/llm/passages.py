@@ -30,8 +30,9 @@ from reelstats.llm.scratch import stored
 from reelstats.llm.shingles import joined, run_hashes, word_hashes
 
 WINDOW = 50
-#: Counters of one byte in each row of the sketch. Fixed, so that what is broadcast does not grow.
-WIDTH = 1 << 24
+#: Counters in each row of the sketch. Fixed, so that what is broadcast does not grow: one bit for each.
+#: It sorts out nearly all single windows up to a counter for every two words of text.
+WIDTH = 1 << 26
 ROWS = 2
 #: Counters that are merged and sent as one piece.
 PIECE = 1 << 20
@@ -62,11 +63,18 @@ def _places(anchors: np.ndarray, row: int) -> np.ndarray:
 
 def repeated(sketch: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     """Whether two documents or more may have each anchor."""
-    return np.min([sketch[_places(anchors, row)] for row in range(ROWS)], axis=0) > 1
+    found = np.ones(len(anchors), bool)
+    for row in range(ROWS):
+        at = _places(anchors, row)
+        found &= (sketch[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool)
+    return found
 
 
 def sketched(docs: DataFrame, n: int) -> np.ndarray:
-    """The merged count-min sketch of the documents' anchors, counted once a document; counters stop at 2."""
+    """The merged count-min sketch of the documents' anchors, counted once a document.
+
+    Counters stop at 2. Of the merged ones only a bit is kept: whether they got there.
+    """
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(ROWS * WIDTH, np.uint8)
         for batch in batches:
@@ -83,8 +91,7 @@ def sketched(docs: DataFrame, n: int) -> np.ndarray:
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Add up neighbouring rows of one piece, holding one piece at a time."""
-        unpack, pack = zstandard.ZstdDecompressor().decompress, zstandard.ZstdCompressor(level=1).compress
-        at, total = None, None
+        unpack, at, total = zstandard.ZstdDecompressor().decompress, None, None
         for batch in batches:
             for piece, packed in zip(batch.column("piece").to_pylist(), batch.column("counts")):
                 part = np.frombuffer(unpack(packed.as_py()), np.uint8)
@@ -92,18 +99,17 @@ def sketched(docs: DataFrame, n: int) -> np.ndarray:
                     total = np.minimum(total + part, 2)
                     continue
                 if at is not None:
-                    yield pa.RecordBatch.from_pylist([{"piece": at, "counts": pack(total.tobytes())}])
+                    yield pa.RecordBatch.from_pylist([{"piece": at, "counts": np.packbits(total > 1).tobytes()}])
                 at, total = piece, part
         if at is not None:
-            yield pa.RecordBatch.from_pylist([{"piece": at, "counts": pack(total.tobytes())}])
+            yield pa.RecordBatch.from_pylist([{"piece": at, "counts": np.packbits(total > 1).tobytes()}])
 
     schema = "piece long, counts binary"
     parts = docs.select("text").mapInArrow(sketch, schema)
-    merged = parts.repartition(ROWS * WIDTH // PIECE, "piece").sortWithinPartitions("piece").mapInArrow(merge, schema)
-    whole = np.zeros(ROWS * WIDTH, np.uint8)
-    for row in merged.toLocalIterator():
-        whole[row["piece"] * PIECE:(row["piece"] + 1) * PIECE] = np.frombuffer(
-            zstandard.ZstdDecompressor().decompress(bytes(row["counts"])), np.uint8)
+    merged = parts.repartition("piece").sortWithinPartitions("piece").mapInArrow(merge, schema)
+    whole = np.zeros(ROWS * WIDTH // 8, np.uint8)
+    for row in merged.collect():
+        whole[row["piece"] * PIECE // 8:(row["piece"] + 1) * PIECE // 8] = np.frombuffer(row["counts"], np.uint8)
     return whole
 
 
