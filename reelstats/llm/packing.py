@@ -34,7 +34,11 @@ Plan = list[tuple[tuple[int, ...], int]]
 
 
 def patterns(present: np.ndarray, counts: np.ndarray, capacity: int) -> np.ndarray:
-    """Rows of three lengths (0: none) that add up to ``capacity``."""
+    """Rows of three lengths (0: none) that add up to ``capacity``.
+
+    A length over half of it takes a sequence of its own anyway, so only
+    patterns around one are used as long as there are any.
+    """
     has = np.zeros(capacity + 1, bool)
     has[present] = True
     a = present[(present <= capacity - present) & has[capacity - present]]
@@ -43,15 +47,20 @@ def patterns(present: np.ndarray, counts: np.ndarray, capacity: int) -> np.ndarr
         b = present[(present >= s) & (present <= capacity - s - present)]
         b = b[has[capacity - s - b]]
         rows.append(np.stack([np.full_like(b, s), b, capacity - s - b], 1))
-    return np.concatenate(rows)
+    found = np.concatenate(rows)
+    large = found.max(1, initial=0) > capacity // 2
+    return found[large] if large.any() else found
 
 
 def fitted(rows: np.ndarray, histogram: np.ndarray) -> np.ndarray:
     """Non-negative repeat counts whose lengths come closest to ``histogram`` in least squares.
 
     Multiplicative updates: every step keeps the counts non-negative and
-    lowers the squared error.
+    lowers the squared error. Errors weigh by the square of the length: short
+    pieces left over fit anywhere, long ones cost a sequence each.
     """
+    weight = (np.arange(len(histogram)) / len(histogram)) ** 2
+
     def used(x: np.ndarray) -> np.ndarray:
         total = sum(np.bincount(rows[:, k], x, len(histogram)) for k in range(3))
         total[0] = 0
@@ -59,10 +68,10 @@ def fitted(rows: np.ndarray, histogram: np.ndarray) -> np.ndarray:
 
     target = histogram.astype(float)
     target[0] = 0
-    wanted = target[rows].sum(1)
+    wanted = (weight * target)[rows].sum(1)
     x = np.full(len(rows), max(target.sum() / max(1, len(rows)) / 3, 1e-6))
     for _ in range(ROUNDS):
-        x *= wanted / np.maximum(used(x)[rows].sum(1), 1e-9)
+        x *= wanted / np.maximum((weight * used(x))[rows].sum(1), 1e-12)
     return x
 
 
@@ -78,11 +87,11 @@ def plan(histogram: dict[int, int], capacity: int) -> Plan:
         rows = patterns(present, left[present], capacity)
         counts = fitted(rows, left)
         for k in np.argsort(-counts, kind="stable"):
-            if counts[k] < 0.5:
+            if counts[k] < 1:
                 break
             lengths = tuple(int(v) for v in rows[k] if v)
             need = Counter(lengths)
-            repeats = min(round(float(counts[k])), *(int(left[v]) // n for v, n in need.items()))
+            repeats = min(int(counts[k]), *(int(left[v]) // n for v, n in need.items()))
             if repeats > 0:
                 made.append((lengths, repeats))
                 for v, n in need.items():
