@@ -24,8 +24,16 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_body(body: Column | str) -> Column:
-    """JSON text to VARIANT; NULL when the text is not valid JSON."""
-    return F.try_parse_json(_col(body))
+    """JSON text to VARIANT; NULL when the text is not valid JSON.
+
+    Spark's parser stops after the first value, so ``429 Too Many Requests``
+    would read as a number. Inside brackets and inside an object the rest of
+    the text must fit too.
+    """
+    text = _col(body)
+    whole = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull())
+    return F.when(whole, F.try_parse_json(text))
 
 
 def unwrap_records(parsed: Column | str, keys: Sequence[str]) -> Column:

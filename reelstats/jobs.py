@@ -168,7 +168,7 @@ def silver_daily_stats(spark, root, warehouse=None):
     run = Run()
     rejected = validation.bad_daily_dates(daily).withColumn("load_date", path_load_date("source_path"))
     df = silver.silver_daily_stats(bronze.bronze_daily_stats(daily, run), run)
-    refresh.run_together({refresh.QUARANTINE: lambda: wh.write(refresh.QUARANTINE, rejected),
+    refresh.run_together({"quarantine_daily_dates": lambda: wh.write("quarantine_daily_dates", rejected),
                           "silver_daily_stats": lambda: wh.write("silver_daily_stats", df)})
     return read_layer(spark, wh.path("silver_daily_stats"), df.schema)
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from reelstats.sources.layers import write_layer
+from reelstats.sources.layers import exists, run_folder, write_layer
 
 
 def append_evolving(spark: SparkSession, batches: Sequence[DataFrame], path: str,
@@ -15,17 +17,24 @@ def append_evolving(spark: SparkSession, batches: Sequence[DataFrame], path: str
 
     Each batch replaces the load dates it holds. A column first seen in a
     later batch extends the table; partitions written before it read it as
-    NULL. A column keeps one type across batches: a batch whose column type
-    differs from the table's is cast to the table's type before it is written.
+    NULL. A column whose type differs between table and batch takes the type
+    that holds both, so 2.5 after whole numbers stays 2.5; the table is then
+    rewritten once.
     """
-    seen: dict[str, object] = {}
     for batch in batches:
-        cols = []
-        for f in batch.schema.fields:
-            if f.name in seen and seen[f.name] != f.dataType:
-                cols.append(batch[f.name].cast(seen[f.name]).alias(f.name))
-            else:
-                seen.setdefault(f.name, f.dataType)
-                cols.append(batch[f.name])
-        write_layer(batch.select(*cols), path, partition_by=partition_by)
+        if exists(spark, path):
+            table = spark.read.option("mergeSchema", True).parquet(path)
+            common = {f.name: _common_type(spark, f.dataType, batch.schema[f.name].dataType)
+                      for f in table.schema if f.name in batch.columns and f.name != partition_by}
+            if any(table.schema[name].dataType != kind for name, kind in common.items()):
+                copy = run_folder(spark, "wider-types")
+                table.withColumns({n: F.col(n).cast(k) for n, k in common.items()}).write.parquet(copy)
+                write_layer(spark.read.parquet(copy), path, partition_by=partition_by)
+            batch = batch.withColumns({n: F.col(n).cast(k) for n, k in common.items()})
+        write_layer(batch, path, partition_by=partition_by)
     return spark.read.option("mergeSchema", True).parquet(path)
+
+
+def _common_type(spark: SparkSession, a: T.DataType, b: T.DataType) -> T.DataType:
+    """The type Spark gives a column that holds both."""
+    return a if a == b else spark.range(0).select(F.coalesce(F.lit(None).cast(a), F.lit(None).cast(b)).alias("x")).schema["x"].dataType

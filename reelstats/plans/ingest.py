@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions.paths import path_load_date
-from reelstats.functions.records import LISTING_KEYS, PROBE_KEYS, field
+from reelstats.functions.records import LISTING_KEYS, PROBE_KEYS, field, parse_body
 from reelstats.functions.times import parse_utc_instant, strict_date
 from reelstats.operators import paging
 from reelstats.operators.current import keep_first, keep_top
@@ -184,7 +184,7 @@ def visitor_stats_documents(summary: DataFrame) -> DataFrame:
 # --- failures ------------------------------------------------------------
 
 def _failed_responses(df: DataFrame, source: str, media_id, endpoint) -> DataFrame:
-    bad_json = F.try_parse_json("body").isNull()
+    bad_json = parse_body("body").isNull()
     reason = F.when(F.col("status") != 200, "status").when(bad_json, "bad_json")
     return (df.withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select(F.lit(source).alias("source"), "response_id", "request_id",

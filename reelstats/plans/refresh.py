@@ -26,8 +26,9 @@ from reelstats.plans.run import Run
 from reelstats.sources.layers import write_layer
 
 RUN_LOG = "run_log"
-QUARANTINE = "quarantine_raw_documents"
-FETCH_QUARANTINE = "quarantine_fetch_failures"
+# Each holds one kind of rejected row by load date; the validation and failure jobs keep tables of their own.
+QUARANTINE = "quarantine_load_rejects"
+FETCH_QUARANTINE = "quarantine_listing_failures"
 RAW_INVENTORY = "raw/media_inventory"
 
 GOLD_COUNTS = {
@@ -133,18 +134,9 @@ def _on_dates(df: DataFrame, day: F.Column, dates: Sequence[date]) -> DataFrame:
     return df.where(day.isin(list(dates)))
 
 
-def _landed_on_dates(df: DataFrame, dataset: str, dates: Sequence[date]) -> DataFrame:
-    """Landed documents of ``dates``.
-
-    The path prefix test is pushed to the Parquet scan (row groups whose path
-    range misses every prefix are skipped); the exact date test follows.
-    """
-    prefixes = [F.col("source_path").startswith(f"raw/{dataset}/load_date={d.isoformat()}/")
-                for d in dates]
-    near = prefixes[0]
-    for p in prefixes[1:]:
-        near = near | p
-    return df.where(near).where(path_load_date("source_path").isin(list(dates)))
+def _landed_on_dates(df: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """Landed documents of ``dates``, by the load date in their path wherever they lie."""
+    return df.where(path_load_date("source_path").isin(list(dates)))
 
 
 def load_dates(spark: SparkSession, landed: Mapping[str, DataFrame],
@@ -160,12 +152,11 @@ def load_dates(spark: SparkSession, landed: Mapping[str, DataFrame],
         return
     check_inputs({**landed, **({"listing_pages": listing_pages} if listing_pages is not None else {})})
     sch = layer_schemas(spark)
-    picked = {name: _landed_on_dates(df, schemas.LANDED[name][0], dates) for name, df in landed.items()}
+    picked = {name: _landed_on_dates(df, dates) for name, df in landed.items()}
 
-    # 1. Check inputs and quarantine rejected items of the loaded dates before
-    # any layer write. A path with no readable date belongs to no load; the
-    # validation job sweeps the whole landing for those.
-    rejected = validation.raw_document_validation(picked)
+    # 1. Check inputs and quarantine rejected items before any layer write. The
+    # whole landing is checked: a path with no readable date belongs to no load.
+    rejected = validation.raw_document_validation(landed)
     warehouse.write(QUARANTINE, rejected.withColumn("load_date", path_load_date("source_path")))
     if listing_pages is not None:
         lp = _on_dates(listing_pages, strict_date("load_date"), dates)

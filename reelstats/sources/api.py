@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from datetime import date, datetime, timezone
+from itertools import count as count_from
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -79,14 +80,14 @@ PAGE_SCHEMA = "request_id long, page int, status int, body string, fetched_at ti
 
 
 def paged_fetch(requests: DataFrame, fetch_page: FetchPage, page_size: int = 100,
-                max_pages: int = 10_000, keys: Sequence[str] = ("data", "items", "results", "medias"),
+                keys: Sequence[str] = ("data", "items", "results", "medias"),
                 partitions: int | None = None) -> DataFrame:
     """Read each request's pages 1, 2, ... as a paging client does.
 
     ``fetch_page(request, page, page_size) -> (status, body)`` is called with
     the request row as a dict. A chain stops after a failed page, a page with
-    fewer than ``page_size`` records (kept), or ``max_pages`` pages. One row
-    per page fetched; its records are read later by the stored-page plans, so
+    fewer than ``page_size`` records (kept). Pages are passed on while
+    a long chain is still being read. One row per page fetched; its records are read later by the stored-page plans, so
     every fetched page is stored exactly as received.
     """
     import json
@@ -106,9 +107,9 @@ def paged_fetch(requests: DataFrame, fetch_page: FetchPage, page_size: int = 100
 
     def chains(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
             for request in batch.to_dict("records"):
-                for page in range(1, max_pages + 1):
+                out = []
+                for page in count_from(1):
                     try:
                         status, body = fetch_page(request, page, page_size)
                     except Exception as exc:
@@ -116,9 +117,12 @@ def paged_fetch(requests: DataFrame, fetch_page: FetchPage, page_size: int = 100
                     out.append((request["request_id"], page, int(status), body,
                                 datetime.now(timezone.utc)))
                     n = count(body) if status == 200 else None
-                    if n is None or n < page_size:
+                    last = n is None or n < page_size
+                    if last or len(out) == 100:
+                        yield pd.DataFrame(out, columns=["request_id", "page", "status", "body", "fetched_at"])
+                        out = []
+                    if last:
                         break
-            yield pd.DataFrame(out, columns=["request_id", "page", "status", "body", "fetched_at"])
 
     spread = requests.repartition(partitions) if partitions else requests
     return spread.mapInPandas(chains, PAGE_SCHEMA)
@@ -156,10 +160,9 @@ def stamp_documents(responses: DataFrame, load_date: date, ingested_at: datetime
 
 
 def write_raw_documents(stamped: DataFrame, raw_root: str) -> None:
-    """Land stamped documents by dataset and load date; a rerun replaces the date.
+    """Land stamped documents by dataset, load date and media.
 
-    Documents are JSON Lines with their media id as a field, so the file
-    count grows with datasets x dates, not with media.
+    Landing a media's document again replaces that document alone.
     """
     (stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("dataset", "load_date").json(f"{raw_root.rstrip('/')}/raw"))
+     .partitionBy("dataset", "load_date", "media_id").json(f"{raw_root.rstrip('/')}/raw"))

@@ -24,6 +24,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = context_dir
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="reelstats-")
     if not context_dir:
         spark.sparkContext.setCheckpointDir(root)
@@ -61,7 +63,7 @@ def read_layer(spark: SparkSession, path: str, schema: T.StructType,
 
     A table that was never written reads as empty.
     """
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return spark.createDataFrame([], schema)
     reader = spark.read.format(fmt).schema(schema)
     if merge_schema:
@@ -69,19 +71,8 @@ def read_layer(spark: SparkSession, path: str, schema: T.StructType,
     return reader.load(path).select(*[F.col(f.name) for f in schema.fields])
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Cast and order ``df``'s columns as ``schema`` declares them."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
-
-
-def local_path(path: str) -> str:
-    """A filesystem path without a ``file:`` scheme, for local helpers."""
-    return path[len("file:"):] if path.startswith("file:") else path
-

@@ -255,3 +255,20 @@ def test_hot_request_with_thousands_of_pages(spark):
     recs = ingest.probe_records(df).where("request_id = 1")
     assert recs.count() == 100 * n_pages
     assert recs.select("record_key").distinct().count() == 100 * n_pages
+
+
+def test_a_body_must_be_json_to_its_end(spark):
+    from pyspark.sql import functions as F
+    from reelstats.functions.records import parse_body
+    bodies = {"[1]": True, '{"a": 1}': True, "3": True, "429 Too Many Requests": False, "[1] x": False,
+              "1, 2": False, "": False, '{"a": 1': False}
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    got = {r[0]: r[1] for r in df.select("body", parse_body(F.col("body")).isNotNull()).collect()}
+    assert got == bodies
+
+
+def test_long_page_chains_are_read_to_their_end(spark):
+    from reelstats.sources.api import paged_fetch
+    requests = spark.createDataFrame([(1,)], "request_id long")
+    pages = paged_fetch(requests, lambda request, page, size: (200, "[1]" if page < 250 else "[]"), page_size=1)
+    assert pages.count() == 250
