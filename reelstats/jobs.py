@@ -11,17 +11,22 @@ read back; pass ``warehouse=`` to write into a folder of your choice.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats import schemas
 from reelstats.functions.paths import path_load_date
-from reelstats.plans import (bronze, catalog, export, gold, ingest, metrics, refresh, reports,
-                             serving, silver, validation)
+from reelstats.functions.times import strict_date
+from reelstats.plans import (bronze, catalog, evolution, export, fetched, gold, ingest, metrics, refresh,
+                             reports, serving, silver, validation)
 from reelstats.plans.layers import Warehouse
 from reelstats.plans.run import Run
-from reelstats.sources.landed import read_landed
-from reelstats.sources.layers import read_layer, run_folder, write_layer
+from reelstats.sources.landed import has_fetched, read_landed
+from reelstats.sources.layers import exists, read_layer, run_folder, write_layer
 from reelstats.streaming.engagement import run_engagement_stream
 
 
@@ -34,18 +39,38 @@ def _read(spark, root, name):
     return read_landed(spark, root, name)
 
 
+def _responses(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """A table of stored responses or checkpoints; None if absent beside fetched documents."""
+    if has_fetched(spark, root) and not exists(spark, f"{root.rstrip('/')}/{name}.parquet"):
+        return None
+    return _read(spark, root, name)
+
+
 def _warehouse(spark: SparkSession, job: str, warehouse: str | None) -> Warehouse:
     return Warehouse(spark, warehouse or run_folder(spark, job))
 
 
 def _stored(spark: SparkSession, job: str, df: DataFrame, warehouse: str | None = None,
-            partition_by: str | None = "load_date") -> DataFrame:
-    """Write ``df`` as table ``job`` (dates replaced) and read it back."""
+            partition_by: str | None = "load_date", dates: Collection[date] = ()) -> DataFrame:
+    """Write ``df`` as table ``job`` (every landed date replaced) and read it back."""
     wh = _warehouse(spark, job, warehouse)
-    wh.write(job, df, partition_by=partition_by)
+    wh.write(job, df, partition_by=partition_by, dates=dates)
     return read_layer(spark, wh.path(job), df.schema)
 
 
+def _layer(spark: SparkSession, root: str, table: str, df: DataFrame, warehouse: str | None) -> DataFrame:
+    """Write layer table ``table``; landed dates that give it no rows become empty there."""
+    return _stored(spark, table, df, warehouse, dates=_landed_dates(spark, root, table) if warehouse else ())
+
+
+def _landed_dates(spark: SparkSession, root: str, table: str) -> list[date]:
+    """The load dates landed for a layer table: a short list of calendar days."""
+    source = refresh.landed_source(table)
+    day = strict_date("load_date") if source == "listing_pages" else path_load_date("source_path")
+    found = _read(spark, root, source).select(day.alias("day")).where("day is not null").distinct()
+    return [r["day"] for r in found.collect()]
+
+
 # --- lazy layer plans over the landed tables -----------------------------
 
 def _bronze_stats(spark, root, run):
@@ -128,37 +153,37 @@ def exact_duplicate_removal(spark: SparkSession, root: str) -> DataFrame:
 # --- bronze ----------------------------------------------------------------
 
 def bronze_media_stats(spark, root, warehouse=None):
-    return _stored(spark, "bronze_media_stats", _bronze_stats(spark, root, Run()), warehouse)
+    return _layer(spark, root, "bronze_media_stats", _bronze_stats(spark, root, Run()), warehouse)
 
 
 def bronze_media_metadata(spark, root, warehouse=None):
-    return _stored(spark, "bronze_media_metadata", _bronze_metadata(spark, root, Run()), warehouse)
+    return _layer(spark, root, "bronze_media_metadata", _bronze_metadata(spark, root, Run()), warehouse)
 
 
 def bronze_engagement_curve(spark, root, warehouse=None):
-    return _stored(spark, "bronze_engagement_curve", _bronze_curve(spark, root, Run()), warehouse)
+    return _layer(spark, root, "bronze_engagement_curve", _bronze_curve(spark, root, Run()), warehouse)
 
 
 def bronze_daily_stats(spark, root, warehouse=None):
-    return _stored(spark, "bronze_daily_stats", _bronze_daily(spark, root, Run()), warehouse)
+    return _layer(spark, root, "bronze_daily_stats", _bronze_daily(spark, root, Run()), warehouse)
 
 
 def bronze_aggregated_stats(spark, root, warehouse=None):
-    return _stored(spark, "bronze_aggregated_stats", _bronze_aggregate(spark, root, Run()), warehouse)
+    return _layer(spark, root, "bronze_aggregated_stats", _bronze_aggregate(spark, root, Run()), warehouse)
 
 
 # --- silver ----------------------------------------------------------------
 
 def silver_media_stats(spark, root, warehouse=None):
-    return _stored(spark, "silver_media_stats", _silver_stats(spark, root, Run()), warehouse)
+    return _layer(spark, root, "silver_media_stats", _silver_stats(spark, root, Run()), warehouse)
 
 
 def silver_media_metadata(spark, root, warehouse=None):
-    return _stored(spark, "silver_media_metadata", _silver_metadata(spark, root, Run()), warehouse)
+    return _layer(spark, root, "silver_media_metadata", _silver_metadata(spark, root, Run()), warehouse)
 
 
 def silver_engagement_curve(spark, root, warehouse=None):
-    return _stored(spark, "silver_engagement_curve", _silver_curve(spark, root, Run()), warehouse)
+    return _layer(spark, root, "silver_engagement_curve", _silver_curve(spark, root, Run()), warehouse)
 
 
 def silver_daily_stats(spark, root, warehouse=None):
@@ -168,8 +193,9 @@ def silver_daily_stats(spark, root, warehouse=None):
     run = Run()
     rejected = validation.bad_daily_dates(daily).withColumn("load_date", path_load_date("source_path"))
     df = silver.silver_daily_stats(bronze.bronze_daily_stats(daily, run), run)
-    refresh.run_together({"quarantine_daily_dates": lambda: wh.write("quarantine_daily_dates", rejected),
-                          "silver_daily_stats": lambda: wh.write("silver_daily_stats", df)})
+    dates = _landed_dates(spark, root, "silver_daily_stats") if warehouse else ()
+    refresh.run_together({t: (lambda t=t, rows=rows: wh.write(t, rows, dates=dates)) for t, rows in
+                          {"quarantine_daily_dates": rejected, "silver_daily_stats": df}.items()})
     return read_layer(spark, wh.path("silver_daily_stats"), df.schema)
 
 
@@ -180,33 +206,33 @@ def silver_daily_stats_latest(spark, root):
 def silver_aggregated_stats(spark, root, warehouse=None):
     run = Run()
     df = silver.silver_aggregated_stats(_bronze_aggregate(spark, root, run), run)
-    return _stored(spark, "silver_aggregated_stats", df, warehouse)
+    return _layer(spark, root, "silver_aggregated_stats", df, warehouse)
 
 
 def silver_media_inventory(spark, root, warehouse=None):
-    return _stored(spark, "silver_media_inventory", _silver_inventory(spark, root, Run()), warehouse)
+    return _layer(spark, root, "silver_media_inventory", _silver_inventory(spark, root, Run()), warehouse)
 
 
 # --- gold ------------------------------------------------------------------
 
 def fact_media_engagement(spark, root, warehouse=None):
-    return _stored(spark, "fact_media_engagement", _fact(spark, root, Run()), warehouse)
+    return _layer(spark, root, "fact_media_engagement", _fact(spark, root, Run()), warehouse)
 
 
 def dim_media(spark, root, warehouse=None):
-    return _stored(spark, "dim_media", _dim(spark, root, Run()), warehouse)
+    return _layer(spark, root, "dim_media", _dim(spark, root, Run()), warehouse)
 
 
 def fact_engagement_curve(spark, root, warehouse=None):
-    return _stored(spark, "fact_engagement_curve", _curve_fact(spark, root, Run()), warehouse)
+    return _layer(spark, root, "fact_engagement_curve", _curve_fact(spark, root, Run()), warehouse)
 
 
 def fact_media_daily_stats(spark, root, warehouse=None):
-    return _stored(spark, "fact_media_daily_stats", _daily_fact(spark, root, Run()), warehouse)
+    return _layer(spark, root, "fact_media_daily_stats", _daily_fact(spark, root, Run()), warehouse)
 
 
 def dim_media_inventory(spark, root, warehouse=None):
-    return _stored(spark, "dim_media_inventory", _inventory_dim(spark, root, Run()), warehouse)
+    return _layer(spark, root, "dim_media_inventory", _inventory_dim(spark, root, Run()), warehouse)
 
 
 # --- refreshes -------------------------------------------------------------
@@ -214,7 +240,7 @@ def dim_media_inventory(spark, root, warehouse=None):
 def full_refresh(spark, root, warehouse=None, load_date=None):
     """All seventeen tables for one load date (default: the newest landed)."""
     wh = _warehouse(spark, "full_refresh", warehouse)
-    return refresh.full_refresh(spark, landed_tables(spark, root), _read(spark, root, "listing_pages"),
+    return refresh.full_refresh(spark, landed_tables(spark, root), _responses(spark, root, "listing_pages"),
                                 wh, load_date=load_date)
 
 
@@ -222,8 +248,8 @@ def incremental_refresh(spark, root, warehouse=None):
     """Every pending load date through all layers, then a checkpoint per date."""
     wh = _warehouse(spark, "incremental_refresh", warehouse)
     return refresh.incremental_refresh(spark, landed_tables(spark, root),
-                                       _read(spark, root, "listing_pages"),
-                                       _read(spark, root, "run_checkpoints"), wh)
+                                       _responses(spark, root, "listing_pages"),
+                                       _responses(spark, root, "run_checkpoints"), wh)
 
 
 def streaming_refresh(spark, root, warehouse=None, checkpoint=None, files_per_batch=None):
@@ -234,6 +260,24 @@ def streaming_refresh(spark, root, warehouse=None, checkpoint=None, files_per_ba
                                  checkpoint or wh.path("_stream_checkpoint"), files_per_batch)
 
 
+def schema_evolution(spark, root, warehouse=None):
+    """Documents whose fields grow over time in one table; older dates read newer columns as NULL."""
+    batches = evolution.growing_batches(_read(spark, root, "growing_docs"))
+    return evolution.append_evolving(spark, batches, _warehouse(spark, "schema_evolution", warehouse).path("growing"))
+
+
+def keyed_fetch(spark, root):
+    """The stored answers for five documents of each listed media and load date."""
+    inventory = _silver_inventory(spark, root, Run())
+    return fetched.keyed_fetch(inventory, _read(spark, root, "media_responses"))
+
+
+def fetch_and_load(spark, root, warehouse=None):
+    """Fetch every listed media's documents, land them, load complete dates, register the tables."""
+    wh = _warehouse(spark, "fetch_and_load", warehouse)
+    return fetched.fetch_and_load(spark, keyed_fetch(spark, root), _read(spark, root, "listing_pages"), wh)
+
+
 # --- catalog -----------------------------------------------------------------
 
 def _serving_tables(spark, root, wh: Warehouse):
@@ -257,15 +301,23 @@ def _serving_tables(spark, root, wh: Warehouse):
     refresh.run_together({t: (lambda t=t, df=df: wh.write(t, df)) for t, df in others.items()})
 
 
+def _serving_warehouse(spark, root, job, warehouse):
+    """The given warehouse as it is stored, or a new one with the serving tables built."""
+    wh = _warehouse(spark, job, warehouse)
+    if not warehouse:
+        _serving_tables(spark, root, wh)
+    return wh
+
+
 def catalog_registration(spark, root, warehouse=None):
-    wh = _warehouse(spark, "catalog_registration", warehouse)
-    _serving_tables(spark, root, wh)
+    """Register the serving tables that ``warehouse`` stores (default: built from the landed tables)."""
+    wh = _serving_warehouse(spark, root, "catalog_registration", warehouse)
     return catalog.register_tables(spark, wh, location=wh.path("_catalog"))
 
 
 def table_row_counts(spark, root, warehouse=None):
-    wh = _warehouse(spark, "table_row_counts", warehouse)
-    _serving_tables(spark, root, wh)
+    """Rows of each serving table that ``warehouse`` stores (default: built from the landed tables)."""
+    wh = _serving_warehouse(spark, root, "table_row_counts", warehouse)
     catalog.register_tables(spark, wh, location=wh.path("_catalog"))
     return catalog.table_row_counts(spark)
 
@@ -311,16 +363,22 @@ def probe_summary(spark, root, warehouse=None):
 
 # --- run log ---------------------------------------------------------------------
 
-def run_state(spark, root):
-    return ingest.run_state(_read(spark, root, "run_checkpoints"))
+def _run_log(spark, root, warehouse):
+    """The landed checkpoints, with those that refreshes of ``warehouse`` committed."""
+    landed = _read(spark, root, "run_checkpoints")
+    return refresh.committed_checkpoints(spark, landed, Warehouse(spark, warehouse)) if warehouse else landed
+
+
+def run_state(spark, root, warehouse=None):
+    return ingest.run_state(_run_log(spark, root, warehouse))
 
 
 def latest_load_date(spark, root):
     return ingest.latest_load_date(_read(spark, root, "stats_docs"))
 
 
-def pending_load_dates(spark, root):
-    return ingest.pending_load_dates(_read(spark, root, "stats_docs"), _read(spark, root, "run_checkpoints"))
+def pending_load_dates(spark, root, warehouse=None):
+    return ingest.pending_load_dates(_read(spark, root, "stats_docs"), _run_log(spark, root, warehouse))
 
 
 # --- serving queries ----------------------------------------------------------
@@ -398,7 +456,7 @@ def _source(spark, root, warehouse):
 
 
 def _engagement_of(src):
-    return serving.media_engagement(src.fact(), src.dim())
+    return serving.titled_engagement(src.fact(), src.dim())
 
 
 def _selected_of(src):
@@ -406,7 +464,8 @@ def _selected_of(src):
 
 
 def media_engagement(spark, root, warehouse=None):
-    return _engagement_of(_source(spark, root, warehouse))
+    src = _source(spark, root, warehouse)
+    return serving.media_engagement(src.fact(), src.dim())
 
 
 def engagement_curve(spark, root, warehouse=None):
@@ -531,14 +590,18 @@ def probe_audience(spark, root):
 # --- exports ------------------------------------------------------------------------
 
 def report_csv_export(spark, root, warehouse=None):
-    """Export the engagement, daily and inventory reports as CSV; read one back."""
+    """Export the engagement, daily and inventory reports as CSV; read one back.
+
+    Each run exports into a new folder ``exports/run=<id>``. Given a warehouse,
+    the reports come from its stored tables.
+    """
     wh = _warehouse(spark, "report_csv_export", warehouse)
-    src = _FromLanded(spark, root)
-    engagement = _engagement_of(src)
+    folder = wh.path(f"exports/run={uuid.uuid4().hex}")
+    engagement = media_engagement(spark, root, warehouse)
     reports_to_write = {"media_engagement": engagement,
-                        "daily_stats": serving.daily_stats_from_documents(src.daily_docs(), src.dim()),
-                        "media_inventory": serving.media_inventory(src.inventory_dim())}
-    refresh.run_together({name: (lambda name=name, df=df: export.export_csv(df, wh.path(f"exports/{name}")))
+                        "daily_stats": daily_stats(spark, root, warehouse),
+                        "media_inventory": media_inventory(spark, root, warehouse)}
+    refresh.run_together({name: (lambda name=name, df=df: export.export_csv(df, f"{folder}/{name}"))
                           for name, df in reports_to_write.items()})
-    back = export.read_csv(spark, wh.path("exports/media_engagement"), engagement.schema)
+    back = export.read_csv(spark, f"{folder}/media_engagement", engagement.schema)
     return back.orderBy(F.col("load_date").desc(), F.col("media_id").asc())

@@ -25,8 +25,3 @@ def keep_top(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int
     """At most ``n`` rows per ``keys``: the first ``n`` under ``order``."""
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(_RANK, F.row_number().over(w)).where(F.col(_RANK) <= n).drop(_RANK)
-
-
-def latest_per(df: DataFrame, key: str, order_col: str) -> DataFrame:
-    """Each ``key``'s row with the greatest ``order_col``."""
-    return keep_first(df, [key], [F.col(order_col).desc_nulls_last()])

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from reelstats.operators.sets import concat_batches
 from reelstats.plans.layers import Warehouse
+from reelstats.plans.refresh import layer_schemas
+from reelstats.sources.layers import exists
 
 DATABASE = "media_analytics"
 PARTITION_COLUMN = "load_date"
@@ -31,17 +33,21 @@ def register_tables(spark: SparkSession, warehouse: Warehouse,
                     database: str = DATABASE, location: str | None = None) -> DataFrame:
     """Create the database if absent; drop and re-create each serving table.
 
-    Each table is a Parquet table over its stored folder, partitioned by
-    load date, with every stored partition recovered. Returns one row per
-    registered table: database, table_name, partition_column.
+    Each table has its declared columns over its stored folder, partitioned by
+    load date, with every stored partition recovered. No data is read or
+    written, and a table without any rows registers like the others. Returns
+    one row per registered table: database, table_name, partition_column.
     """
+    declared = layer_schemas(spark)
     db_loc = f" LOCATION {_quote(location)}" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{db_loc}")
     for name, stored in SERVING_TABLES.items():
         spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-        spark.sql(f"CREATE TABLE `{database}`.`{name}` USING {warehouse.fmt} "
-                  f"LOCATION {_quote(warehouse.path(stored))}")
-        recover_partitions(spark, database, name)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in declared[stored].fields)
+        spark.sql(f"CREATE TABLE `{database}`.`{name}` ({columns}) USING {warehouse.fmt} "
+                  f"PARTITIONED BY ({PARTITION_COLUMN}) LOCATION {_quote(warehouse.path(stored))}")
+        if exists(spark, warehouse.path(stored)):
+            recover_partitions(spark, database, name)
     return registered_tables(spark, database)
 
 

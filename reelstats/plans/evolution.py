@@ -2,15 +2,41 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelstats.functions.times import strict_date
 from reelstats.sources.layers import exists, run_folder, write_layer
 
 
+def growing_batches(documents: DataFrame) -> list[DataFrame]:
+    """JSON documents as one batch for each set of columns that their load dates have.
+
+    The columns and types of a load date are those of its documents; a field
+    that is null in all of them is left out. Dates, not documents, are listed
+    on the driver.
+    """
+    dated = documents.withColumn("load_date", strict_date("load_date")).where("load_date is not null")
+    found = dated.groupBy("load_date").agg(F.schema_of_variant_agg(F.try_parse_json("body")).alias("fields"))
+    dates = defaultdict(list)
+    for row in found.orderBy("load_date").collect():
+        dates[_columns(row["fields"])].append(row["load_date"])
+    return [dated.where(F.col("load_date").isin(days)).withColumn("document", F.from_json("body", columns))
+            .select("media_id", "document.*", "load_date") for columns, days in dates.items()]
+
+
+def _columns(variant_schema: str) -> str:
+    """The fields of an object's schema as columns; decimal numbers become doubles."""
+    fields = T.DataType.fromDDL(variant_schema.replace("OBJECT<", "STRUCT<")).fields
+    kinds = {f.name: "double" if isinstance(f.dataType, T.DecimalType) else f.dataType.simpleString()
+             for f in fields if not isinstance(f.dataType, T.NullType)}
+    return ", ".join(f"`{name}` {kind}" for name, kind in kinds.items())
+
+
 def append_evolving(spark: SparkSession, batches: Sequence[DataFrame], path: str,
                     partition_by: str = "load_date") -> DataFrame:
     """Write ``batches`` in turn into one table and read it with merged schema.
@@ -37,4 +63,5 @@ def append_evolving(spark: SparkSession, batches: Sequence[DataFrame], path: str
 
 def _common_type(spark: SparkSession, a: T.DataType, b: T.DataType) -> T.DataType:
     """The type Spark gives a column that holds both."""
-    return a if a == b else spark.range(0).select(F.coalesce(F.lit(None).cast(a), F.lit(None).cast(b)).alias("x")).schema["x"].dataType
+    both = F.coalesce(F.lit(None).cast(a), F.lit(None).cast(b)).alias("both")
+    return a if a == b else spark.range(0).select(both).schema["both"].dataType

@@ -30,13 +30,18 @@ CSV_OPTIONS = {
 }
 
 
+#: A file with line breaks inside fields is read by one task, so files are kept small.
+ROWS_PER_FILE = 1_000_000
+
+
 def export_csv(df: DataFrame, path: str, replace: bool = False) -> None:
     """Write ``df`` as CSV under ``path``.
 
     An existing folder is an error unless ``replace`` is set, so an export
     never removes files it did not write.
     """
-    df.write.mode("overwrite" if replace else "errorifexists").options(**CSV_OPTIONS).csv(path)
+    (df.write.mode("overwrite" if replace else "errorifexists")
+     .option("maxRecordsPerFile", ROWS_PER_FILE).options(**CSV_OPTIONS).csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

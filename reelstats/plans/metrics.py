@@ -56,10 +56,10 @@ def daily_plays_trend(daily_latest: DataFrame) -> DataFrame:
     """Loads, plays and hours per reported day across media, ascending.
 
     Starts from each media's day as reported by the newest load, so days
-    repeated by overlapping loads count once.
+    repeated by overlapping loads count once; each media has one row per day.
     """
     return (daily_latest.groupBy("stat_date")
-            .agg(F.countDistinct("media_id").cast("long").alias("media_count"),
+            .agg(F.count("media_id").alias("media_count"),
                  F.coalesce(F.sum("load_count"), F.lit(0)).cast("long").alias("load_count"),
                  F.coalesce(F.sum("play_count"), F.lit(0)).cast("long").alias("play_count"),
                  F.coalesce(F.sum("hours_watched"), F.lit(0.0)).alias("hours_watched"))

@@ -71,6 +71,13 @@ RUN_LOG_SCHEMA = T.StructType([
 ])
 
 
+def landed_source(table: str) -> str:
+    """The landed table that a layer table is built from."""
+    for builders in (GOLD_BUILDERS, SILVER_BUILDERS):
+        table = builders[table][0] if table in builders else table
+    return BRONZE_SOURCE.get(table, "listing_pages")
+
+
 _SCHEMAS: dict[str, T.StructType] = {}
 
 
@@ -157,30 +164,30 @@ def load_dates(spark: SparkSession, landed: Mapping[str, DataFrame],
     # 1. Check inputs and quarantine rejected items before any layer write. The
     # whole landing is checked: a path with no readable date belongs to no load.
     rejected = validation.raw_document_validation(landed)
-    warehouse.write(QUARANTINE, rejected.withColumn("load_date", path_load_date("source_path")))
+    warehouse.write(QUARANTINE, rejected.withColumn("load_date", path_load_date("source_path")), dates=dates)
     if listing_pages is not None:
         lp = _on_dates(listing_pages, strict_date("load_date"), dates)
-        warehouse.write(FETCH_QUARANTINE, ingest.listing_failures(lp))
+        warehouse.write(FETCH_QUARANTINE, ingest.listing_failures(lp), dates=dates)
         # 2. Land the inventory documents in the raw area (JSON Lines by date).
-        write_layer(ingest.land_inventory(lp), warehouse.path(RAW_INVENTORY), fmt="json")
+        write_layer(ingest.land_inventory(lp), warehouse.path(RAW_INVENTORY), fmt="json", dates=dates)
 
     # 3. Bronze from the landed documents.
     def bronze_task(table, builder):
-        return lambda: warehouse.write(table, builder(picked[BRONZE_SOURCE[table]], run))
+        return lambda: warehouse.write(table, builder(picked[BRONZE_SOURCE[table]], run), dates=dates)
 
     tasks = {t: bronze_task(t, b) for t, b in BRONZE_BUILDERS.items()}
     if listing_pages is not None:
         raw_inv = (spark.read.schema(schemas.INVENTORY_PAGES).json(warehouse.path(RAW_INVENTORY))
                    .where(F.col("load_date").isin(dates)))
         tasks["bronze_media_inventory"] = lambda: warehouse.write(
-            "bronze_media_inventory", bronze.bronze_media_inventory(raw_inv, run))
+            "bronze_media_inventory", bronze.bronze_media_inventory(raw_inv, run), dates=dates)
     run_together(tasks)
 
     # 4. Silver from stored bronze, gold from stored silver.
     def layer_task(table, src, builder):
         def task():
             stored = warehouse.read(src, sch[src]).where(F.col("load_date").isin(dates))
-            warehouse.write(table, builder(stored, run))
+            warehouse.write(table, builder(stored, run), dates=dates)
         return task
 
     for layer in (SILVER_BUILDERS, GOLD_BUILDERS):

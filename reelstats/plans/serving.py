@@ -20,12 +20,15 @@ ENGAGEMENT_COLUMNS = ["media_id", "media_title", "duration", "status", "media_ty
                       "load_date", "engagement_date", "surrogate_key", "load_timestamp"]
 
 
-def media_engagement(fact: DataFrame, dim: DataFrame) -> DataFrame:
-    """Engagement fact with same-day title, duration, status and type."""
+def titled_engagement(fact: DataFrame, dim: DataFrame) -> DataFrame:
+    """Engagement fact with same-day title, duration, status and type, in no order: what reports build on."""
     attrs = dim.select(*KEY, "media_title", "duration", "status", "media_type")
-    return (fact.join(attrs, KEY, "left")
-            .select(*ENGAGEMENT_COLUMNS)
-            .orderBy(F.col("load_date").desc(), F.col("media_id").asc()))
+    return fact.join(attrs, KEY, "left").select(*ENGAGEMENT_COLUMNS)
+
+
+def media_engagement(fact: DataFrame, dim: DataFrame) -> DataFrame:
+    """``titled_engagement``, newest load date first."""
+    return titled_engagement(fact, dim).orderBy(F.col("load_date").desc(), F.col("media_id").asc())
 
 
 def engagement_curve(curve_fact: DataFrame, dim: DataFrame) -> DataFrame:

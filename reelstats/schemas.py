@@ -140,7 +140,27 @@ LANDED = {
     "aggregate_docs": ("media_aggregated_stats", AGGREGATE_DOCS),
 }
 
+MEDIA_RESPONSES = T.StructType([
+    T.StructField("response_id", T.LongType()),
+    T.StructField("dataset", T.StringType()),
+    T.StructField("media_id", T.StringType()),
+    T.StructField("load_date", T.StringType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("body", T.StringType()),
+    T.StructField("fetched_at", T.TimestampType()),
+])
+
+# JSON documents whose fields grow from one load date to the next.
+GROWING_DOCS = T.StructType([
+    T.StructField("landing_id", T.LongType()),
+    T.StructField("load_date", T.StringType()),
+    T.StructField("media_id", T.StringType()),
+    T.StructField("body", T.StringType()),
+])
+
 STORED_RESPONSES = {
+    "media_responses": MEDIA_RESPONSES,
+    "growing_docs": GROWING_DOCS,
     "listing_pages": LISTING_PAGES,
     "probe_pages": PROBE_PAGES,
     "run_checkpoints": RUN_CHECKPOINTS,

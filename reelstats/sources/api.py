@@ -15,7 +15,7 @@ from datetime import date, datetime, timezone
 from itertools import count as count_from
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The five per-media datasets, by their landed folder names.
@@ -140,7 +140,7 @@ def abort_on_failure(responses: DataFrame, what: str = "fetch") -> DataFrame:
     return responses
 
 
-def stamp_documents(responses: DataFrame, load_date: date, ingested_at: datetime) -> DataFrame:
+def stamp_documents(responses: DataFrame, load_date: date | Column, ingested_at: datetime) -> DataFrame:
     """Landed documents of successful responses, stamped with media, date and time.
 
     ``body`` keeps the payload text; list payloads are wrapped as

@@ -1,10 +1,13 @@
 """Readers of landed documents and stored API responses.
 
-Two layouts are supported. A landed table is one Parquet dataset per kind of
+Three layouts are supported. A landed table is one Parquet dataset per kind of
 document (``<root>/<name>.parquet``) with the file path kept in
 ``source_path``. The raw JSON layout is the ingest's own
 ``raw/<dataset>/load_date=<D>/media_id=<M>/<dataset>.json`` tree, where
-``source_path`` comes from the file each row was read from.
+``source_path`` comes from the file each row was read from. Documents landed by
+``sources.api.write_raw_documents`` keep the payload as text under
+``raw/dataset=<dataset>/load_date=<D>/media_id=<M>/``; where a root holds those
+instead of Parquet tables, every job reads them.
 """
 
 from __future__ import annotations
@@ -17,15 +20,37 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelstats import schemas
+from reelstats.sources.layers import exists
 
 
 def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A landed-document table under ``root`` with its declared schema."""
-    if name in schemas.LANDED:
-        schema = schemas.LANDED[name][1]
-    else:
-        schema = schemas.STORED_RESPONSES[name]
-    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}.parquet")
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    if name in schemas.STORED_RESPONSES:
+        return spark.read.schema(schemas.STORED_RESPONSES[name]).parquet(path)
+    if has_fetched(spark, root) and not exists(spark, path):
+        return read_fetched(spark, root, name)
+    return spark.read.schema(schemas.LANDED[name][1]).parquet(path)
+
+
+def has_fetched(spark: SparkSession, root: str) -> bool:
+    """Whether fetched documents were landed under ``root``."""
+    return any(exists(spark, f"{root.rstrip('/')}/raw/dataset={dataset}") for dataset, _ in schemas.LANDED.values())
+
+
+def read_fetched(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Documents of one kind that were fetched and landed under ``root``.
+
+    Media id and load date are those asked for, whatever the payload says.
+    """
+    dataset, schema = schemas.LANDED[name]
+    head = [f.name for f in schemas.DOC_HEAD]
+    payload = T.StructType([f for f in schema.fields if f.name not in head])
+    stored = (spark.read.schema("ingested_at_utc string, body string, load_date string, media_id string")
+              .json(f"{root.rstrip('/')}/raw/dataset={dataset}"))
+    path = F.format_string(f"raw/{dataset}/load_date=%s/media_id=%s/{dataset}.json", "load_date", "media_id")
+    return (stored.withColumn("source_path", path).withColumn("document", F.from_json("body", payload))
+            .select(*head, "document.*"))
 
 
 def read_raw_json(spark: SparkSession, raw_parent: str, name: str,

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Collection
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,23 +40,45 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def write_layer(df: DataFrame, path: str, mode: str = "replace", fmt: str = "parquet",
-                partition_by: str | None = PARTITION_COLUMN) -> None:
+                partition_by: str | None = PARTITION_COLUMN, dates: Collection[date] = ()) -> None:
     """Write a layer table partitioned by load date.
 
-    ``replace`` overwrites only the load dates present in ``df`` (dynamic
-    partition overwrite), so rerunning a date gives the same table. ``append``
-    adds rows and keeps earlier ones, as a log does.
+    ``replace`` overwrites the load dates present in ``df`` (dynamic partition
+    overwrite), so rerunning a date gives the same table. ``dates`` names the
+    dates being loaded: one for which ``df`` has no rows is left empty instead
+    of keeping the rows of an earlier load. ``append`` adds rows and keeps
+    earlier ones, as a log does.
+
+    Rows are gathered by date before a partitioned write, so a backfill gives
+    a few files per date; adaptive execution splits dates that are large.
     """
-    writer = df.write.format(fmt)
+    if mode not in ("replace", "append"):
+        raise ValueError(f"unknown write mode {mode!r}")
+    written = Observation() if partition_by and dates and mode == "replace" else None
+    rows = df
+    if partition_by:
+        rows = rows.hint("rebalance", F.col(partition_by))
+    if written:
+        rows = rows.observe(written, F.collect_set(F.col(partition_by).cast("string")).alias("dates"))
+    writer = rows.write.format(fmt)
     if partition_by:
         writer = writer.partitionBy(partition_by)
     if mode == "replace":
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    elif mode == "append":
-        writer = writer.mode("append")
     else:
-        raise ValueError(f"unknown write mode {mode!r}")
+        writer = writer.mode("append")
     writer.save(path)
+    if written:
+        _empty_dates(df.drop(partition_by), path, fmt, {str(d) for d in dates} - set(written.get["dates"]))
+
+
+def _empty_dates(columns: DataFrame, path: str, fmt: str, days: Collection[str]) -> None:
+    """Overwrite the stored partitions of ``days`` with no rows."""
+    spark = columns.sparkSession
+    for day in sorted(days):
+        partition = f"{path}/{PARTITION_COLUMN}={day}"
+        if exists(spark, partition):
+            spark.createDataFrame([], columns.schema).write.format(fmt).mode("overwrite").save(partition)
 
 
 def read_layer(spark: SparkSession, path: str, schema: T.StructType,

@@ -6,12 +6,12 @@ landing of a key is the greatest under a total order, which is associative
 and idempotent, so each micro-batch only merges its own rows with the
 currently kept row of each key it touches: it never rereads older landings.
 
-Per micro-batch: the kept rows of the touched load dates are read from the
-state table (bronze media statistics), merged with the batch, checkpointed,
-and written back over those dates; the fact partitions of those dates are
-rebuilt from the merged rows. The stream's checkpoint holds its progress; a
-replayed batch merges to the same rows, so a restart neither loses nor
-duplicates data.
+Per micro-batch: its rows are added to the landing log under the batch's own
+number, and the tables are rebuilt for the load dates it touches from all that
+the log holds for them. The log is the only state and no batch rewrites what
+another one wrote, so a stop at any point loses nothing: the batch that was
+interrupted runs again, replaces its own part of the log, and rebuilds the
+same dates.
 """
 
 from __future__ import annotations
@@ -25,15 +25,16 @@ from reelstats.plans import bronze, gold, silver
 from reelstats.plans.layers import Warehouse
 from reelstats.plans.refresh import layer_schemas
 from reelstats.plans.run import Run
-from reelstats.sources.layers import shared_root
 
-STATE = "bronze_media_stats"
+#: Current landings of each batch, by load date and batch number.
+LOG = "_stream_landings"
+BRONZE = "bronze_media_stats"
 FACT = "fact_media_engagement"
 
 
 def _as_landed() -> list:
-    """Landed columns rebuilt from a kept bronze row, so kept rows and new
-    landings are ranked by the same rule."""
+    """Landed columns rebuilt from a bronze row, so logged rows are ranked by
+    the same rule as new landings."""
     return [
         F.concat(F.lit("raw/media_stats/load_date="), F.col("load_date").cast("string"),
                  F.lit("/media_id="), F.col("media_id"), F.lit("/media_stats.json")).alias("source_path"),
@@ -42,22 +43,24 @@ def _as_landed() -> list:
     ]
 
 
-def merge_batch(spark: SparkSession, warehouse: Warehouse, batch: DataFrame) -> None:
-    """Fold one batch of landed statistics into the state and the fact."""
-    run = Run()
+def merge_batch(spark: SparkSession, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    """Log one batch of landed statistics and rebuild the load dates it touches."""
+    run, log = Run(), warehouse.path(LOG)
     # The touched dates are the calendar days of one micro-batch: a short list.
     days = [r["d"] for r in bronze.keyed_from_path(batch).select(F.col("load_date").alias("d"))
             .distinct().collect()]
     if not days:
         return
-    sch = layer_schemas(spark)
-    kept = (warehouse.read(STATE, sch[STATE]).where(F.col("load_date").isin(days))
-            .select(*_as_landed()))
-    landed = batch.select(*schemas.STATS_DOCS.fieldNames()).unionByName(kept)
-    shared_root(spark)
-    merged = bronze.bronze_media_stats(landed, run).checkpoint(eager=True)
-    warehouse.write(STATE, merged)
-    warehouse.write(FACT, gold.fact_media_engagement(silver.silver_media_stats(merged, run), run))
+    (bronze.bronze_media_stats(batch, run).withColumn("batch_id", F.lit(batch_id))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("load_date", "batch_id").parquet(log))
+    # Only the folders of the touched dates are listed. Parts of later batches are
+    # there only if a stream restarts from an older checkpoint; they are landings too.
+    logged = (spark.read.schema(layer_schemas(spark)[BRONZE]).option("basePath", log)
+              .parquet(*[f"{log}/load_date={day}" for day in days]))
+    warehouse.write(BRONZE, bronze.bronze_media_stats(logged.select(*_as_landed()), run))
+    current = warehouse.read(BRONZE, layer_schemas(spark)[BRONZE]).where(F.col("load_date").isin(days))
+    warehouse.write(FACT, gold.fact_media_engagement(silver.silver_media_stats(current, run), run))
 
 
 def start_engagement_stream(spark: SparkSession, source: str, warehouse: Warehouse,
@@ -69,7 +72,7 @@ def start_engagement_stream(spark: SparkSession, source: str, warehouse: Warehou
     stream = reader.parquet(source)
     return (stream.writeStream
             .option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda df, batch_id: merge_batch(spark, warehouse, df))
+            .foreachBatch(lambda df, batch_id: merge_batch(spark, warehouse, df, batch_id))
             .trigger(availableNow=True)
             .start())
 

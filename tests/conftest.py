@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 LANDED_TABLES = ["stats_docs", "metadata_docs", "curve_docs", "daily_docs", "aggregate_docs",
-                 "listing_pages", "probe_pages", "run_checkpoints"]
+                 "listing_pages", "probe_pages", "run_checkpoints",
+                 "media_responses", "growing_docs"]
 
 
 def data_root() -> str:

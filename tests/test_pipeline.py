@@ -2,11 +2,12 @@
 
 import os
 from collections import Counter
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from reelstats import jobs, schemas
-from reelstats.plans import catalog, export
+from reelstats.plans import export
 from reelstats.plans.layers import Warehouse
 from reelstats.plans.refresh import RUN_LOG, RUN_LOG_SCHEMA
 from reelstats.streaming.engagement import run_engagement_stream
@@ -76,14 +77,16 @@ def test_stream_equals_batch_whatever_the_batches(spark, scratch):
     assert_same_rows(got.select(*FACT_COLS).collect(), want.select(*FACT_COLS).collect(), "stream")
 
 
-def test_catalog_registration_twice_and_counts(spark, scratch):
+def test_catalog_registers_what_is_stored(spark, scratch):
+    jobs.fact_media_engagement(spark, odd(), warehouse=scratch)
+    files = {str(p): p.stat().st_mtime_ns for p in Path(scratch).rglob("*.parquet") if p.is_file()}
     a = sorted(tuple(r) for r in jobs.catalog_registration(spark, odd(), warehouse=scratch).collect())
-    wh = Warehouse(spark, scratch)
-    b = sorted(tuple(r) for r in catalog.register_tables(spark, wh, location=wh.path("_catalog")).collect())
+    b = sorted(tuple(r) for r in jobs.catalog_registration(spark, odd(), warehouse=scratch).collect())
     assert a == b and len(a) == 7
-    counts = {r.table_name: r.row_count for r in catalog.table_row_counts(spark).collect()}
-    assert counts["gold_fact_media_engagement"] == jobs.fact_media_engagement(spark, odd()).count()
-    assert counts["dim_media"] == jobs.dim_media(spark, odd()).count()
+    counts = {r.table_name: r.row_count for r in jobs.table_row_counts(spark, odd(), warehouse=scratch).collect()}
+    assert counts.pop("gold_fact_media_engagement") == jobs.fact_media_engagement(spark, odd()).count()
+    assert set(counts.values()) == {0}
+    assert files == {str(p): p.stat().st_mtime_ns for p in Path(scratch).rglob("*.parquet") if p.is_file()}
 
 
 def test_csv_round_trip_keeps_awkward_titles(spark, scratch):
@@ -99,13 +102,17 @@ def test_csv_round_trip_keeps_awkward_titles(spark, scratch):
         assert fh.readline().strip() == "i,media_title"
 
 
-def test_report_csv_export_reads_back_the_engagement_query(spark, scratch):
-    got = jobs.report_csv_export(spark, odd(), warehouse=scratch)
-    want = jobs.media_engagement(spark, odd())
-    cols = [c for c in want.columns if c != "load_timestamp"]
-    assert [(f.name, f.dataType) for f in got.schema] == [(f.name, f.dataType) for f in want.schema]
-    assert_same_rows(got.select(*cols).collect(), want.select(*cols).collect(), "csv")
-    assert sorted(os.listdir(f"{scratch}/exports")) == ["daily_stats", "media_engagement", "media_inventory"]
+def test_report_csv_export_of_stored_tables_twice(spark, scratch):
+    jobs.fact_media_engagement(spark, odd(), warehouse=scratch)
+    jobs.dim_media(spark, odd(), warehouse=scratch)
+    want = jobs.media_engagement(spark, odd(), warehouse=scratch)
+    for runs in (1, 2):
+        got = jobs.report_csv_export(spark, odd(), warehouse=scratch)
+        assert [(f.name, f.dataType) for f in got.schema] == [(f.name, f.dataType) for f in want.schema]
+        assert_same_rows(got.collect(), want.collect(), "csv")
+        exports = list(Path(scratch, "exports").iterdir())
+        assert len(exports) == runs
+        assert sorted(os.listdir(exports[0])) == ["daily_stats", "media_engagement", "media_inventory"]
 
 
 def test_missing_input_stops_before_any_write(spark, scratch):

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from reelstats import jobs
-from reelstats.plans import refresh, silver
+from reelstats.plans import silver
 from reelstats.plans.layers import Warehouse
 from reelstats.plans.refresh import layer_schemas
 from reelstats.plans.run import Run
@@ -41,10 +41,11 @@ def test_date_filters_on_stored_tables_prune_partitions(spark, scratch):
     assert "PartitionFilters: [isnotnull(load_date" in text and "2025-11-05" in text
 
 
-def test_refresh_dates_reach_the_scan(spark):
-    picked = refresh._landed_on_dates(jobs._read(spark, odd(), "curve_docs"), "media_engagement_curve",
-                                      [date(2025, 11, 5)])
-    assert "StringStartsWith(source_path,raw/media_engagement_curve/load_date=2025-11-05/)" in plan(picked)
+def test_reports_sort_only_their_result(spark):
+    assert "rangepartitioning" not in plan(jobs.kpi_summary(spark, odd()))
+    assert plan(jobs.load_date_trend(spark, odd())).count("Arguments: rangepartitioning") == 1
+    dates = plan(jobs.load_date_options(spark, odd()))
+    assert "Join" not in dates and dates.count("Arguments: rangepartitioning") == 1
 
 
 def test_reports_scan_only_the_columns_they_need(spark):
