@@ -2,13 +2,14 @@
 
 Listed rules allow or block a host with its subdomains, below a path. The urls
 they judge are the labels: FP-growth finds which combinations of url tokens go
-with a block, and combinations with enough support and confidence become rules
-for the urls that no listed rule fits.
+with a block, and combinations that enough hosts and few allowed ones have
+become rules for the urls that no listed rule fits.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from math import ceil
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
@@ -19,9 +20,10 @@ from reelstats.llm.scratch import stored
 #: (host, path, verdict)
 LISTED = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
+#: Of all labelled hosts, and hosts at least: fewer can agree by chance.
 MIN_SUPPORT = 0.005
+MIN_HOSTS = 20
 MIN_CONFIDENCE = 0.8
-BLOCKED = "=block"
 
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
@@ -51,20 +53,47 @@ def tokens_of(url: Column) -> Column:
     return F.array_distinct(F.array_remove(F.split(F.coalesce(rest, F.lit("")), "[^a-z0-9]+"), ""))
 
 
-def mined_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """Token combinations that go with a block, from rows (tokens, blocked).
+def evidence_of(url: Column) -> Column:
+    """The tokens of ``url`` without its language section (``/en/``, ``/pt-br/``).
+
+    Listed rules go by sections, and allowing ones name only a few. Pages in
+    any other section can only be labelled by a block, whatever they are, so
+    the section says nothing about a url.
+    """
+    return tokens_of(F.regexp_replace(url, r"(?s)^(.*?://[^/?#]*/)[A-Za-z]{2}(?:[-_][A-Za-z]{2})?(?=[/?#]|$)", "$1"))
+
+
+def mined_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE,
+                min_hosts: int = MIN_HOSTS) -> DataFrame:
+    """Token combinations that go with a block, from rows (host, tokens, blocked).
+
+    Support is the number of blocked hosts that have the combination in a url,
+    so a busy host counts once. Confidence is their share of all labelled hosts
+    that have it; a host with both labels counts on both sides.
 
     Columns: tokens, lead (the combination's rarest token, under which it is
     indexed), confidence. Empty without labelled rows.
     """
-    items = labelled.select(F.when(F.col("blocked"), F.array_append("tokens", F.lit(BLOCKED))).otherwise(F.col("tokens")).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(items)
-    rules = (model.associationRules.where(F.col("consequent")[0] == BLOCKED)
-             .select(F.sort_array("antecedent").alias("tokens"), "confidence"))
-    alone = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
-    leads = (rules.select("tokens", F.explode("tokens").alias("token")).join(alone, "token")
-             .groupBy("tokens").agg(F.min_by("token", F.struct("freq", "token")).alias("lead")))
-    return stored(rules.join(leads, "tokens"), "url-rules")
+    labelled = stored(labelled.distinct(), "labelled-urls")
+    least = max(min_hosts, ceil(min_support * labelled.select("host").distinct().count()))
+    single = labelled.select("host", "blocked", "tokens", F.explode("tokens").alias("token"))
+    common = stored(single.where("blocked").groupBy("token").agg(F.countDistinct("host").alias("hosts"))
+                    .where(F.col("hosts") >= least), "url-tokens")
+    # Few tokens are on so large a share of all hosts, so they fit in every task.
+    baskets = stored(single.join(F.broadcast(common), "token").groupBy("host", "blocked", "tokens")
+                     .agg(F.sort_array(F.collect_set("token")).alias("items")).select("host", "blocked", "items").distinct(), "url-baskets")
+    blocked = baskets.where("blocked").select("items")
+    # No combination has more hosts than baskets, so none with enough hosts is missed. The half keeps rounding from asking for one more.
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, (least - 0.5) / max(1, blocked.count()))).fit(blocked)
+    found = stored(model.freqItemsets.select(F.sort_array("items").alias("needed")), "url-combinations")
+    leads = stored(found.select("needed", F.explode("needed").alias("token")).join(common, "token")
+                   .groupBy("needed").agg(F.min_by("token", F.struct("hosts", "token")).alias("lead")), "url-leads")
+    having = (baskets.select("host", "blocked", "items", F.explode("items").alias("lead")).join(leads, "lead")
+              .where(F.size(F.array_except("needed", "items")) == 0).select("needed", "lead", "host", "blocked").distinct())
+    rules = having.groupBy("needed", "lead").agg(F.count_if("blocked").alias("hosts"), F.count("*").alias("all"))
+    return stored(rules.where(F.col("hosts") >= least).select(
+        F.col("needed").alias("tokens"), "lead", (F.col("hosts") / F.col("all")).alias("confidence"))
+        .where(F.col("confidence") >= min_confidence), "url-rules")
 
 
 def matching(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -91,8 +120,8 @@ def verdicts(pages: DataFrame, rules: list[tuple[str, str, str]] = LISTED) -> Da
     # The tokens that listed rules are made of decide the labels, so they say nothing about other urls.
     told = F.array_distinct(F.flatten(F.array(*[F.split(F.lit(h + p), "[^a-z0-9]+") for h, p, _ in rules])))
     labelled = judged.where("listed is not null").select(
-        F.array_except(tokens_of(url), told).alias("tokens"), (F.col("listed.verdict") == "block").alias("blocked"))
-    open_urls = judged.where("listed is null and url is not null").select("url").distinct().withColumn("tokens", tokens_of(url))
+        "host", F.array_except(evidence_of(url), told).alias("tokens"), (F.col("listed.verdict") == "block").alias("blocked"))
+    open_urls = judged.where("listed is null and url is not null").select("url").distinct().withColumn("tokens", evidence_of(url))
     blocked = stored(matching(open_urls, mined_rules(labelled)), "blocked-urls")
     return judged.join(blocked, "url", "left").select(
         "page_id", "host", "path", F.col("listed.rule").alias("rule"),
