@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.llm import near_duplicates, packing, passages, quality, queries, secrets
+from reelstats.llm.scratch import stored
 from reelstats.sources.layers import run_folder
 
 
@@ -26,11 +27,18 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group; rows without an id stay."""
-    groups = near_duplicates.near_duplicates(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    """One row of each near-duplicate group: that with the smallest id, or any if none has an id.
+
+    Ids may be missing or shared by different documents, so rows are told
+    apart by a key of their own. It is stored, because a second reading could
+    number the rows differently.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "keyed-documents")
+    groups = near_duplicates.near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text"))
+    ids = rows.select("key", "row.doc_id")
+    first = (groups.select(F.col("doc_id").alias("key"), "component_id").join(ids, "key").groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first")).select("first.key"))
+    return rows.join(first, "key", "left_semi").select("row.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
