@@ -3,10 +3,10 @@
 Every document gets plain counts (words, symbols, repeated lines, repeated
 eight-word windows) and two histograms: characters by class, and the common
 function words of each known language. The same histograms summed over all
-documents of a language are that language's reference. A document is kept if
-the Jensen-Shannon distance to its nearest reference is small on both
-histograms. Short documents have noisy histograms, so each test applies from
-a minimum length on.
+documents of a language are that language's reference. The nearest one is
+found by Jensen-Shannon distances. A document is kept if its characters are
+close to that reference and it has any of the language's common words. Short
+documents have noisy histograms, so each test applies from a minimum length on.
 """
 
 from __future__ import annotations
@@ -38,8 +38,6 @@ MAX_REPEAT_PERCENT = 30
 MIN_CHARS_FOR_CLASSES = 200
 MIN_WORDS_FOR_COMMON = 50
 MAX_CLASS_DISTANCE = 0.30
-#: Of the distance that a text without any common word has.
-MAX_COMMON_DISTANCE = 0.95
 
 
 def measured(docs: DataFrame) -> DataFrame:
@@ -162,21 +160,25 @@ def judged(measures: DataFrame, refs: dict[str, dict[str, dict[str, float]]]) ->
         common = sorted(ref["common"])
         reference = [ref["common"][w] for w in common]
         reference.append(max(0.0, 1 - sum(reference)))
-        found = F.transform(F.array(*[F.lit(w) for w in common]).cast("array<string>"),
-                            lambda w: F.coalesce(F.col("common")[w], F.lit(0)) / n_words)
+        # More of a common word than usual is no difference: a short text easily has that.
+        found = F.array(*[F.least(F.coalesce(F.col("common")[w], F.lit(0)) / n_words, F.lit(ref["common"][w]))
+                          for w in common]).cast("array<double>")
+        has_common = F.arrays_overlap(F.map_keys("common"), F.array(*[F.lit(w) for w in common]).cast("array<string>"))
         # A text without any of the words is as far away as can be.
         without = _distance(F.array(*[F.lit(0.0)] * len(common), F.lit(1.0)), reference)
         by_word = F.coalesce(F.try_divide(_distance(_with_rest(found), reference), without), F.lit(0.0))
         near.append(F.struct((by_class + by_word).alias("sum"), by_class.alias("class_distance"),
-                             by_word.alias("common_distance"), F.lit(language).alias("language")))
+                             by_word.alias("common_distance"), F.lit(language).alias("language"),
+                             (has_common | F.lit(not common)).alias("has_common")))
     if near:
         nearest = F.array_min(F.array(*near))
     else:
         nearest = F.struct(F.lit(0.0).alias("sum"), F.lit(0.0).alias("class_distance"),
-                           F.lit(0.0).alias("common_distance"), F.lit(None).cast("string").alias("language"))
+                           F.lit(0.0).alias("common_distance"), F.lit(None).cast("string").alias("language"),
+                           F.lit(True).alias("has_common"))
     df = measures.withColumn("base_failed", base_failed).withColumn("near", nearest)
     unlike = ((F.col("word_chars") >= MIN_CHARS_FOR_CLASSES) & (F.col("near.class_distance") > MAX_CLASS_DISTANCE)) | (
-        (F.col("n_words") >= MIN_WORDS_FOR_COMMON) & (F.col("near.common_distance") > MAX_COMMON_DISTANCE))
+        (F.col("n_words") >= MIN_WORDS_FOR_COMMON) & ~F.col("near.has_common"))
     return df.select(
         *[c for c in ("row",) if c in df.columns], "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & ~unlike).alias("kept"),
