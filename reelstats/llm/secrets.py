@@ -38,8 +38,18 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{16,}"),
 )
 
+#: Between the lines of a key, also where a string spells line ends as a backslash and n.
+_BREAK = r"(?:\s|\\[nr])*+"
+#: From the heading to the END line. Without that line, to the end of the base64 text: its header fields, its long
+#: lines, and a short last line that is padded or stands alone.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:"
+    r"[^-]*+(?:-{1,4}+[^-]++)*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_BREAK}(?:Proc-Type|DEK-Info):\x20*[^\s\\]++)*+(?:{_BREAK}[A-Za-z0-9+/]{{20,}}+=*+)++"
+    rf"(?:{_BREAK}[A-Za-z0-9+/]++=++|(?:\r?\n|\\n)[\x20\t]*+[A-Za-z0-9+/]++(?=[\x20\t]*+(?:[\r\n\\\"']|$)))?)?")
+
 RULES = BASE_RULES + (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("google", r"AIza[A-Za-z0-9_-]{35}"),
