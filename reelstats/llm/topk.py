@@ -25,12 +25,16 @@ FIRST_DEPTH = 64
 
 
 class SortedLists:
-    """A block of integer vectors with its per-dimension lists, highest component first."""
+    """A block of integer vectors with its per-dimension lists, highest component first.
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+    ``reach`` is the largest absolute component of the queries to come.
+    """
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, reach: int):
         # Whole numbers stay exact in floats while no sum of products can leave the mantissa.
-        largest = float(np.abs(vectors).max(initial=0)) ** 2 * max(1, vectors.shape[1])
-        self.ids, self.vectors = ids, vectors.astype(np.float32 if largest < 1 << 24 else np.float64)
+        largest = float(max(np.abs(vectors).max(initial=1), 1)) * max(reach, 1) * max(1, vectors.shape[1])
+        exact = np.float32 if largest < 1 << 24 else np.float64 if largest < 1 << 53 else np.int64
+        self.ids, self.vectors = ids, vectors.astype(exact)
         self.order = np.argsort(-self.vectors, axis=0, kind="stable").astype(np.int32)
         self.sorted = np.take_along_axis(self.vectors, self.order, 0)
 
@@ -39,7 +43,7 @@ class SortedLists:
         n, query = len(self.ids), query.astype(self.vectors.dtype)
         rising, falling = np.flatnonzero(query < 0), np.flatnonzero(query > 0)
         seen = self.ids == query_id
-        rows, scores = np.empty(0, np.int64), np.empty(0)
+        rows, scores = np.empty(0, np.int64), np.empty(0, self.vectors.dtype)
         done, depth = 0, min(n, FIRST_DEPTH)
         while True:
             met = np.zeros(n, bool)
@@ -78,7 +82,7 @@ def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatc
         for i in range(batch.num_rows):
             ids, vectors = _unpacked(batch.column("rows")[i])
             query_ids, queries = _unpacked(batch.column("queries")[i])
-            lists = SortedLists(ids, vectors)
+            lists = SortedLists(ids, vectors, int(np.abs(queries).max(initial=0)))
             found = [(q, *lists.best(q, v, k)) for q, v in zip(query_ids.tolist(), queries)]
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.repeat(query_ids, [len(f[1]) for f in found])),
