@@ -69,11 +69,11 @@ class SortedLists:
 
 
 def _blocks(vectors: DataFrame, size: int, total: int, name: str) -> DataFrame:
-    """Vectors packed into about ``total / size`` rows (``name``, ids, values)."""
+    """Vectors packed into about ``total / size`` rows (``name``, ids, values); equal rows count once."""
     n = max(1, -(-total // size))
     # Rows are dealt by id and content, so that one repeated id or vector cannot fill a block.
     dealt = vectors.withColumn(name, F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n)).cast("int"))
-    packed = F.sort_array(F.collect_list(F.struct("vec_id", "vector")))
+    packed = F.sort_array(F.collect_set(F.struct("vec_id", "vector")))
     return dealt.groupBy(name).agg(packed.alias("rows"))
 
 
@@ -84,10 +84,12 @@ def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatc
             query_ids, queries = _unpacked(batch.column("queries")[i])
             lists = SortedLists(ids, vectors, int(np.abs(queries).max(initial=0)))
             found = [(q, *lists.best(q, v, k)) for q, v in zip(query_ids.tolist(), queries)]
+            counts = [len(f[1]) for f in found]
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.repeat(query_ids, [len(f[1]) for f in found])),
+                pa.array(np.full(sum(counts), batch.column("group")[i].as_py(), np.int32)),
+                pa.array(np.repeat(np.arange(len(found)), counts)), pa.array(np.repeat(query_ids, counts)),
                 pa.array(np.concatenate([f[1] for f in found])), pa.array(np.concatenate([f[2] for f in found]))],
-                names=["query_id", "vec_id", "score"])
+                names=["group", "place", "query_id", "vec_id", "score"])
 
 
 def _unpacked(rows: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
@@ -106,7 +108,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
 
     ``vectors`` has vec_id and vector (array of long, one length for all).
     Null vectors, empty vectors and null ids take no part. A query leaves out
-    all rows with its own id. Fewer than k others: all of them.
+    all rows with its own id. Fewer than k others: all of them. Rows that are
+    equal in id and vector count once; if an id has several vectors, each of
+    them is a query with ranks of its own.
     """
     sound = vectors.where("vec_id is not null and size(vector) > 0")
     queries = sound.where(is_query)
@@ -115,8 +119,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     n_blocks = max(1, -(-sizes["n"] // BLOCK))
     groups = (_blocks(queries, GROUP, sizes["queries"], "group").withColumnRenamed("rows", "queries")
               .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))))
-    pairs = blocks.join(groups, "block").repartition(F.col("block"), F.col("group")).select("rows", "queries")
-    found = pairs.mapInArrow(partial(_search, k=k), "query_id long, vec_id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    pairs = blocks.join(groups, "block").repartition(F.col("block"), F.col("group")).select("group", "rows", "queries")
+    found = pairs.mapInArrow(partial(_search, k=k), "group int, place long, query_id long, vec_id long, score long")
+    # Every block meets the queries of a group in the same order, so the place in it tells them apart.
+    order = Window.partitionBy("group", "place").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
