@@ -8,20 +8,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm import (bpe, language, near_duplicates, packing, passages, quality, secrets, token_files, topk,
-                           urls)
+from reelstats.llm import (alignment, bpe, classifier, language, manifest, near_duplicates, packing, passages, quality,
+                           secrets, token_files, topk, urls)
 from reelstats.sources.layers import run_folder
 
 TOKENIZER = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
 END_ID = 2
 
 
-def tokenizer_path(folder: str | None = None) -> str:
+def tokenizer_path(folder: str | None = None, name: str = TOKENIZER) -> str:
     """The tokenizer file in ``folder``, or in the folder that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -84,3 +85,32 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None =
 def encoding_round_trips(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     return bpe.round_trips(_table(spark, folder, "documents"), tokenizer_path(tokenizers))
+
+
+def tokenizer_overlaps(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary overlap in every document."""
+    return alignment.fitted(_table(spark, folder, "documents"), tokenizer_path(tokenizers), tokenizer_path(tokenizers, PIECES))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is a good one; a quarter of them, by id, is held out of fitting."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(True))
+    labels = _table(spark, folder, "labels").where(~held_out).select("doc_id", (F.col("quality") == 1).alias("good"))
+    found = classifier.scored(_table(spark, folder, "documents"), labels, {"held_out": held_out})
+    return found.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """The manifest's digests for every document, and whether each one, line ends removed from some, still fits it."""
+    def leaf(text: Column) -> Column:
+        return manifest.digest(*map(manifest.field, [F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text]))
+
+    docs = _table(spark, folder, "documents")
+    altered = (F.crc32(F.col("doc_id").cast("string")) % 2 == 0) & F.contains("text", F.lit("\n"))
+    rows = docs.select("doc_id", "source", leaf(F.col("text")).alias("leaf"), F.when(
+        altered, leaf(F.replace("text", F.lit("\n"), F.lit("")))).alias("altered_leaf"))
+    proven, root = manifest.manifest(rows)
+    refolded = manifest.folded(F.coalesce("altered_leaf", "leaf"), F.col("path"))
+    return proven.select("doc_id", "leaf", "subroot", F.lit(root).cast("string").alias("root"),
+                         manifest.proof_digest(F.col("path")).alias("proof_sha256"), refolded.alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
