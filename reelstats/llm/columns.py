@@ -23,3 +23,14 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 def words(text: Column) -> Column:
     """The words of ``text`` in order; none for null text."""
     return F.coalesce(F.array_remove(F.split(text, SPACES), ""), F.array().cast("array<string>"))
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each element combined with all before it, as for running sums and maxima.
+
+    Every round combines elements twice as far apart as the one before, so a
+    long array takes a few passes and never a copy for each element.
+    """
+    apart = F.filter(F.array(*[F.lit(1 << k) for k in range(31)]), lambda step: step < F.size(values))
+    return F.aggregate(apart, values, lambda done, step: F.transform(
+        done, lambda x, i: F.when(i >= step, combine(x, F.get(done, i - step))).otherwise(x)))

@@ -17,7 +17,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.llm.columns import let
+from reelstats.llm.columns import let, running
 
 
 @dataclass(frozen=True)
@@ -58,6 +58,8 @@ RULES = BASE_RULES + (
 
 _MOST_STRINGS = 64
 SPANS = "array<struct<start:int,place:int,end:int,kind:string>>"
+#: Characters of a block of text that is cut as one.
+_BLOCK = 1024
 
 
 def trigram_query(pattern: str) -> list[frozenset[str]]:
@@ -154,20 +156,16 @@ def matched(text: Column, rule: Rule, place: int) -> Column:
     The pieces between matches and the matches themselves alternate, so their
     lengths add up to the positions.
     """
-    found = F.arrays_zip(F.split(text, rule.pattern, -1).alias("before"),
-                         F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0)).alias("all"),
-                         F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)).alias("part"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-
-    def step(state: Column, x: Column) -> Column:
-        begin = state["at"] + F.length(x["before"])
-        end = begin + F.coalesce(F.length(x["all"]), F.lit(0))
-        span = F.struct(begin.alias("start"), F.lit(place).alias("place"), end.alias("end"), F.lit(rule.kind).alias("kind"))
-        keep = F.coalesce(F.length(x["part"]) >= rule.least, F.lit(False))
-        return F.struct(end.alias("at"), F.when(keep, F.array_append(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
-
-    return F.when(text.rlike(rule.pattern), F.aggregate(found, start, step, lambda s: s["spans"])).otherwise(
-        F.array().cast(SPANS))
+    part = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group))
+    found = F.arrays_zip(F.transform(F.split(text, rule.pattern, -1), F.length).alias("before"),
+                         F.transform(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0)), F.length).alias("all"),
+                         F.transform(part, F.length).alias("part"))
+    # What follows the last match has a piece before it, but no match.
+    spans = let(F.filter(found, lambda x: x["all"].isNotNull()), lambda ms: let(
+        running(F.transform(ms, lambda x: x["before"] + x["all"]), lambda a, b: a + b),
+        lambda ends: F.zip_with(ms, ends, lambda x, end: F.when(x["part"] >= rule.least, F.struct(
+            (end - x["all"]).alias("start"), F.lit(place).alias("place"), end.alias("end"), F.lit(rule.kind).alias("kind"))))))
+    return F.when(text.rlike(rule.pattern), F.array_compact(spans)).otherwise(F.array().cast(SPANS))
 
 
 def secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -194,15 +192,22 @@ def spelled(spans: Column) -> Column:
 
 def redacted(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     """``text`` with each span, or run of overlapping spans, replaced by ``mark``. Null stays null."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def step(state: Column, s: Column) -> Column:
-        fresh = s["start"] >= state["at"]
-        out = F.when(fresh, F.concat(state["out"], F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.lit(mark)))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), out.otherwise(state["out"]).alias("out"))
-
-    done = let(F.aggregate(spans, start, step), lambda s: F.concat(
-        s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}"), F.lit(0))
+
+    def piece(of: Column, start: Column, end: Column) -> Column:
+        """Characters from ``start`` to ``end``: only the blocks that hold them are touched."""
+        first = (start / _BLOCK).cast("int")
+        held = F.slice(of, first + 1, (end / _BLOCK).cast("int") - first + 1)
+        return F.substring(F.array_join(held, ""), start - first * _BLOCK + 1, end - start)
+
+    def cut(of: Column, reached: Column) -> Column:
+        """The text between the spans, where ``reached`` is how far each one and those before it go."""
+        gaps = F.transform(spans, lambda s, i: F.struct(F.when(i > 0, F.get(reached, i - 1)).otherwise(0).alias("start"), s["start"].alias("end")))
+        rest = F.struct(F.element_at(reached, -1).alias("start"), F.length(text).alias("end"))
+        fresh = F.filter(gaps, lambda g: g["end"] >= g["start"])
+        return F.array_join(F.transform(F.array_append(fresh, rest), lambda g: piece(of, g["start"], g["end"])), mark)
+
+    done = let(blocks, lambda of: let(running(F.transform(spans, lambda s: s["end"]), F.greatest), lambda reached: cut(of, reached)))
     return F.when(F.size(spans) > 0, done).otherwise(text)
 
 
