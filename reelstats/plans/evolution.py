@@ -62,6 +62,8 @@ def append_evolving(spark: SparkSession, batches: Sequence[DataFrame], path: str
 
 
 def _common_type(spark: SparkSession, a: T.DataType, b: T.DataType) -> T.DataType:
-    """The type Spark gives a column that holds both."""
+    """The type of a column that holds both: text if either is, else the one Spark gives them."""
+    if T.StringType() in (a, b):
+        return T.StringType()
     both = F.coalesce(F.lit(None).cast(a), F.lit(None).cast(b)).alias("both")
     return a if a == b else spark.range(0).select(both).schema["both"].dataType

@@ -161,10 +161,13 @@ def load_dates(spark: SparkSession, landed: Mapping[str, DataFrame],
     sch = layer_schemas(spark)
     picked = {name: _landed_on_dates(df, dates) for name, df in landed.items()}
 
-    # 1. Check inputs and quarantine rejected items before any layer write. The
-    # whole landing is checked: a path with no readable date belongs to no load.
-    rejected = validation.raw_document_validation(landed)
-    warehouse.write(QUARANTINE, rejected.withColumn("load_date", path_load_date("source_path")), dates=dates)
+    # 1. Check inputs and quarantine rejected items before any layer write. A path
+    # with no readable date belongs to no load, so of other dates' documents the
+    # paths are read, but nothing else.
+    bad_paths = validation.bad_paths_of(landed).withColumn("load_date", path_load_date("source_path"))
+    bad_days = validation.bad_daily_dates(picked["daily_docs"]).withColumn("load_date", path_load_date("source_path"))
+    undated_or_loaded = F.col("load_date").isNull() | F.col("load_date").isin(dates)
+    warehouse.write(QUARANTINE, concat_batches([bad_paths.where(undated_or_loaded), bad_days]), dates=dates)
     if listing_pages is not None:
         lp = _on_dates(listing_pages, strict_date("load_date"), dates)
         warehouse.write(FETCH_QUARANTINE, ingest.listing_failures(lp), dates=dates)

@@ -199,3 +199,10 @@ def test_stream_survives_a_stop_inside_a_batch(spark, tmp_path, monkeypatch):
     out = engagement.run_engagement_stream(spark, source, wh, progress)
     assert rows(out, "media_id", "play_count") == [("a", 5), ("b", 2)]
     assert out.where(F.col("load_date") == D1).count() == 2
+
+
+def test_text_may_follow_numbers_in_a_column(spark, tmp_path):
+    from reelstats.plans.evolution import append_evolving
+    batches = [spark.createDataFrame([(value, day)], f"v {kind}, load_date date") for value, kind, day in
+               [(1, "long", date(2025, 11, 1)), ("n/a", "string", date(2025, 11, 2)), (2.5, "double", date(2025, 11, 3))]]
+    assert rows(append_evolving(spark, batches, f"{tmp_path}/t"), "v") == [("1",), ("2.5",), ("n/a",)]
