@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from reelstats import schemas
 from reelstats.functions.paths import path_load_date
 from reelstats.functions.times import strict_date
-from reelstats.plans import (bronze, catalog, evolution, export, fetched, gold, ingest, metrics, refresh,
-                             reports, serving, silver, validation)
+from reelstats.plans import (bronze, catalog, changes, completeness, evolution, export, fetched, gold, ingest,
+                             metrics, refresh, reports, serving, silver, validation, visitors)
 from reelstats.plans.layers import Warehouse
 from reelstats.plans.run import Run
 from reelstats.sources.landed import has_fetched, read_landed
@@ -361,6 +361,22 @@ def probe_summary(spark, root, warehouse=None):
     return summary
 
 
+# --- visitors ----------------------------------------------------------------
+
+def fact_visitor_engagement(spark, root, warehouse=None):
+    """What each visitor loaded, played and watched of each media, one partition per load date."""
+    pages = _read(spark, root, "probe_pages")
+    probed = pages.select(strict_date("load_date").alias("day")).where("day is not null").distinct()
+    dates = [r["day"] for r in probed.collect()] if warehouse else ()  # calendar days
+    fact = visitors.fact_visitor_engagement(visitors.visitor_records(pages))
+    return _stored(spark, "fact_visitor_engagement", fact, warehouse, dates=dates)
+
+
+def dim_visitor(spark, root):
+    """Each visitor once, with first and last activity, browser and platform."""
+    return visitors.dim_visitor(visitors.visitor_records(_read(spark, root, "probe_pages")))
+
+
 # --- run log ---------------------------------------------------------------------
 
 def _run_log(spark, root, warehouse):
@@ -587,6 +603,28 @@ def probe_audience(spark, root):
     return metrics.probe_audience(ingest.probe_records(_read(spark, root, "probe_pages")))
 
 
+def retention_benchmark(spark, root, warehouse=None):
+    """Retention of the whole library by share of running time."""
+    return metrics.retention_benchmark(_source(spark, root, warehouse).curve_docs())
+
+
+# --- changes and completeness --------------------------------------------------------
+
+def dim_media_history(spark, root, warehouse=None):
+    """Versions of each media's attributes with their validity ranges."""
+    return changes.dim_media_history(_source(spark, root, warehouse).dim())
+
+
+def inventory_changes(spark, root):
+    """What was added, removed or changed between a project's successive listings."""
+    return changes.inventory_changes(ingest.land_inventory(_read(spark, root, "listing_pages")))
+
+
+def missing_documents(spark, root):
+    """The days on which a media lacks a landed document or a listing."""
+    return completeness.missing_documents(landed_tables(spark, root), _silver_inventory(spark, root, Run()))
+
+
 # --- exports ------------------------------------------------------------------------
 
 def report_csv_export(spark, root, warehouse=None):

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstats.operators.current import keep_first
+from reelstats.operators.medians import exact_medians
+
 
 def retention_dropoff(bronze_curve: DataFrame) -> DataFrame:
     """Each second's engagement as a share of second 0, and its fall from the last.
@@ -104,3 +107,21 @@ def probe_audience(probe_records: DataFrame) -> DataFrame:
                  F.countDistinct(event).cast("long").alias("events_seen"),
                  F.min(event_time).alias("first_event_at"),
                  F.max(event_time).alias("last_event_at")))
+
+
+def retention_benchmark(bronze_curve: DataFrame) -> DataFrame:
+    """Mean and median retention of all media at each whole percent of their running time.
+
+    Each media counts once, with its newest curve that has any seconds. Curves
+    are sampled inside their arrays, so a media gives a hundred rows whatever
+    its length. Media without a start value to compare with are left out.
+    """
+    newest = keep_first(bronze_curve.where(F.size("engagement_data") > 0).select("media_id", "load_date", "engagement_data"),
+                        ["media_id"], [F.desc("load_date")])
+    curve, start = F.col("engagement_data"), F.get("engagement_data", F.lit(0))
+    points = F.transform(F.sequence(F.lit(0), F.lit(99)), lambda p: F.struct(
+        p.alias("percent"), F.try_divide(F.get(curve, F.floor(p * F.size(curve) / 100).cast("int")), start).alias("retention")))
+    rows = newest.where(start != 0).select(F.explode(points).alias("p")).select("p.*").where("retention is not null")
+    means = rows.groupBy("percent").agg(F.count("*").alias("media_count"), F.avg("retention").alias("mean_retention"))
+    medians = exact_medians(rows, ["percent"], "retention").withColumnRenamed("median", "median_retention")
+    return means.join(medians, "percent")

@@ -208,6 +208,24 @@ pp_records AS (
   FROM pp_read, LATERAL (SELECT unnest(range(1, n + 1)) AS j)
   WHERE NOT end_failed
 ),
+visitor_recs AS (
+  SELECT r.media_id, r.endpoint, r.request_id, r.page, r.position, try_strptime(e.load_date, '%Y-%m-%d')::DATE AS load_date,
+         json_extract_string(rec, '$.visitor_key') AS visitor_key,
+         CASE WHEN endpoint = 'visitors' AND regexp_full_match(json_extract_string(rec, '$.created_at'), '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})')
+              THEN try_cast(json_extract_string(rec, '$.created_at') AS TIMESTAMPTZ) END AS created_at,
+         CASE WHEN endpoint = 'visitors' AND regexp_full_match(json_extract_string(rec, '$.last_active_at'), '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})')
+              THEN try_cast(json_extract_string(rec, '$.last_active_at') AS TIMESTAMPTZ) END AS last_active_at,
+         CASE WHEN endpoint = 'events' AND regexp_full_match(json_extract_string(rec, '$.received_at'), '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})')
+              THEN try_cast(json_extract_string(rec, '$.received_at') AS TIMESTAMPTZ) END AS received_at,
+         try_cast(json_extract(rec, '$.load_count') AS BIGINT) AS load_count,
+         try_cast(json_extract(rec, '$.play_count') AS BIGINT) AS play_count,
+         json_extract_string(rec, '$.user_agent_details.browser') AS browser,
+         json_extract_string(rec, '$.user_agent_details.platform') AS platform,
+         CASE WHEN endpoint = 'events' THEN json_extract_string(rec, '$.event_key') END AS event_key,
+         CASE WHEN endpoint = 'events' THEN try_cast(json_extract(rec, '$.percent_viewed') AS DOUBLE) END AS percent_viewed
+  FROM pp_records r JOIN (SELECT request_id, load_date FROM pp_ends) e USING (request_id)
+  WHERE endpoint IN ('visitors', 'events') AND json_extract_string(rec, '$.visitor_key') IS NOT NULL
+),
 ck_readable AS (
   SELECT run_id,
          try_cast(last_successful_run_utc AS TIMESTAMPTZ) AS ck_at,
