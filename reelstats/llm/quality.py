@@ -7,6 +7,10 @@ documents of a language are that language's reference. The nearest one is
 found by Jensen-Shannon distances. A document is kept if its characters are
 close to that reference and it has any of the language's common words. Short
 documents have noisy histograms, so each test applies from a minimum length on.
+
+Every language with enough documents has a reference: its common words are
+listed here or counted from those documents. A document of any other language,
+or in a script that no reference has, only has to consist of letters mostly.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ from pyspark.sql import functions as F
 
 from reelstats.llm.columns import let, words
 from reelstats.llm.scratch import stored
+from reelstats.operators.current import keep_top
 
 #: Most common function words by language code.
 COMMON_WORDS = {
@@ -25,6 +30,10 @@ COMMON_WORDS = {
     "fr": "de la le et les des en un du une que est pour qui dans par plus pas au sur".split(),
 }
 
+#: Common words of other languages are counted if they have so many documents, for the largest so many of them.
+MIN_DOCUMENTS = 50
+MOST_LANGUAGES = 30
+
 #: Character classes in the order they are taken out of a text; the rest is the last class.
 CLASSES = [("lower", "[a-z]+"), ("upper", "[A-Z]+"), ("other_letter", r"\p{L}+"), ("digit", "[0-9]+"),
            ("punctuation", r"""[.,;:!?'"()\-]+""")]
@@ -38,15 +47,35 @@ MAX_REPEAT_PERCENT = 30
 MIN_CHARS_FOR_CLASSES = 200
 MIN_WORDS_FOR_COMMON = 50
 MAX_CLASS_DISTANCE = 0.30
+#: Share of letters that a text of a language without a reference has at least.
+MIN_LETTERS = 0.5
 
 
-def measured(docs: DataFrame) -> DataFrame:
+def common_words(docs: DataFrame) -> dict[str, list[str]]:
+    """The listed common words, and for every other ``lang`` value with enough documents those that most of them have.
+
+    Texts of listed languages are not read. What reaches the driver is some
+    words for each of ``MOST_LANGUAGES`` languages.
+    """
+    others = docs.where(F.col("lang").isNotNull() & ~F.col("lang").isin(sorted(COMMON_WORDS)))
+    sizes = others.groupBy("lang").count().where(F.col("count") >= MIN_DOCUMENTS)
+    large = [r["lang"] for r in sizes.orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()]
+    if not large:
+        return COMMON_WORDS
+    found = (others.where(F.col("lang").isin(large)).select("lang", F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
+             .groupBy("lang", "word").count())
+    most = len(COMMON_WORDS["en"])
+    top = keep_top(found, ["lang"], [F.desc("count"), F.col("word")], most).groupBy("lang").agg(F.collect_list("word").alias("words"))
+    return COMMON_WORDS | {r["lang"]: r["words"] for r in top.collect()}
+
+
+def measured(docs: DataFrame, common: dict[str, list[str]]) -> DataFrame:
     """Counts and histograms of every row: one narrow pass, no shuffle.
 
     Null text counts as empty. Rows and ids are taken as they come, repeated
     or null. A column ``row``, if there is one, is carried along.
     """
-    all_common = sorted({w for ws in COMMON_WORDS.values() for w in ws})
+    all_common = sorted({w for ws in common.values() for w in ws})
     text = F.coalesce(F.col("text"), F.lit(""))
     measures = let(words(text), lambda ws: F.struct(
         F.size(ws).cast("long").alias("n_words"),
@@ -104,13 +133,13 @@ def _repeated_words(ws: Column) -> Column:
     return let(hashes, lambda hs: F.when(F.size(F.array_distinct(hs)) < F.size(hs), covered(hs)).otherwise(0))
 
 
-def references(measures: DataFrame) -> dict[str, dict[str, dict[str, float]]]:
+def references(measures: DataFrame, common: dict[str, list[str]]) -> dict[str, dict[str, dict[str, float]]]:
     """Shares of character classes and common words per known language.
 
     Summed over all documents of the language. What reaches the driver is one
-    row per language and one per common word: fixed by the word lists above.
+    row per language and one per common word.
     """
-    known = measures.where(F.col("lang").isin(sorted(COMMON_WORDS)))
+    known = measures.where(F.col("lang").isin(sorted(common)))
     names = [name for name, _ in CLASSES] + [REST]
     totals = known.groupBy("lang").agg(
         F.sum("n_words").alias("n_words"), *[F.sum(f"classes.{n}").alias(n) for n in names]).collect()
@@ -123,7 +152,7 @@ def references(measures: DataFrame) -> dict[str, dict[str, dict[str, float]]]:
             found[row["lang"]] = {
                 "classes": {n: row[n] / chars for n in names},
                 "common": {c["word"]: c["n"] / row["n_words"] for c in counts
-                           if c["lang"] == row["lang"] and c["word"] in COMMON_WORDS[row["lang"]]},
+                           if c["lang"] == row["lang"] and c["word"] in common[row["lang"]]},
             }
     return found
 
@@ -147,8 +176,8 @@ def _with_rest(shares: Column) -> Column:
 def judged(measures: DataFrame, refs: dict[str, dict[str, dict[str, float]]]) -> DataFrame:
     """Add ``base_failed``, the distances to the nearest language and ``kept``.
 
-    Without any reference (no document of a known language) only the plain
-    counts decide.
+    A text whose language has no reference is judged by the plain counts and
+    its share of letters.
     """
     base_failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
@@ -177,8 +206,13 @@ def judged(measures: DataFrame, refs: dict[str, dict[str, dict[str, float]]]) ->
                            F.lit(0.0).alias("common_distance"), F.lit(None).cast("string").alias("language"),
                            F.lit(True).alias("has_common"))
     df = measures.withColumn("base_failed", base_failed).withColumn("near", nearest)
-    unlike = ((F.col("word_chars") >= MIN_CHARS_FOR_CLASSES) & (F.col("near.class_distance") > MAX_CLASS_DISTANCE)) | (
-        (F.col("n_words") >= MIN_WORDS_FOR_COMMON) & ~F.col("near.has_common"))
+    own = F.coalesce(F.col("lang").isin(sorted(refs)), F.lit(False)) if refs else F.lit(False)
+    far = F.col("near.class_distance") > MAX_CLASS_DISTANCE
+    # Without a language of its own a text is judged by the nearest one, unless that has another script.
+    comparable = own | (F.col("lang").isNull() & ~(far & (F.col("classes.other_letter") > chars / 2)))
+    letters = F.col("classes.lower") + F.col("classes.upper") + F.col("classes.other_letter")
+    unlike = ((F.col("word_chars") >= MIN_CHARS_FOR_CLASSES) & F.when(comparable, far).otherwise(letters < MIN_LETTERS * chars)) | (
+        (F.col("n_words") >= MIN_WORDS_FOR_COMMON) & own & ~F.col("near.has_common"))
     return df.select(
         *[c for c in ("row",) if c in df.columns], "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & ~unlike).alias("kept"),
@@ -194,12 +228,14 @@ def quality(docs: DataFrame) -> DataFrame:
     The texts are read once; the references and the verdicts both come from
     the stored measures, a few hundred bytes a document.
     """
-    measures = stored(measured(docs.select("doc_id", "lang", "text")), "quality")
-    return judged(measures, references(measures))
+    common = common_words(docs)
+    measures = stored(measured(docs.select("doc_id", "lang", "text"), common), "quality")
+    return judged(measures, references(measures, common))
 
 
 def kept_rows(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the rules keep, with all their columns."""
     rows = docs.select("doc_id", "lang", "text", F.struct("*").alias("row"))
-    measures = stored(measured(rows), "quality")
-    return judged(measures, references(measures)).where("kept").select("row.*")
+    common = common_words(docs)
+    measures = stored(measured(rows, common), "quality")
+    return judged(measures, references(measures, common)).where("kept").select("row.*")
