@@ -13,6 +13,7 @@ row for each pair and slice is exchanged, not one for each link.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -23,71 +24,88 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.llm.encoding import LibraryEncoder
 from reelstats.llm.scratch import stored
 
-#: Bytes of text whose pairs are counted together.
-SLICE = 8 << 20
-#: White space with what follows it: no piece of the second vocabulary starts before a space and goes on after it.
-_SPACED = re.compile(r" +[^ ]*")
-#: Distinct pieces of text that each encoder remembers.
-MOST_KNOWN = 400_000
+#: Characters of text whose pairs are counted together.
+SLICE = 2 << 20
+#: Distinct pieces of text that a worker remembers, about 200 bytes each.
+MOST_KNOWN = 500_000
+#: White space before a space: such a run is not cut, as its split depends on what follows.
+_RUN = re.compile(r"\s ")
+_CUT = re.compile(r"(?<=\S)(?= )")
+#: Marks the ids of the second vocabulary where both stand in one array.
+_SECOND = np.uint32(1 << 31)
 
 
-class BytePieces(LibraryEncoder):
-    """Ids of a byte-level vocabulary; strings of special tokens in a text are plain text."""
+class TwoVocabularies:
+    """Encodes a text, a space before it, with a byte-level and a sentencepiece vocabulary.
 
-    def __init__(self, path: str):
-        super().__init__(path)
-        self._tokenizer.encode_special_tokens = True
-        self._special, self._most = [], MOST_KNOWN
-        vocabulary = self._tokenizer.get_vocab()
-        self.lengths = np.zeros(1 + max(vocabulary.values()), np.int64)
-        # One letter stands for each byte.
-        self.lengths[list(vocabulary.values())] = list(map(len, vocabulary))
-
-
-class SpacedPieces:
-    """Ids of a vocabulary of pieces that start with their space, from a sentencepiece file."""
+    In neither does a token reach from a word into the space behind it, so texts
+    are cut there and a piece met before is not encoded again. Strings of special
+    tokens are plain text.
+    """
 
-    def __init__(self, path: str):
+    def __init__(self, byte_level: str, spaced: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task for each core
         import sentencepiece
-
-        self._model = sentencepiece.SentencePieceProcessor(model_file=path)
-        tokens = [self._bytes(i) for i in range(self._model.get_piece_size())]
-        self._bytes_of, self.lengths = tokens, np.array(list(map(len, tokens)))
-        self._known: dict[str, bytes | None] = {}
+        from tokenizers import Tokenizer
+
+        self._first = Tokenizer.from_file(byte_level)
+        self._first.no_truncation()
+        self._first.no_padding()
+        self._first.encode_special_tokens = True
+        self._second = sentencepiece.SentencePieceProcessor(model_file=spaced)
+        vocabulary = self._first.get_vocab()
+        #: Bytes of each token, by id. In the first vocabulary one letter stands for each byte.
+        self.first_lengths = np.zeros(1 + max(vocabulary.values()), np.int64)
+        self.first_lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._spelled = [self._bytes(i) for i in range(self._second.get_piece_size())]
+        self.second_lengths = np.array(list(map(len, self._spelled)))
+        self._known: dict[str, bytes] = {}
 
     def _bytes(self, i: int) -> bytes:
-        piece = self._model.id_to_piece(i)
-        return bytes([int(piece[3:5], 16)]) if self._model.is_byte(i) else piece.replace("▁", " ").encode()
-
-    def _encoded(self, pieces: list[str]) -> list[bytes | None]:
-        # The library puts a space before each text, but gives an empty one no tokens.
-        found = self._model.encode([p[1:] for p in pieces], num_threads=1)
-        found = [ids or [self._model.piece_to_id("▁")] for ids in found]
-        return [np.array(ids, "<u4").tobytes() if b"".join(map(self._bytes_of.__getitem__, ids)) == p.encode() else None
-                for p, ids in zip(pieces, found)]
-
-    def encode(self, text: str) -> bytes | None:
-        """Ids of a text that starts with a space; None if the tokens do not spell it."""
-        pieces = _SPACED.findall(text)
+        piece = self._second.id_to_piece(i)
+        return bytes([int(piece[3:5], 16)]) if self._second.is_byte(i) else piece.replace("▁", " ").encode()
+
+    def _encoded(self, pieces: list[str]) -> list[bytes] | None:
+        """Both ids of each piece, given without the space before it; None if the second ones do not spell them.
+
+        The pieces go through the libraries as one text and are told apart by their bytes.
+        """
+        text = " ".join(pieces)
+        first = np.array(self._first.encode(" " + text, add_special_tokens=False).ids, np.uint32)
+        # The library puts a space before a text, but gives an empty one no tokens.
+        second = np.array(self._second.encode(text) or [self._second.piece_to_id("▁")], np.uint32)
+        if b"".join(map(self._spelled.__getitem__, second.tolist())) != b" " + text.encode():
+            return None
+        ends = np.cumsum([len(p.encode()) + 1 for p in pieces])
+        cuts = [[0, *(np.searchsorted(np.cumsum(lengths[ids]), ends) + 1).tolist()]
+                for lengths, ids in ((self.first_lengths, first), (self.second_lengths, second))]
+        first, second = first.tobytes(), (second | _SECOND).tobytes()
+        return [first[4 * a:4 * b] + second[4 * c:4 * d] for a, b, c, d in zip(cuts[0], cuts[0][1:], cuts[1], cuts[1][1:])]
+
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
+        """The ids of both vocabularies; None if the second one cannot spell the text."""
+        pieces = [p[1:] for p in _CUT.split(" " + text)] if _RUN.search(" " + text) else text.split(" ")
         found = list(map(self._known.get, pieces))
         if None in found:
             new = list(dict.fromkeys(p for p, ids in zip(pieces, found) if ids is None))
-            fresh = dict(zip(new, self._encoded(new)))
-            if None in fresh.values():
+            encoded = self._encoded(new)
+            if encoded is None:
                 return None
+            fresh = dict(zip(new, encoded))
             if len(self._known) < MOST_KNOWN:
                 self._known.update(fresh)
             found = [fresh[p] if ids is None else ids for p, ids in zip(pieces, found)]
-        return b"".join(found)
+        ids = np.frombuffer(b"".join(found), np.uint32)
+        second = ids >= _SECOND
+        return ids[~second], ids[second] ^ _SECOND
 
 
-@lru_cache(maxsize=2)
-def encoders(byte_level: str, spaced: str) -> tuple[BytePieces, SpacedPieces]:
-    """Both encoders, kept while their Python worker lives."""
-    return BytePieces(byte_level), SpacedPieces(spaced)
+@lru_cache(maxsize=1)
+def vocabularies(byte_level: str, spaced: str) -> TwoVocabularies:
+    """The encoder of two files, kept while its Python worker lives."""
+    return TwoVocabularies(byte_level, spaced)
 
 
 def gallop(short: np.ndarray, long: np.ndarray) -> np.ndarray:
@@ -172,16 +190,16 @@ def alignments(docs: DataFrame, byte_level: str, spaced: str) -> DataFrame:
             names=["documents", "links", "pairs", "counts"])
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, second = encoders(byte_level, spaced)
-        sizes, found, held = (len(first.lengths), len(second.lengths)), [], 0
+        both = vocabularies(byte_level, spaced)
+        sizes, found, held = (len(both.first_lengths), len(both.second_lengths)), [], 0
         for batch in batches:
             for key, text in zip(batch.column("doc_id"), batch.column("text")):
                 text, pairs = text.as_py(), np.empty(0, np.int64)
                 row = dict.fromkeys(_DOCUMENT, 0) | {"doc_id": key.as_py(), "groups_sha256": ""}
-                b = second.encode(" " + text) if text else None
-                if b is not None:
-                    a, b = np.frombuffer(first.encode(" " + text), "<u4"), np.frombuffer(b, "<u4")
-                    at_a, at_b, a_cuts, b_cuts = aligned(np.cumsum(first.lengths[a]), np.cumsum(second.lengths[b]))
+                ids = both.encode(text) if text else None
+                if ids:
+                    a, b = ids
+                    at_a, at_b, a_cuts, b_cuts = aligned(np.cumsum(both.first_lengths[a]), np.cumsum(both.second_lengths[b]))
                     pairs = a[at_a].astype(np.int64) << 32 | b[at_b]
                     row |= {"n_a": len(a), "n_b": len(b), "n_groups": int(a_cuts.sum()), "n_links": len(pairs),
                             "groups_sha256": groups_digest(a, b, a_cuts, b_cuts, sizes)}
