@@ -29,7 +29,7 @@ from reelstats.llm.scratch import stored
 #: Characters of text whose pairs are counted together.
 SLICE = 2 << 20
 #: Distinct pieces of text that a worker remembers, about 200 bytes each.
-MOST_KNOWN = 500_000
+MOST_KNOWN = 400_000
 #: White space before a space: such a run is not cut, as its split depends on what follows.
 _RUN = re.compile(r"\s ")
 _CUT = re.compile(r"(?<=\S)(?= )")
@@ -178,14 +178,15 @@ def alignments(docs: DataFrame, byte_level: str, spaced: str) -> DataFrame:
 
     ``pairs`` are the distinct linked ids of the slice (first id << 32 | second
     id) with how often they are linked; ``links`` has the place of each link in
-    it, document after document.
+    it, document after document, in two bytes each if that is enough, else four.
     """
     kind = pa.list_(pa.struct([(n, pa.int64() if t == "long" else pa.string()) for n, t in _DOCUMENT.items()]))
 
     def packed(found: list[tuple[dict, np.ndarray]]) -> pa.RecordBatch:
         pairs, links, counts = np.unique(np.concatenate([f[1] for f in found]), return_inverse=True, return_counts=True)
+        places = links.astype("<u2" if len(pairs) <= 1 << 16 else "<u4")
         return pa.RecordBatch.from_arrays([
-            pa.array([[f[0] for f in found]], kind), pa.array([links.astype("<u4").tobytes()], pa.binary()),
+            pa.array([[f[0] for f in found]], kind), pa.array([places.tobytes()], pa.binary()),
             pa.array([pairs], pa.list_(pa.int64())), pa.array([counts], pa.list_(pa.int64()))],
             names=["documents", "links", "pairs", "counts"])
 
@@ -242,10 +243,10 @@ def fitted(docs: DataFrame, byte_level: str, spaced: str) -> DataFrame:
         for batch in batches:
             for i in range(batch.num_rows):
                 rows = batch.column("documents")[i].values
-                links = np.frombuffer(batch.column("links")[i].as_py(), "<u4")
-                totals = batch.column("totals")[i]
-                totals = totals.values.to_numpy()[links] if totals.is_valid else np.empty(0, np.int64)
                 ends = np.cumsum(rows.field("n_links").to_numpy())
+                links, totals = batch.column("links")[i].as_py(), batch.column("totals")[i]
+                links = np.frombuffer(links, "<u2" if len(links) == 2 * ends[-1] else "<u4")
+                totals = totals.values.to_numpy()[links] if totals.is_valid else np.empty(0, np.int64)
                 best, count = (np.concatenate([[0], np.cumsum(x)]) for x in (totals < 0, np.abs(totals)))
                 starts = np.concatenate([[0], ends[:-1]])
                 yield pa.RecordBatch.from_arrays(
