@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 from reelstats import schemas
 from reelstats.functions.paths import path_load_date
 from reelstats.functions.times import strict_date
-from reelstats.plans import (bronze, catalog, changes, completeness, evolution, export, fetched, gold, ingest,
+from reelstats.plans import (bronze, catalog, changes, compaction, completeness, evolution, export, fetched, gold, ingest,
                              metrics, refresh, reports, serving, silver, validation, visitors)
 from reelstats.plans.layers import Warehouse
 from reelstats.plans.run import Run
 from reelstats.sources.landed import has_fetched, read_landed
-from reelstats.sources.layers import exists, read_layer, run_folder, write_layer
+from reelstats.sources.layers import exists, read_layer, run_folder, subfolders, write_layer
 from reelstats.streaming.engagement import run_engagement_stream
 
 
@@ -255,11 +255,18 @@ def incremental_refresh(spark, root, warehouse=None):
 def streaming_refresh(spark, root, warehouse=None, checkpoint=None, files_per_batch=None):
     """The engagement fact maintained by a stream over the landed statistics."""
     wh = _warehouse(spark, "streaming_refresh", warehouse)
-    # A one-character glob lets the file source take a single landed file or folder.
-    return run_engagement_stream(spark, f"{root.rstrip('/')}/stats_docs.parque[t]", wh,
+    source = f"{root.rstrip('/')}/stats_docs.parquet"
+    if not subfolders(spark, source):  # a one-character glob lets the file source take a single landed file, too
+        source = source[:-1] + "[t]"
+    return run_engagement_stream(spark, source, wh,
                                  checkpoint or wh.path("_stream_checkpoint"), files_per_batch)
 
 
+def landing_compaction(spark, root, warehouse=None):
+    """One current document for each landed path, in a folder that every job can read in place of ``root``."""
+    return compaction.compact(spark, landed_tables(spark, root), _warehouse(spark, "landing_compaction", warehouse))
+
+
 def schema_evolution(spark, root, warehouse=None):
     """Documents whose fields grow over time in one table; older dates read newer columns as NULL."""
     batches = evolution.growing_batches(_read(spark, root, "growing_docs"))

@@ -17,6 +17,15 @@ from reelstats.plans.run import Run
 
 KEY = ["media_id", "load_date"]
 
+# What decides between landings of one path with equal times, by landed table: the greater value is current.
+TIE_BREAKERS = {
+    "stats_docs": ["play_count", "visitors", "ingested_at_utc", "play_rate", "engagement", "hours_watched"],
+    "metadata_docs": ["ingested_at_utc", "updated", "name", "id", "hashed_id", "duration", "created", "status", "type"],
+    "curve_docs": ["ingested_at_utc", "engagement", "engagement_data", "rewatch_data"],
+    "daily_docs": ["ingested_at_utc", "records"],
+    "aggregate_docs": ["ingested_at_utc", "stats", "id", "hashed_id", "name"],
+}
+
 
 def keyed_from_path(docs: DataFrame) -> DataFrame:
     """Rows with a well-formed path, media_id and load_date taken from it."""
@@ -37,37 +46,33 @@ def current_documents(docs: DataFrame, *tie_breakers: str) -> DataFrame:
 
 
 def bronze_media_stats(stats_docs: DataFrame, run: Run) -> DataFrame:
-    cur = current_documents(stats_docs, "play_count", "visitors", "ingested_at_utc",
-                            "play_rate", "engagement", "hours_watched")
+    cur = current_documents(stats_docs, *TIE_BREAKERS["stats_docs"])
     return cur.select("media_id", "load_date", "ingested_at_utc", "play_count", "play_rate",
                       "engagement", "hours_watched", "visitors",
                       run.ts.alias("ingestion_timestamp"))
 
 
 def bronze_media_metadata(metadata_docs: DataFrame, run: Run) -> DataFrame:
-    cur = current_documents(metadata_docs, "ingested_at_utc", "updated", "name", "id",
-                            "hashed_id", "duration", "created", "status", "type")
+    cur = current_documents(metadata_docs, *TIE_BREAKERS["metadata_docs"])
     return cur.select("media_id", "load_date", "ingested_at_utc", "id", "hashed_id", "name",
                       "duration", "created", "updated", "status", "type",
                       run.ts.alias("ingestion_timestamp"))
 
 
 def bronze_engagement_curve(curve_docs: DataFrame, run: Run) -> DataFrame:
-    cur = current_documents(curve_docs, "ingested_at_utc", "engagement",
-                            "engagement_data", "rewatch_data")
+    cur = current_documents(curve_docs, *TIE_BREAKERS["curve_docs"])
     return cur.select("media_id", "load_date", "ingested_at_utc", "engagement",
                       "engagement_data", "rewatch_data", run.ts.alias("ingestion_timestamp"))
 
 
 def bronze_daily_stats(daily_docs: DataFrame, run: Run) -> DataFrame:
-    cur = current_documents(daily_docs, "ingested_at_utc", "records")
+    cur = current_documents(daily_docs, *TIE_BREAKERS["daily_docs"])
     return cur.select("media_id", "load_date", "ingested_at_utc", "records",
                       run.ts.alias("ingestion_timestamp"))
 
 
 def bronze_aggregated_stats(aggregate_docs: DataFrame, run: Run) -> DataFrame:
-    cur = current_documents(aggregate_docs, "ingested_at_utc", "stats", "id",
-                            "hashed_id", "name")
+    cur = current_documents(aggregate_docs, *TIE_BREAKERS["aggregate_docs"])
     return cur.select("media_id", "load_date", "ingested_at_utc", "id", "hashed_id", "name",
                       "stats", run.ts.alias("ingestion_timestamp"))
 

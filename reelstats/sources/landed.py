@@ -30,7 +30,8 @@ def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
         return spark.read.schema(schemas.STORED_RESPONSES[name]).parquet(path)
     if has_fetched(spark, root) and not exists(spark, path):
         return read_fetched(spark, root, name)
-    return spark.read.schema(schemas.LANDED[name][1]).parquet(path)
+    schema = schemas.LANDED[name][1]
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())  # a compacted table has a partition column too
 
 
 def has_fetched(spark: SparkSession, root: str) -> bool:

@@ -6,12 +6,16 @@ landing of a key is the greatest under a total order, which is associative
 and idempotent, so each micro-batch only merges its own rows with the
 currently kept row of each key it touches: it never rereads older landings.
 
-Per micro-batch: its rows are added to the landing log under the batch's own
-number, and the tables are rebuilt for the load dates it touches from all that
-the log holds for them. The log is the only state and no batch rewrites what
-another one wrote, so a stop at any point loses nothing: the batch that was
-interrupted runs again, replaces its own part of the log, and rebuilds the
-same dates.
+Per micro-batch: its rows are added to the landing log as a part of its own, and
+the tables are rebuilt for the load dates it touches from all that the log holds
+for them. Once a date has many parts, its current rows are stored as well; later
+batches read those and only the parts that came after, so what a batch reads
+does not grow with the age of the log.
+
+No batch rewrites what another one wrote, so a stop at any point loses nothing:
+the batch that was interrupted runs again and logs its rows once more, which
+changes no current landing. Stored current rows either are all there or are not
+used. Parts that they cover are never read again and may be archived.
 """
 
 from __future__ import annotations
@@ -25,9 +29,14 @@ from reelstats.plans import bronze, gold, silver
 from reelstats.plans.layers import Warehouse
 from reelstats.plans.refresh import layer_schemas
 from reelstats.plans.run import Run
+from reelstats.sources.layers import subfolders
 
-#: Current landings of each batch, by load date and batch number.
+#: Landings of each batch, by load date and number of the part.
 LOG = "_stream_landings"
+#: Current landings of all parts up to a number, by load date and that number.
+CURRENT = "_stream_current"
+#: Parts of a load date after which its current landings are stored.
+MOST_PARTS = 16
 BRONZE = "bronze_media_stats"
 FACT = "fact_media_engagement"
 
@@ -43,24 +52,42 @@ def _as_landed() -> list:
     ]
 
 
-def merge_batch(spark: SparkSession, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+def _parts(spark: SparkSession, folder: str) -> list[int]:
+    """Numbers of the parts that a load date has."""
+    return [int(name.removeprefix("part=")) for name in subfolders(spark, folder) if name.startswith("part=")]
+
+
+def _write_part(rows: DataFrame, path: str, number: int) -> None:
+    (rows.withColumn("part", F.lit(number)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("load_date", "part").parquet(path))
+
+
+def merge_batch(spark: SparkSession, warehouse: Warehouse, batch: DataFrame) -> None:
     """Log one batch of landed statistics and rebuild the load dates it touches."""
-    run, log = Run(), warehouse.path(LOG)
+    run, log, current = Run(), warehouse.path(LOG), warehouse.path(CURRENT)
     # The touched dates are the calendar days of one micro-batch: a short list.
     days = [r["d"] for r in bronze.keyed_from_path(batch).select(F.col("load_date").alias("d"))
             .distinct().collect()]
     if not days:
         return
-    (bronze.bronze_media_stats(batch, run).withColumn("batch_id", F.lit(batch_id))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("load_date", "batch_id").parquet(log))
-    # Only the folders of the touched dates are listed. Parts of later batches are
-    # there only if a stream restarts from an older checkpoint; they are landings too.
-    logged = (spark.read.schema(layer_schemas(spark)[BRONZE]).option("basePath", log)
-              .parquet(*[f"{log}/load_date={day}" for day in days]))
-    warehouse.write(BRONZE, bronze.bronze_media_stats(logged.select(*_as_landed()), run))
-    current = warehouse.read(BRONZE, layer_schemas(spark)[BRONZE]).where(F.col("load_date").isin(days))
-    warehouse.write(FACT, gold.fact_media_engagement(silver.silver_media_stats(current, run), run))
+    logged = {day: _parts(spark, f"{log}/load_date={day}") for day in days}
+    covered = {day: max(_parts(spark, f"{current}/load_date={day}"), default=-1) for day in days}
+    number = 1 + max(covered[day] if not logged[day] else max(covered[day], *logged[day]) for day in days)
+    _write_part(bronze.bronze_media_stats(batch, run), log, number)
+
+    recent = {day: [n for n in [*logged[day], number] if n > covered[day]] for day in days}
+    schema = layer_schemas(spark)[BRONZE]
+    landings = spark.read.schema(schema).option("basePath", log).parquet(
+        *[f"{log}/load_date={day}/part={n}" for day in days for n in recent[day]]).select(*_as_landed())
+    stored = [f"{current}/load_date={day}/part={covered[day]}" for day in days if covered[day] >= 0]
+    if stored:
+        landings = landings.unionByName(spark.read.schema(schema).option("basePath", current).parquet(*stored).select(*_as_landed()))
+    warehouse.write(BRONZE, bronze.bronze_media_stats(landings, run))
+    rebuilt = warehouse.read(BRONZE, schema).where(F.col("load_date").isin(days))
+    warehouse.write(FACT, gold.fact_media_engagement(silver.silver_media_stats(rebuilt, run), run))
+    full = [day for day in days if len(recent[day]) >= MOST_PARTS]
+    if full:
+        _write_part(rebuilt.where(F.col("load_date").isin(full)), current, number)
 
 
 def start_engagement_stream(spark: SparkSession, source: str, warehouse: Warehouse,
@@ -72,7 +99,7 @@ def start_engagement_stream(spark: SparkSession, source: str, warehouse: Warehou
     stream = reader.parquet(source)
     return (stream.writeStream
             .option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda df, batch_id: merge_batch(spark, warehouse, df, batch_id))
+            .foreachBatch(lambda df, batch_id: merge_batch(spark, warehouse, df))
             .trigger(availableNow=True)
             .start())
 

@@ -206,3 +206,65 @@ def test_text_may_follow_numbers_in_a_column(spark, tmp_path):
     batches = [spark.createDataFrame([(value, day)], f"v {kind}, load_date date") for value, kind, day in
                [(1, "long", date(2025, 11, 1)), ("n/a", "string", date(2025, 11, 2)), (2.5, "double", date(2025, 11, 3))]]
     assert rows(append_evolving(spark, batches, f"{tmp_path}/t"), "v") == [("1",), ("2.5",), ("n/a",)]
+
+
+def statistics(spark, folder, *documents, mode="append"):
+    found = [tuple(d.get(f) for f in schemas.STATS_DOCS.fieldNames()) for d in documents]
+    spark.createDataFrame(found, schemas.STATS_DOCS).coalesce(1).write.mode(mode).parquet(folder)
+
+
+def test_a_batch_reads_current_landings_and_recent_parts_only(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(engagement, "MOST_PARTS", 2)
+    wh, source, progress = Warehouse(spark, f"{tmp_path}/wh"), f"{tmp_path}/in", f"{tmp_path}/progress"
+    write_part, best = engagement._write_part, {}
+    for n, (media, plays, hour) in enumerate([("a", 9, 9), ("b", 2, 6), ("a", 3, 7), ("c", 1, 6), ("b", 8, 8), ("a", 4, 5), ("c", 0, 9)]):
+        statistics(spark, source, stats(media, D1, plays, at=f"T{hour:02d}:00:00Z"))
+        if n == 3:  # a stop while current landings are being stored
+            def stopped(df, path, number):
+                if path.endswith(engagement.CURRENT):
+                    raise RuntimeError("stopped")
+                write_part(df, path, number)
+            monkeypatch.setattr(engagement, "_write_part", stopped)
+            with pytest.raises(Exception):
+                engagement.run_engagement_stream(spark, source, wh, progress)
+            monkeypatch.setattr(engagement, "_write_part", write_part)
+        out = engagement.run_engagement_stream(spark, source, wh, progress)
+        best[media] = max(best.get(media, (0, 0)), (hour, plays))
+        assert rows(out, "media_id", "play_count") == sorted((m, p) for m, (_, p) in best.items())
+    covered = max(engagement._parts(spark, wh.path(f"{engagement.CURRENT}/load_date={D1}")))
+    assert covered >= max(engagement._parts(spark, wh.path(f"{engagement.LOG}/load_date={D1}"))) - 1
+    # Without the parts that stored landings cover, a batch gives the same table.
+    spark.createDataFrame([], "x int").write.mode("overwrite").parquet(wh.path(f"{engagement.LOG}/load_date={D1}/part=0"))
+    # A stream with a new checkpoint continues from what is stored.
+    statistics(spark, f"{tmp_path}/later", stats("b", D1, 7, at="T07:00:00Z"), stats("d", D1, 1))
+    out = engagement.run_engagement_stream(spark, f"{tmp_path}/later", wh, f"{tmp_path}/other")
+    assert rows(out, "media_id", "play_count") == [("a", 9), ("b", 8), ("c", 0), ("d", 1)]
+
+
+def test_compacted_landings_replace_the_landings(spark, tmp_path):
+    from reelstats.plans import compaction
+    wh = f"{tmp_path}/wh"
+    stamped = {**stats("a", D1, 5, at="T08:00:00Z"), "media_id": " A ", "load_date": None}
+    root = land(spark, f"{tmp_path}/in", stats_docs=[stats("a", D1, 1), stamped, stamped, stats("b", D2, 2), stats("c", "2025-13-01", 3)],
+                daily_docs=[doc("media_daily_stats", "a", D1, records=[])])
+    report = jobs.landing_compaction(spark, root, warehouse=wh)
+    assert rows(report, "dataset", "load_date", "landings", "documents", "superseded", "earliest_current_at") == [
+        ("daily_docs", D1, 1, 1, 0, datetime(2025, 11, 1, 6)), ("stats_docs", D1, 3, 1, 2, datetime(2025, 11, 1, 8)),
+        ("stats_docs", D2, 1, 1, 0, datetime(2025, 11, 2, 6))]
+    folder = compaction.latest_compaction(Warehouse(spark, wh))
+    kept = jobs.landed_tables(spark, folder)["stats_docs"]
+    assert rows(kept.where("media_id is not null"), "media_id", "play_count") == [(" A ", 5)] and kept.count() == 2
+
+    def built(source):
+        return [rows(job(spark, source), "media_id", "load_date") for job in (jobs.fact_media_engagement, jobs.bronze_daily_stats)]
+
+    assert built(folder) == built(root)
+    # Landed again alone, an older document changes nothing and a newer one is current.
+    later = [tuple(d.get(f) for f in schemas.STATS_DOCS.fieldNames()) for d in (stats("a", D1, 6, at="T07:00:00Z"), stats("b", D2, 7, at="T07:00:00Z"))]
+    compaction.add_landings(spark.createDataFrame(later, schemas.STATS_DOCS), folder, "stats_docs")
+    assert rows(jobs.fact_media_engagement(spark, folder), "media_id", "play_count") == [("a", 5), ("b", 7)]
+    again = jobs.landing_compaction(spark, folder, warehouse=wh).where("dataset = 'stats_docs'")
+    assert rows(again, "load_date", "landings", "documents") == [(D1, 2, 1), (D2, 2, 1)]
+    newest = compaction.latest_compaction(Warehouse(spark, wh))
+    assert newest != folder and rows(jobs.fact_media_engagement(spark, newest), "media_id", "play_count") == [("a", 5), ("b", 7)]
+    assert rows(jobs.streaming_refresh(spark, newest), "media_id", "play_count") == [("a", 5), ("b", 7)]
