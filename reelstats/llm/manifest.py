@@ -66,8 +66,9 @@ def _hex(value: Column) -> Column:
 def _raised(nodes: DataFrame) -> DataFrame:
     """The next levels above ``nodes`` (NODE, digest, size: how many nodes their tree has on this level).
 
-    One row for each run of RUN ** LEVELS neighbours, with ``levels``: an array
-    of its nodes for each level, and ``sizes``. A tree ends where one node is left.
+    One row for each run of RUN ** LEVELS neighbours. Its columns d0, d1, ... hold
+    the digests of each level, s0, s1, ... how many nodes the whole tree has
+    there. A tree ends where one node is left; further levels are null.
     """
     span = RUN ** LEVELS
     row = nodes.groupBy("tree", "level", "size", F.expr(f"place div {span}").alias("span")).agg(
