@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from reelstats import schemas
 from reelstats.functions.paths import path_load_date
 from reelstats.functions.times import strict_date
-from reelstats.plans import (bronze, catalog, changes, compaction, completeness, evolution, export, fetched, gold, ingest,
-                             metrics, refresh, reports, serving, silver, validation, visitors)
+from reelstats.plans import (bronze, catalog, changes, compaction, completeness, evolution, export, fetched, forecast, gold, ingest,
+                             library, metrics, reconciliation, refresh, reports, serving, silver, validation, visitors)
 from reelstats.plans.layers import Warehouse
 from reelstats.plans.run import Run
 from reelstats.sources.landed import has_fetched, read_landed
@@ -384,6 +384,11 @@ def dim_visitor(spark, root):
     return visitors.dim_visitor(visitors.visitor_records(_read(spark, root, "probe_pages")))
 
 
+def viewing_by_site(spark, root):
+    """Viewings of each media per website that embeds it."""
+    return visitors.viewing_by_site(_read(spark, root, "probe_pages"))
+
+
 # --- run log ---------------------------------------------------------------------
 
 def _run_log(spark, root, warehouse):
@@ -436,6 +441,9 @@ class _FromLanded:
     def daily_docs(self):
         return _bronze_daily(self.spark, self.root, self.run)
 
+    def aggregated(self):
+        return silver.silver_aggregated_stats(_bronze_aggregate(self.spark, self.root, self.run), self.run)
+
     def daily_fact(self):
         return _daily_fact(self.spark, self.root, self.run)
 
@@ -467,6 +475,12 @@ class _FromWarehouse:
     def silver_daily(self):
         return self._t("silver_daily_stats")
 
+    def daily_docs(self):
+        return self._t("bronze_daily_stats")
+
+    def aggregated(self):
+        return self._t("silver_aggregated_stats")
+
     def daily_fact(self):
         return self._t("fact_media_daily_stats")
 
@@ -615,6 +629,22 @@ def retention_benchmark(spark, root, warehouse=None):
     return metrics.retention_benchmark(_source(spark, root, warehouse).curve_docs())
 
 
+def rewatch_highlights(spark, root, warehouse=None):
+    """The passage of each media that viewers rewatch most."""
+    return metrics.rewatch_highlights(_source(spark, root, warehouse).curve_docs())
+
+
+def library_performance(spark, root, warehouse=None):
+    """Engagement per section, per folder and for the whole library."""
+    src = _source(spark, root, warehouse)
+    return library.library_performance(src.inventory_dim(), src.fact())
+
+
+def play_forecast(spark, root, as_of=None, horizon=forecast.HORIZON, warehouse=None):
+    """Expected plays of each media on the days after ``as_of``."""
+    return forecast.play_forecast(_source(spark, root, warehouse).daily_fact(), as_of, horizon)
+
+
 # --- changes and completeness --------------------------------------------------------
 
 def dim_media_history(spark, root, warehouse=None):
@@ -632,6 +662,17 @@ def missing_documents(spark, root):
     return completeness.missing_documents(landed_tables(spark, root), _silver_inventory(spark, root, Run()))
 
 
+def engagement_restatements(spark, root):
+    """Every later landing that altered a media's plays or visitors for a load date."""
+    return changes.engagement_restatements(_read(spark, root, "stats_docs"))
+
+
+def source_reconciliation(spark, root, warehouse=None):
+    """Media and load dates for which the sources report contradicting plays."""
+    src = _source(spark, root, warehouse)
+    return reconciliation.source_reconciliation(src.fact(), src.aggregated(), src.curve_docs(), src.daily_docs())
+
+
 # --- exports ------------------------------------------------------------------------
 
 def report_csv_export(spark, root, warehouse=None):

@@ -1,11 +1,13 @@
-"""What changed between successive snapshots: versions of media attributes, changes of the library."""
+"""What changed between successive snapshots: attribute versions, library changes, restated figures."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstats.functions.times import parse_utc_instant
 from reelstats.operators.current import keep_first
+from reelstats.plans.bronze import KEY, keyed_from_path
 
 ATTRIBUTES = ["media_title", "duration", "status", "media_type"]
 
@@ -72,3 +74,19 @@ def inventory_changes(inventory_pages: DataFrame) -> DataFrame:
     changes = F.array_compact(F.when(was & now, in_both).otherwise(presence))
     return (paired.select("project_id", "load_date", "previous_load_date", "media_id", F.explode(changes).alias("c"))
             .select("project_id", "load_date", "previous_load_date", "media_id", "c.*"))
+
+
+def engagement_restatements(stats_docs: DataFrame) -> DataFrame:
+    """Every later landing that altered the plays or visitors of a media's load date, with old and new values.
+
+    Landings follow each other as in the bronze table, so the last revision's
+    new values are the current ones. Copies of a landing count once.
+    """
+    figures = ["play_count", "visitors"]
+    landings = keyed_from_path(stats_docs).select(*KEY, parse_utc_instant("ingested_at_utc").alias("restated_at"), *figures).distinct()
+    in_order = Window.partitionBy(*KEY).orderBy(*[F.col(c).asc_nulls_first() for c in ["restated_at", *figures]])
+    values = F.struct(*figures)
+    altered = landings.withColumn("old", F.lag(values).over(in_order)).where(F.col("old").isNotNull() & ~F.col("old").eqNullSafe(values))
+    return altered.select(*KEY, F.row_number().over(in_order).alias("revision"), "restated_at",
+                          F.col("old.play_count").alias("old_play_count"), F.col("play_count").alias("new_play_count"),
+                          F.col("old.visitors").alias("old_visitors"), F.col("visitors").alias("new_visitors"))

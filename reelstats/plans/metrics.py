@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.operators.current import keep_first
@@ -125,3 +125,40 @@ def retention_benchmark(bronze_curve: DataFrame) -> DataFrame:
     means = rows.groupBy("percent").agg(F.count("*").alias("media_count"), F.avg("retention").alias("mean_retention"))
     medians = exact_medians(rows, ["percent"], "retention").withColumnRenamed("median", "median_retention")
     return means.join(medians, "percent")
+
+
+def rewatch_highlights(bronze_curve: DataFrame) -> DataFrame:
+    """The passage of each media that viewers rewatch most, from its newest curve that has any seconds.
+
+    It is the run of seconds that exceeds the curve's mean by the greatest sum;
+    of equal ones the earliest, then the shortest. One pass over the array
+    finds it. Values are scaled by the curve's length instead of divided by
+    it, so sums are whole numbers and compare exactly. Curves without any
+    difference have no highlight.
+    """
+    newest = keep_first(bronze_curve.where(F.size("engagement_data") > 0).select("media_id", "load_date", "engagement_data", "rewatch_data"),
+                        ["media_id"], [F.desc("load_date")])
+    values = F.transform("engagement_data", lambda _, i: F.coalesce(F.get("rewatch_data", i), F.lit(0)).cast("long"))
+    whole, nothing = "decimal(38,0)", F.lit(0).cast("long")
+    total = F.aggregate(values, nothing, lambda done, v: done + v)
+
+    def run(excess: Column, start: Column, end: Column, rewatches: Column) -> Column:
+        return F.struct(excess.cast(whole).alias("excess"), start.cast("int").alias("start"), end.cast("int").alias("end"),
+                        rewatches.cast("long").alias("rewatches"))
+
+    def longer(state: Column, value: Column) -> Column:
+        """Extend the run that ends before this second, or start anew where that run only costs."""
+        here, before = state["current"]["end"] + 1, state["current"]
+        excess = (value.cast("decimal(19,0)") * state["size"] - state["total"]).cast(whole)
+        goes_on = before["excess"] >= 0
+        current = run(F.when(goes_on, before["excess"] + excess).otherwise(excess), F.when(goes_on, before["start"]).otherwise(here),
+                      here, F.when(goes_on, before["rewatches"] + value).otherwise(value))
+        return F.struct(state["size"].alias("size"), state["total"].alias("total"), current.alias("current"),
+                        F.when(current["excess"] > state["best"]["excess"], current).otherwise(state["best"]).alias("best"))
+
+    none = run(nothing, nothing, F.lit(-1), nothing)
+    first = F.struct(F.size(values).alias("size"), total.alias("total"), none.alias("current"), none.alias("best"))
+    found = newest.select("media_id", "load_date", F.aggregate(values, first, longer).alias("found")).where("found.best.excess > 0")
+    return found.select("media_id", "load_date", F.col("found.best.start").alias("start_second"), F.col("found.best.end").alias("end_second"),
+                        F.col("found.best.rewatches").alias("rewatches"),
+                        F.try_divide("found.best.rewatches", "found.total").alias("rewatch_fraction"))

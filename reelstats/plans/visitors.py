@@ -75,3 +75,30 @@ def dim_visitor(records: DataFrame) -> DataFrame:
         _of_newest("browser", "platform").alias("agent"),
         F.countDistinct("media_id").alias("media_count"))
     return found.select("visitor_key", "first_seen_at", "last_seen_at", "agent.browser", "agent.platform", "media_count")
+
+
+def host_of(url: Column) -> Column:
+    """The host that a url names, in lower case, without user name and port; NULL if it names none."""
+    host = F.regexp_extract(F.trim(url), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]/?#]*\]|[^:/?#]*)", 1)
+    return F.lower(F.nullif(host, F.lit("")))
+
+
+def viewing_by_site(probe_pages: DataFrame) -> DataFrame:
+    """Viewings, visitors and how far they get, per media and website that embeds it.
+
+    An event read by several requests counts once, as the last one has it.
+    Viewings without a site are a row of their own.
+    """
+    chains = paging.resolve_chains(
+        probe_pages.where("endpoint = 'events'"), PROBE_KEYS, PROBE_PAGE_SIZE,
+        lambda r: F.struct(*[field(r, name, kind).alias(name) for name, kind in
+                             [("event_key", "string"), ("visitor_key", "string"), ("percent_viewed", "double"), ("embed_url", "string")]]),
+        carry=["media_id"])
+    records = paging.explode_records(chains.read, ["request_id", "media_id"]).where("record.event_key is not null")
+    event = F.struct("media_id", "record.visitor_key", "record.percent_viewed", host_of(F.col("record.embed_url")).alias("site"))
+    events = (records.groupBy("record.event_key").agg(F.max_by(event, F.struct("request_id", "page", "position")).alias("event"))
+              .select("event.*"))
+    return events.groupBy("media_id", "site").agg(
+        F.count("*").alias("event_count"), F.countDistinct("visitor_key").alias("visitor_count"),
+        F.avg("percent_viewed").alias("mean_percent_viewed"),
+        *[F.count_if(F.col("percent_viewed") >= part / 100).alias(f"reached_{part}") for part in (25, 50, 75)])
