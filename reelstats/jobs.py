@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Collection
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from reelstats import schemas
 from reelstats.functions.paths import path_load_date
 from reelstats.functions.times import strict_date
-from reelstats.plans import (bronze, catalog, changes, compaction, completeness, evolution, export, fetched, forecast, gold, ingest,
+from reelstats.plans import (bronze, catalog, changes, compaction, completeness, erasure, evolution, export, fetched, forecast, gold, ingest,
                              library, metrics, reconciliation, refresh, reports, serving, silver, validation, visitors)
 from reelstats.plans.layers import Warehouse
 from reelstats.plans.run import Run
@@ -384,6 +384,24 @@ def dim_visitor(spark, root):
     return visitors.dim_visitor(visitors.visitor_records(_read(spark, root, "probe_pages")))
 
 
+def visitor_erasure(spark, root, cutoff=datetime(2025, 11, 15, tzinfo=timezone.utc), warehouse=None):
+    """Erase visitors inactive since ``cutoff`` from the stored responses and the visitor tables; return what went where.
+
+    The tables ``probe_pages``, ``fact_visitor_engagement`` and ``dim_visitor`` of the warehouse are replaced.
+    """
+    wh, source = _warehouse(spark, "visitor_erasure", warehouse), _read(spark, root, "probe_pages")
+    pages, summary = erasure.erase_visitors(source, cutoff)
+    wh.write("probe_pages", pages, partition_by=None)
+    records = visitors.visitor_records(wh.read("probe_pages", source.schema))
+    found = source.select(strict_date("load_date").alias("day")).where("day is not null").distinct()
+    dates = [r["day"] for r in found.collect()]
+    refresh.run_together({
+        "fact_visitor_engagement": lambda: wh.write("fact_visitor_engagement", visitors.fact_visitor_engagement(records), dates=dates),
+        "dim_visitor": lambda: wh.write("dim_visitor", visitors.dim_visitor(records), partition_by=None),
+        "visitor_erasures": lambda: wh.write("visitor_erasures", summary, partition_by=None)})
+    return wh.read("visitor_erasures", summary.schema)
+
+
 def viewing_by_site(spark, root):
     """Viewings of each media per website that embeds it."""
     return visitors.viewing_by_site(_read(spark, root, "probe_pages"))
