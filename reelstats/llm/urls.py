@@ -1,9 +1,10 @@
 """URL filters: listed rules first, mined token combinations for the rest.
 
-Listed rules allow or block a host with its subdomains, below a path. The urls
-they judge are the labels: FP-growth finds which combinations of url tokens go
-with a block, and combinations that enough hosts and few allowed ones have
-become rules for the urls that no listed rule fits.
+Listed rules allow or block a host with its subdomains, below a path. Labelled
+urls teach the rest: FP-growth finds which combinations of url tokens go with a
+block, and combinations that enough hosts and few allowed ones have become
+rules for the urls that no listed rule fits. Without a table of labelled urls,
+those that the listed rules judge are the labels.
 """
 
 from __future__ import annotations
@@ -107,9 +108,20 @@ def matching(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return hits.groupBy("url").agg(F.max("confidence").alias("confidence"))
 
 
-def verdicts(pages: DataFrame, rules: list[tuple[str, str, str]] = LISTED) -> DataFrame:
+def _taught_by(judged: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame:
+    """Labels (host, tokens, blocked) from the urls that listed rules judge."""
+    # The tokens that listed rules are made of decide the labels, so they say nothing about other urls.
+    told = F.array_distinct(F.flatten(F.array(*[F.split(F.lit(h + p), "[^a-z0-9]+") for h, p, _ in rules])))
+    return judged.where("listed is not null").select(
+        "host", F.array_except(evidence_of(F.col("url")), told).alias("tokens"), (F.col("listed.verdict") == "block").alias("blocked"))
+
+
+def verdicts(pages: DataFrame, rules: list[tuple[str, str, str]] = LISTED, labels: DataFrame | None = None) -> DataFrame:
     """``page_id, host, path, rule, verdict`` for every page (columns page_id, url).
 
+    ``labels`` (url, blocked) are judged urls to learn from; rows with a null
+    in either column say nothing. They never overrule a listed rule.
+
     A url that fits neither a listed nor a mined rule is allowed, also a null
     or malformed one. Each distinct url is matched once, however many pages
     share it.
@@ -117,11 +129,12 @@ def verdicts(pages: DataFrame, rules: list[tuple[str, str, str]] = LISTED) -> Da
     url = F.col("url")
     judged = pages.select("page_id", "url", host_of(url).alias("host"), path_of(url).alias("path")).withColumn(
         "listed", listed(F.col("host"), F.col("path"), rules))
-    # The tokens that listed rules are made of decide the labels, so they say nothing about other urls.
-    told = F.array_distinct(F.flatten(F.array(*[F.split(F.lit(h + p), "[^a-z0-9]+") for h, p, _ in rules])))
-    labelled = judged.where("listed is not null").select(
-        "host", F.array_except(evidence_of(url), told).alias("tokens"), (F.col("listed.verdict") == "block").alias("blocked"))
-    open_urls = judged.where("listed is null and url is not null").select("url").distinct().withColumn("tokens", evidence_of(url))
+    if labels is None:
+        labelled, tokens = _taught_by(judged, rules), evidence_of(url)
+    else:
+        tokens = tokens_of(url)
+        labelled = labels.where("url is not null and blocked is not null").select(host_of(url).alias("host"), tokens.alias("tokens"), "blocked")
+    open_urls = judged.where("listed is null and url is not null").select("url").distinct().withColumn("tokens", tokens)
     blocked = stored(matching(open_urls, mined_rules(labelled)), "blocked-urls")
     return judged.join(blocked, "url", "left").select(
         "page_id", "host", "path", F.col("listed.rule").alias("rule"),
