@@ -342,12 +342,12 @@ def listing_records(spark, root):
 def inventory_ingest(spark, root, warehouse=None):
     """Land inventory documents by date and quarantine failed listings."""
     wh = _warehouse(spark, "inventory_ingest", warehouse)
-    pages = _read(spark, root, "listing_pages")
+    listing = ingest.read_listing(_read(spark, root, "listing_pages"))
+    landed = ingest.landed_pages(listing)
     refresh.run_together({
-        refresh.FETCH_QUARANTINE: lambda: wh.write(refresh.FETCH_QUARANTINE, ingest.listing_failures(pages)),
-        refresh.RAW_INVENTORY: lambda: write_layer(ingest.land_inventory(pages), wh.path(refresh.RAW_INVENTORY),
-                                                   fmt="json")})
-    return ingest.inventory_ingest(pages)
+        refresh.FETCH_QUARANTINE: lambda: wh.write(refresh.FETCH_QUARANTINE, ingest.failed_listings(listing)),
+        refresh.RAW_INVENTORY: lambda: write_layer(landed, wh.path(refresh.RAW_INVENTORY), fmt="json")})
+    return ingest.landed_documents(landed)
 
 
 def fetch_failures(spark, root, warehouse=None):

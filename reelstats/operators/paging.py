@@ -7,10 +7,10 @@ every request are already stored, so the chain is resolved over a table:
 1. each body is parsed once, its records cut to typed structs and counted;
 2. a page number stored twice keeps its lower response id (shuffle on
    request and page, so one huge request still spreads over many tasks);
-   this page table is checkpointed, so the branches below read it instead of
-   parsing the bodies again;
-3. each request's end page comes from a partially aggregated ``groupBy``,
-   one row per request;
+   this table is checkpointed with its repeats, so failures and all branches
+   below read it instead of parsing the bodies again;
+3. one row per request comes from two aggregations without a join: first over
+   spans of its page numbers, so that a huge request is split, then over spans;
 4. pages up to the end page are kept by an equi-join of pages to that
    request table, which adaptive execution broadcasts while it is small and
    otherwise sort-merges with a hot request's partition split.
@@ -25,9 +25,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions.records import parse_body, unwrap_records
-from reelstats.operators.current import keep_first
 from reelstats.sources.layers import shared_root
 
+#: Page numbers of a request that are counted together; bounds what one aggregation row gathers.
+SPAN = 1000
+
 
 def parse_pages(pages: DataFrame, keys: Sequence[str], page_size: str | int,
                 record: Callable[[Column], Column]) -> DataFrame:
@@ -51,65 +53,61 @@ def parse_pages(pages: DataFrame, keys: Sequence[str], page_size: str | int,
             .drop("body"))
 
 
-def dedup_pages(parsed: DataFrame) -> DataFrame:
-    """One row per (request_id, page): the lower response id.
+def mark_repeats(parsed: DataFrame) -> DataFrame:
+    """Add ``repeated``: whether a lower response id holds the same page of the request.
 
-    ``first_fetched_at`` keeps the earliest fetch time of the duplicates.
+    ``first_fetched_at`` is the earliest fetch time of a page and its repeats.
     """
     w = Window.partitionBy("request_id", "page")
-    with_first = parsed.withColumn("first_fetched_at", F.min("fetched_at").over(w))
-    return keep_first(with_first, ["request_id", "page"], [F.col("response_id").asc()])
+    return (parsed.withColumn("first_fetched_at", F.min("fetched_at").over(w))
+            .withColumn("repeated", F.row_number().over(w.orderBy("response_id")) > 1))
 
 
-def chain_ends(pages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """One row per request: where its chain ends and whether it failed.
+def chain_summary(pages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per request: where its chain ends, whether it failed, and what was read.
 
     Columns: request_id, the ``carry`` columns (constant within a request),
-    fetched_at (earliest), end_page, end_failed and error (the failing end
-    page's body).
+    fetched_at (earliest), end_page, end_failed, error (the failing end page's
+    body), pages_read, ok and record_count (NULL when the request failed).
+    Pages stored after the end page do not count.
     """
-    first_failed = F.min(F.when(F.col("failed"), F.col("page")))
-    first_short = F.min(F.when(~F.col("failed") & F.col("short"), F.col("page")))
-    error_body = F.min_by("error_body", F.when(F.col("failed"), F.col("page")))
-    ends = (pages.groupBy("request_id")
-            .agg(*[F.min(c).alias(c) for c in carry],
-                 F.min("first_fetched_at").alias("fetched_at"),
-                 first_failed.alias("__first_failed"),
-                 first_short.alias("__first_short"),
-                 F.max("page").alias("__last_page"),
-                 error_body.alias("__error")))
-    end_page = F.coalesce(F.least("__first_failed", "__first_short"), F.col("__last_page"))
-    end_failed = F.coalesce(F.col("__first_failed") == end_page, F.lit(False))
-    return (ends
-            .withColumn("end_page", end_page)
-            .withColumn("end_failed", end_failed)
-            .withColumn("error", F.when(F.col("end_failed"), F.col("__error")))
-            .drop("__first_failed", "__first_short", "__last_page", "__error"))
-
-
-def pages_read(pages: DataFrame, ends: DataFrame) -> DataFrame:
+    ends_here = F.col("failed") | F.col("short")
+    spans = (pages.groupBy("request_id", F.floor(F.col("page") / SPAN).alias("span"))
+             .agg(*[F.min(c).alias(c) for c in carry],
+                  F.min("first_fetched_at").alias("fetched_at"),
+                  F.min(F.when(ends_here, F.struct("page", "failed", "error_body"))).alias("end"),
+                  F.max("page").alias("last_page"),
+                  F.collect_list(F.struct("page", "n_records")).alias("held")))
+    read = F.filter("held", lambda p: p["page"] <= F.coalesce("end.page", "last_page"))
+    counted = F.struct("span", F.size(read).alias("pages"), _total(read, "n_records").alias("records"))
+    requests = (spans.withColumn("counted", counted).groupBy("request_id")
+                .agg(*[F.min(c).alias(c) for c in carry],
+                     F.min("fetched_at").alias("fetched_at"),
+                     F.min("end").alias("end"),
+                     F.max("last_page").alias("last_page"),
+                     F.collect_list("counted").alias("spans"))
+                .withColumn("end_page", F.coalesce("end.page", "last_page"))
+                .withColumn("end_failed", F.coalesce("end.failed", F.lit(False))))
+    until_end = F.filter("spans", lambda s: s["span"] <= F.floor(F.col("end_page") / SPAN))
+    ok = ~F.col("end_failed")
+    return requests.select(
+        "request_id", *carry, "fetched_at", "end_page", "end_failed",
+        F.col("end.error_body").alias("error"),
+        _total(until_end, "pages").cast("int").alias("pages_read"),
+        ok.alias("ok"), F.when(ok, _total(until_end, "records")).alias("record_count"))
+
+
+def _total(entries: Column, name: str) -> Column:
+    return F.aggregate(entries, F.lit(0).cast("long"), lambda total, e: total + e[name])
+
+
+def pages_read(pages: DataFrame, requests: DataFrame) -> DataFrame:
     """The pages a client reads: those numbered up to their request's end page."""
-    light = ends.select("request_id", "end_page", "end_failed")
+    light = requests.select("request_id", "end_page", "end_failed")
     return (pages.join(light, "request_id")
             .where(F.col("page") <= F.col("end_page")))
 
 
-def chain_summary(read: DataFrame, ends: DataFrame) -> DataFrame:
-    """Request rows of ``ends`` plus pages_read, ok and record_count.
-
-    record_count is NULL when the request failed.
-    """
-    counts = (read.groupBy("request_id")
-              .agg(F.count(F.lit(1)).cast("int").alias("pages_read"),
-                   F.sum("n_records").alias("__records")))
-    return (ends.join(counts, "request_id", "left")
-            .withColumn("pages_read", F.coalesce("pages_read", F.lit(0)))
-            .withColumn("ok", ~F.col("end_failed"))
-            .withColumn("record_count",
-                        F.when(F.col("ok"), F.coalesce("__records", F.lit(0)).cast("long")))
-            .drop("__records"))
-
-
 def explode_records(read: DataFrame, passthrough: Sequence[str]) -> DataFrame:
     """One row per record of the pages read of successful requests.
 
@@ -122,28 +120,32 @@ def explode_records(read: DataFrame, passthrough: Sequence[str]) -> DataFrame:
 
 @dataclass
 class Chains:
-    """Resolved page chains: deduplicated pages, request ends, pages read."""
+    """Resolved page chains.
+
+    ``responses`` has every parsed response, failed and repeated ones too,
+    ``pages`` each page once, ``requests`` a row per request (see
+    ``chain_summary``), and ``read`` the pages that a client reads.
+    """
 
+    responses: DataFrame
     pages: DataFrame
-    ends: DataFrame
+    requests: DataFrame
     read: DataFrame
 
-    def summary(self) -> DataFrame:
-        return chain_summary(self.read, self.ends)
-
 
 def resolve_chains(pages: DataFrame, keys: Sequence[str], page_size: str | int,
                    record: Callable[[Column], Column], carry: Sequence[str],
                    materialize: bool = True) -> Chains:
     """Parse, deduplicate and resolve the page chains of stored responses.
 
-    With ``materialize`` the deduplicated page table is checkpointed to the
+    With ``materialize`` the parsed responses are checkpointed to the
     session's checkpoint folder once, so bodies are parsed a single time
     however many branches read it.
     """
-    deduped = dedup_pages(parse_pages(pages, keys, page_size, record))
+    responses = mark_repeats(parse_pages(pages, keys, page_size, record))
     if materialize:
         shared_root(pages.sparkSession)
-        deduped = deduped.checkpoint(eager=True)
-    ends = chain_ends(deduped, carry)
-    return Chains(deduped, ends, pages_read(deduped, ends))
+        responses = responses.checkpoint(eager=True)
+    once = responses.where(~F.col("repeated"))
+    requests = chain_summary(once, carry)
+    return Chains(responses, once, requests, pages_read(once, requests))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions.paths import path_load_date
-from reelstats.functions.records import LISTING_KEYS, PROBE_KEYS, field, parse_body
+from reelstats.functions.records import LISTING_KEYS, PROBE_KEYS, field
 from reelstats.functions.times import parse_utc_instant, strict_date
 from reelstats.operators import paging
 from reelstats.operators.current import keep_first, keep_top
@@ -37,72 +37,67 @@ def _listing_record(r):
     return F.struct(*out)
 
 
-def _listing_chains(listing_pages: DataFrame, materialize: bool = True) -> paging.Chains:
+def read_listing(listing_pages: DataFrame, materialize: bool = True) -> paging.Chains:
+    """The stored listing responses with each body parsed once (see ``paging.resolve_chains``)."""
     return paging.resolve_chains(listing_pages, LISTING_KEYS, "per_page", _listing_record,
                                  carry=["project_id", "load_date"], materialize=materialize)
 
 
 def listing_page_chains(listing_pages: DataFrame) -> DataFrame:
     """One row per listing request: pages read, success and record count."""
-    summary = _listing_chains(listing_pages).summary()
-    return summary.select("request_id", "project_id",
-                          strict_date("load_date").alias("load_date"),
-                          "fetched_at", "pages_read", "ok", "record_count")
+    return read_listing(listing_pages).requests.select(
+        "request_id", "project_id",
+        strict_date("load_date").alias("load_date"),
+        "fetched_at", "pages_read", "ok", "record_count")
 
 
 def listing_records(listing_pages: DataFrame) -> DataFrame:
     """One row per media record on the pages read of successful requests."""
-    recs = paging.explode_records(_listing_chains(listing_pages).read, ["request_id"])
+    recs = paging.explode_records(read_listing(listing_pages).read, ["request_id"])
     return recs.select("request_id", "page", F.col("position").cast("int").alias("position"),
                        F.col("record.hashed_id").alias("media_id"),
                        F.col("record.id").alias("source_id"),
                        F.col("record.name").alias("media_title"))
 
 
-def _landed_requests(listing_pages: DataFrame, materialize: bool = True):
-    """Per (project_id, load_date) the newest successful request."""
-    chains = _listing_chains(listing_pages, materialize)
-    summary = chains.summary().where(F.col("ok"))
-    summary = summary.withColumn("load_date", strict_date("load_date"))
-    landed = keep_first(summary, ["project_id", "load_date"],
-                        [F.col("fetched_at").desc_nulls_last(), F.col("request_id").desc()])
-    return landed, chains.read
-
-
-def land_inventory(listing_pages: DataFrame, materialize: bool = True) -> DataFrame:
+def landed_pages(listing: paging.Chains) -> DataFrame:
     """Inventory documents as landed: one row per page read of each landed request.
 
-    Every row carries the document's stamps: project_id, load_date,
-    request_id, ingested_at_utc (the request's first fetch) and record_count
-    (records of the whole document). Keeping pages as rows bounds row size.
-    ``materialize`` checkpoints the parsed pages (see ``paging.resolve_chains``).
+    Per project and load date the newest successful request lands. Every row
+    carries the document's stamps: project_id, load_date, request_id,
+    ingested_at_utc (the request's first fetch) and record_count (records of
+    the whole document). Keeping pages as rows bounds row size.
     """
-    landed, read = _landed_requests(listing_pages, materialize)
+    good = listing.requests.where("ok").withColumn("load_date", strict_date("load_date"))
+    landed = keep_first(good, ["project_id", "load_date"],
+                        [F.col("fetched_at").desc_nulls_last(), F.col("request_id").desc()])
     stamps = landed.select("request_id", "project_id", "load_date",
-                           F.col("fetched_at").alias("ingested_at_utc"), "record_count")
-    pages = read.select("request_id", "page", "records")
-    doc = pages.join(stamps, "request_id")
-    return doc.select("project_id", "request_id", "ingested_at_utc", "record_count", "page",
-                      "records", "load_date")
+                           F.col("fetched_at").alias("ingested_at_utc"), "record_count", "end_page")
+    return (listing.pages.select("request_id", "page", "records").join(stamps, "request_id")
+            .where(F.col("page") <= F.col("end_page"))
+            .select("project_id", "request_id", "ingested_at_utc", "record_count", "page",
+                    "records", "load_date"))
 
 
-def inventory_ingest(listing_pages: DataFrame) -> DataFrame:
-    """One landed inventory document per (project_id, load_date).
+def land_inventory(listing_pages: DataFrame, materialize: bool = True) -> DataFrame:
+    """``landed_pages`` of stored listing responses."""
+    return landed_pages(read_listing(listing_pages, materialize))
+
+
+def landed_documents(landed: DataFrame) -> DataFrame:
+    """One document per (project_id, load_date) of the ``landed_pages``.
 
     ``media_ids`` lists the records' hashed ids in page then position order.
     """
-    landed, read = _landed_requests(listing_pages)
-    recs = paging.explode_records(read, ["request_id"])
-    ids = recs.select("request_id", F.struct("page", "position", F.col("record.hashed_id").alias("id"))
-                      .alias("__e"))
-    per_request = (ids.join(landed.select("request_id"), "request_id", "left_semi")
-                   .groupBy("request_id")
-                   .agg(F.sort_array(F.collect_list("__e")).alias("__ids")))
-    out = landed.join(per_request, "request_id", "left")
-    return out.select("project_id", "load_date", "request_id",
-                      F.col("fetched_at").alias("ingested_at_utc"), "record_count",
-                      F.coalesce(F.transform("__ids", lambda e: e["id"]),
-                                 F.array().cast("array<string>")).alias("media_ids"))
+    ids = F.coalesce(F.transform("records", lambda r: r["hashed_id"]), F.array().cast("array<string>"))
+    document = ["project_id", "load_date", "request_id", "ingested_at_utc", "record_count"]
+    pages = landed.groupBy(*document).agg(F.sort_array(F.collect_list(F.struct("page", ids.alias("ids")))).alias("pages"))
+    return pages.select(*document, F.flatten("pages.ids").alias("media_ids"))
+
+
+def inventory_ingest(listing_pages: DataFrame) -> DataFrame:
+    """``landed_documents`` of stored listing responses."""
+    return landed_documents(land_inventory(listing_pages))
 
 
 # --- visitor-level probes ------------------------------------------------
@@ -146,13 +141,13 @@ def probe_summary(probe_pages: DataFrame, first_n: int = FIRST_KEYS) -> DataFram
     """One row per probe request: status, full record count, first keys, error.
 
     Every page before a chain's end page is full, so the first ``first_n``
-    records lie on the first ceil(first_n / page size) pages read; only
-    those pages, each cut to ``first_n`` records, are gathered per request.
+    records lie on the first ceil(first_n / page size) pages; only those
+    pages, each cut to ``first_n`` records, are gathered per request. Pages
+    after the end page come last among them and are left out at the end.
     """
     chains = _probe_chains(probe_pages)
-    read, summary = chains.read, chains.summary()
     n_pages = -(-first_n // PROBE_PAGE_SIZE)
-    head = keep_top(read.where(~F.col("end_failed")), ["request_id"], [F.col("page").asc()], n_pages)
+    head = keep_top(chains.pages, ["request_id"], [F.col("page").asc()], n_pages)
     cut = head.select("request_id", "page", "endpoint",
                       F.posexplode(F.slice("records", 1, first_n)).alias("position", "record"))
     keyed = cut.select("request_id", F.struct("page", "position",
@@ -160,13 +155,14 @@ def probe_summary(probe_pages: DataFrame, first_n: int = FIRST_KEYS) -> DataFram
                        .alias("__e"))
     firsts = (keyed.groupBy("request_id")
               .agg(F.slice(F.sort_array(F.collect_list("__e")), 1, first_n).alias("__keys")))
-    out = summary.join(firsts, "request_id", "left")
+    out = chains.requests.join(firsts, "request_id", "left")
     ok = F.col("ok")
+    read = F.filter("__keys", lambda e: e["page"] <= F.col("end_page"))
     return out.select("request_id", "media_id", "endpoint",
                       strict_date("load_date").alias("load_date"),
                       F.when(ok, "success").otherwise("failed").alias("status"),
                       "record_count",
-                      F.when(ok, F.coalesce(F.transform("__keys", lambda e: e["k"]),
+                      F.when(ok, F.coalesce(F.transform(read, lambda e: e["k"]),
                                             F.array().cast("array<string>"))).alias("first_keys"),
                       "error")
 
@@ -183,24 +179,30 @@ def visitor_stats_documents(summary: DataFrame) -> DataFrame:
 
 # --- failures ------------------------------------------------------------
 
-def _failed_responses(df: DataFrame, source: str, media_id, endpoint) -> DataFrame:
-    bad_json = parse_body("body").isNull()
-    reason = F.when(F.col("status") != 200, "status").when(bad_json, "bad_json")
-    return (df.withColumn("reason", reason).where(F.col("reason").isNotNull())
+def _failed_responses(parsed: DataFrame, source: str, media_id, endpoint) -> DataFrame:
+    """Failed rows of parsed responses (see ``paging.parse_pages``), with the reason."""
+    reason = F.when(F.col("status") == 200, "bad_json").otherwise("status")
+    return (parsed.where("failed")
             .select(F.lit(source).alias("source"), "response_id", "request_id",
                     media_id.alias("media_id"), endpoint.alias("endpoint"),
-                    strict_date("load_date").alias("load_date"), "status", "reason",
-                    F.col("body").alias("error")))
+                    strict_date("load_date").alias("load_date"), "status", reason.alias("reason"),
+                    F.col("error_body").alias("error")))
 
 
-def listing_failures(listing_pages: DataFrame) -> DataFrame:
+def failed_listings(listing: paging.Chains) -> DataFrame:
     """Failed listing responses (their listing is skipped, the run goes on)."""
-    return _failed_responses(listing_pages, "listing", F.lit(None).cast("string"), F.lit("medias"))
+    return _failed_responses(listing.responses, "listing", F.lit(None).cast("string"), F.lit("medias"))
+
+
+def listing_failures(listing_pages: DataFrame) -> DataFrame:
+    """``failed_listings`` of stored listing responses."""
+    return failed_listings(read_listing(listing_pages, materialize=False))
 
 
 def probe_failures(probe_pages: DataFrame) -> DataFrame:
     """Failed probe responses, kept as error rows."""
-    return _failed_responses(probe_pages, "probe", F.col("media_id"), F.col("endpoint"))
+    parsed = paging.parse_pages(probe_pages, PROBE_KEYS, PROBE_PAGE_SIZE, _probe_record)
+    return _failed_responses(parsed, "probe", F.col("media_id"), F.col("endpoint"))
 
 
 def fetch_failures(listing_pages: DataFrame, probe_pages: DataFrame) -> DataFrame:

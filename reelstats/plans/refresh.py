@@ -170,9 +170,10 @@ def load_dates(spark: SparkSession, landed: Mapping[str, DataFrame],
     warehouse.write(QUARANTINE, concat_batches([bad_paths.where(undated_or_loaded), bad_days]), dates=dates)
     if listing_pages is not None:
         lp = _on_dates(listing_pages, strict_date("load_date"), dates)
-        warehouse.write(FETCH_QUARANTINE, ingest.listing_failures(lp), dates=dates)
+        listing = ingest.read_listing(lp)
+        warehouse.write(FETCH_QUARANTINE, ingest.failed_listings(listing), dates=dates)
         # 2. Land the inventory documents in the raw area (JSON Lines by date).
-        write_layer(ingest.land_inventory(lp), warehouse.path(RAW_INVENTORY), fmt="json", dates=dates)
+        write_layer(ingest.landed_pages(listing), warehouse.path(RAW_INVENTORY), fmt="json", dates=dates)
 
     # 3. Bronze from the landed documents.
     def bronze_task(table, builder):

@@ -160,9 +160,13 @@ def stamp_documents(responses: DataFrame, load_date: date | Column, ingested_at:
 
 
 def write_raw_documents(stamped: DataFrame, raw_root: str) -> None:
-    """Land stamped documents by dataset, load date and media.
+    """Add stamped documents to the landing, by dataset and load date.
 
-    Landing a media's document again replaces that document alone.
+    Documents of one dataset and date share files, whose number follows the
+    size of the landing, not the number of media. A media's document that
+    lands again takes the place of the earlier one when the landing is read
+    (see ``landed.read_fetched``); other documents are not touched.
     """
-    (stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("dataset", "load_date", "media_id").json(f"{raw_root.rstrip('/')}/raw"))
+    (stamped.withColumn("landed_at_us", F.unix_micros(F.current_timestamp()))
+     .hint("rebalance", "dataset", "load_date")
+     .write.mode("append").partitionBy("dataset", "load_date").json(f"{raw_root.rstrip('/')}/raw"))

@@ -6,7 +6,7 @@ document (``<root>/<name>.parquet``) with the file path kept in
 ``raw/<dataset>/load_date=<D>/media_id=<M>/<dataset>.json`` tree, where
 ``source_path`` comes from the file each row was read from. Documents landed by
 ``sources.api.write_raw_documents`` keep the payload as text under
-``raw/dataset=<dataset>/load_date=<D>/media_id=<M>/``; where a root holds those
+``raw/dataset=<dataset>/load_date=<D>/``, many media to a file; where a root holds those
 instead of Parquet tables, every job reads them.
 """
 
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelstats import schemas
+from reelstats.operators.current import keep_first
 from reelstats.sources.layers import exists
 
 
@@ -42,15 +43,19 @@ def has_fetched(spark: SparkSession, root: str) -> bool:
 def read_fetched(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Documents of one kind that were fetched and landed under ``root``.
 
-    Media id and load date are those asked for, whatever the payload says.
+    Media id and load date are those asked for, whatever the payload says. Of
+    a media's documents for one date, the one landed last counts.
     """
     dataset, schema = schemas.LANDED[name]
     head = [f.name for f in schemas.DOC_HEAD]
     payload = T.StructType([f for f in schema.fields if f.name not in head])
-    stored = (spark.read.schema("ingested_at_utc string, body string, load_date string, media_id string")
+    stored = (spark.read.schema("ingested_at_utc string, landed_at_us long, body string, load_date string, media_id string")
               .json(f"{root.rstrip('/')}/raw/dataset={dataset}"))
     path = F.format_string(f"raw/{dataset}/load_date=%s/media_id=%s/{dataset}.json", "load_date", "media_id")
-    return (stored.withColumn("source_path", path).withColumn("document", F.from_json("body", payload))
+    # Distributed by path, as the layer builders need it, so that they do not shuffle again.
+    last = keep_first(stored.withColumn("source_path", path), ["source_path"],
+                      [F.col("landed_at_us").desc(), F.col("ingested_at_utc").desc(), F.col("body").desc()])
+    return (last.withColumn("document", F.from_json("body", payload))
             .select(*head, "document.*"))
 
 

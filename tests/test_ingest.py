@@ -6,6 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import functions as F
 
 from reelstats import schemas
+from reelstats.operators import paging
 from reelstats.plans import ingest
 from reelstats.sources.api import fetch_requests, keyed_fetch, keyed_fetch_stored
 
@@ -52,6 +53,17 @@ def test_failed_and_truncated_end_pages(spark):
     assert chain_counts(spark, chains) == {4: (2, False, None), 5: (1, False, None), 6: (1, True, 30)}
 
 
+def test_long_chain_counts_pages_until_its_end(spark):
+    size = paging.SPAN
+    full = [(page, 200, '[{"id": 1}]') for page in range(1, 2 * size + 6)]
+    ended, stale = size + 2, [(3 * size, 200, "[]")]
+    chains = {1: full, 2: [p if p[0] != ended else (ended, 200, "[]") for p in full] + stale,
+              3: [p if p[0] != ended else (ended, 500, "down") for p in full]}
+    pages = listing(spark, chains).withColumn("per_page", F.lit(1))
+    out = {r.request_id: (r.pages_read, r.ok, r.record_count) for r in ingest.listing_page_chains(pages).collect()}
+    assert out == {1: (2 * size + 5, True, 2 * size + 5), 2: (ended, True, ended - 1), 3: (ended, False, None)}
+
+
 def test_envelopes_and_duplicate_pages(spark):
     r = records(1)
     chains = {

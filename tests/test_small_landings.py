@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reelstats import jobs, schemas
 from reelstats.plans.layers import Warehouse
 from reelstats.sources.api import stamp_documents, write_raw_documents
+from reelstats.sources.landed import read_fetched
 from reelstats.streaming import engagement
 
 D1, D2 = date(2025, 11, 1), date(2025, 11, 2)
@@ -156,6 +157,15 @@ def test_fetched_documents_load_and_one_media_lands_again(spark, tmp_path):
                 "media_id", "media_title", "play_count") == [("007", "T", 1), ("b", "T", 3)]
 
 
+def test_many_media_land_in_shared_files(spark, tmp_path):
+    answers = spark.range(500).selectExpr("'media_stats' dataset", "string(id) media_id", "200 status", "'{\"play_count\": 1}' body")
+    for media in (answers, answers.where("media_id = '7'").withColumn("body", F.lit('{"play_count": 2}'))):
+        write_raw_documents(stamp_documents(media, D1, datetime(2025, 11, 1, 6)), str(tmp_path))
+    assert len(list(tmp_path.rglob("*.json"))) == 2
+    landed = read_fetched(spark, str(tmp_path), "stats_docs").groupBy("play_count").count()
+    assert rows(landed, "play_count", "count") == [(1, 499), (2, 1)]
+
+
 def test_fetch_and_load_skips_dates_with_failures(spark, tmp_path):
     def answer(n, day, dataset, status=200, body=None):
         return {"response_id": n, "dataset": dataset, "media_id": "a", "load_date": str(day), "status": status,
