@@ -6,6 +6,9 @@ scores every vector it meets. No vector below the current depth can score more
 than the components at that depth allow, so the walk ends as soon as this
 bound falls under the k-th best score. Queries meet every block; the best of
 all blocks are merged per query.
+
+A task holds one block, sorts its lists once, and then reads the query groups
+sent to it one after the other.
 """
 
 from __future__ import annotations
@@ -21,6 +24,8 @@ from pyspark.sql import functions as F
 #: Vectors per block and queries per group; together they bound a task's memory.
 BLOCK = 16_384
 GROUP = 512
+#: Query groups that one task at most searches for in its block; bounds what a lost task costs.
+SHARE = 64
 FIRST_DEPTH = 64
 
 
@@ -77,18 +82,23 @@ def _blocks(vectors: DataFrame, size: int, total: int, name: str) -> DataFrame:
     return dealt.groupBy(name).agg(packed.alias("rows"))
 
 
-def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+def _search(batches: Iterator[pa.RecordBatch], k: int, reach: int) -> Iterator[pa.RecordBatch]:
+    """Answer the query groups that follow each block (a row without group). A block without vectors has no row."""
+    held, lists = None, None
     for batch in batches:
-        for i in range(batch.num_rows):
-            ids, vectors = _unpacked(batch.column("rows")[i])
-            query_ids, queries = _unpacked(batch.column("queries")[i])
-            lists = SortedLists(ids, vectors, int(np.abs(queries).max(initial=0)))
-            found = [(q, *lists.best(q, v, k)) for q, v in zip(query_ids.tolist(), queries)]
-            counts = [len(f[1]) for f in found]
+        for block, group, rows in zip(batch.column("block").to_pylist(), batch.column("group").to_pylist(), batch.column("rows")):
+            if group is not None and block != held:
+                continue
+            ids, vectors = _unpacked(rows)
+            if group is None:
+                held, lists = block, SortedLists(ids, vectors, reach)
+                continue
+            found = [lists.best(q, v, k) for q, v in zip(ids.tolist(), vectors)]
+            counts = [len(f[0]) for f in found]
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.full(sum(counts), batch.column("group")[i].as_py(), np.int32)),
-                pa.array(np.repeat(np.arange(len(found)), counts)), pa.array(np.repeat(query_ids, counts)),
-                pa.array(np.concatenate([f[1] for f in found])), pa.array(np.concatenate([f[2] for f in found]))],
+                pa.array(np.full(sum(counts), group, np.int32)),
+                pa.array(np.repeat(np.arange(len(found)), counts)), pa.array(np.repeat(ids, counts)),
+                pa.array(np.concatenate([f[0] for f in found])), pa.array(np.concatenate([f[1] for f in found]))],
                 names=["group", "place", "query_id", "vec_id", "score"])
 
 
@@ -114,13 +124,23 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     """
     sound = vectors.where("vec_id is not null and size(vector) > 0")
     queries = sound.where(is_query)
-    sizes = sound.agg(F.count("*").alias("n"), F.count(F.when(is_query, 1)).alias("queries")).first()
-    blocks = _blocks(sound, BLOCK, sizes["n"], "block")
-    n_blocks = max(1, -(-sizes["n"] // BLOCK))
-    groups = (_blocks(queries, GROUP, sizes["queries"], "group").withColumnRenamed("rows", "queries")
-              .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))))
-    pairs = blocks.join(groups, "block").repartition(F.col("block"), F.col("group")).select("group", "rows", "queries")
-    found = pairs.mapInArrow(partial(_search, k=k), "group int, place long, query_id long, vec_id long, score long")
+    largest = F.array_max(F.transform("vector", F.abs))
+    sizes = sound.agg(F.count("*").alias("n"), F.count(F.when(is_query, 1)).alias("queries"),
+                      F.coalesce(F.max(F.when(is_query, largest)), F.lit(0)).alias("reach")).first()
+    n_blocks, n_groups = (max(1, -(-n // size)) for n, size in ((sizes["n"], BLOCK), (sizes["queries"], GROUP)))
+    # Each block goes to a few tasks that share the query groups: more where there are fewer blocks than cores.
+    idle = -(-vectors.sparkSession.sparkContext.defaultParallelism // n_blocks)
+    shares = max(-(-n_groups // SHARE), min(n_groups, idle))
+    blocks = (_blocks(sound, BLOCK, sizes["n"], "block")
+              .select("block", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"),
+                      F.lit(None).cast("int").alias("group"), "rows"))
+    groups = (_blocks(queries, GROUP, sizes["queries"], "group")
+              .select(F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block"),
+                      (F.col("group") % shares).alias("share"), "group", "rows"))
+    met = (blocks.unionByName(groups).repartition("block", "share")
+           .sortWithinPartitions("block", "share", F.col("group").asc_nulls_first()).select("block", "group", "rows"))
+    found = met.mapInArrow(partial(_search, k=k, reach=sizes["reach"]),
+                           "group int, place long, query_id long, vec_id long, score long")
     # Every block meets the queries of a group in the same order, so the place in it tells them apart.
     order = Window.partitionBy("group", "place").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
