@@ -30,12 +30,15 @@ def erase_visitors(probe_pages: DataFrame, cutoff: datetime) -> tuple[DataFrame,
 
     Only digests of visitor keys are stored on the way. Their salt is made for
     this call and kept nowhere, so they lead back to nobody.
+
+    There may be as many erased visitors as records, so both joins sort and
+    merge their sides; neither is sent whole to every task.
     """
     shared_root(probe_pages.sparkSession)
     salt = F.lit(uuid4().hex)
 
     def visitor(record: Column) -> Column:
-        return F.sha2(F.concat(salt, field(record, "visitor_key", "string")), 256)
+        return F.unhex(F.sha2(F.concat(salt, field(record, "visitor_key", "string")), 256))
 
     records = unwrap_records(parse_body("body"), PROBE_KEYS)
     last_time = F.greatest(*[parse_utc_instant(field(F.col("r"), name, "string")) for name in TIMES])
@@ -44,13 +47,13 @@ def erase_visitors(probe_pages: DataFrame, cutoff: datetime) -> tuple[DataFrame,
                      visitor(F.col("r")).alias("visitor"), last_time.alias("seen_at")).checkpoint(eager=True))
     erased = found.where("visitor is not null").groupBy("visitor").agg(F.max("seen_at").alias("seen_at")).where(
         F.col("seen_at") < F.lit(cutoff)).select("visitor", F.lit(True).alias("erased"))
-    marked = found.drop("seen_at").join(erased, "visitor", "left")
+    marked = found.drop("seen_at").join(erased.hint("merge"), "visitor", "left")
     summary = marked.groupBy("media_id", "endpoint", "load_date").agg(
         F.count("*").alias("record_count"), F.count("erased").alias("erased_count"),
         F.countDistinct(F.when(F.col("erased"), F.col("visitor"))).alias("erased_visitors"))
 
     of_page = marked.where("erased").groupBy(F.col("response_id").alias("page_id")).agg(F.collect_set("visitor").alias("gone"))
-    pages = probe_pages.join(of_page, F.col("response_id").eqNullSafe(F.col("page_id")), "left")
+    pages = probe_pages.join(of_page.hint("merge"), F.col("response_id").eqNullSafe(F.col("page_id")), "left")
     left = F.transform(records, lambda r: F.when(F.array_contains("gone", visitor(r)), F.parse_json(F.lit("{}"))).otherwise(r))
     named = (F.col("status") == 200) | F.contains("body", F.lit("visitor_key"))  # a refusal in plain text names nobody
     body = F.when(F.col("status") == 200, F.to_json(left))

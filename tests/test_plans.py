@@ -2,12 +2,12 @@
 
 import contextlib
 import io
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import functions as F
 
 from reelstats import jobs
-from reelstats.plans import silver
+from reelstats.plans import erasure, silver
 from reelstats.plans.layers import Warehouse
 from reelstats.plans.refresh import layer_schemas
 from reelstats.plans.run import Run
@@ -68,3 +68,8 @@ def test_no_report_or_layer_plan_runs_python(spark):
 def test_current_document_is_limited_before_the_shuffle(spark):
     text = plan(jobs.media_engagement(spark, odd()))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_erased_visitors_are_never_broadcast(spark):
+    pages, summary = erasure.erase_visitors(spark.read.parquet(f"{odd()}/probe_pages.parquet"), datetime(2025, 11, 15, tzinfo=timezone.utc))
+    assert "Broadcast" not in plan(pages) + plan(summary)
