@@ -12,7 +12,7 @@ read back; pass ``warehouse=`` to write into a folder of your choice.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,16 +51,18 @@ def _warehouse(spark: SparkSession, job: str, warehouse: str | None) -> Warehous
 
 
 def _stored(spark: SparkSession, job: str, df: DataFrame, warehouse: str | None = None,
-            partition_by: str | None = "load_date", dates: Collection[date] = ()) -> DataFrame:
-    """Write ``df`` as table ``job`` (every landed date replaced) and read it back."""
+            partition_by: str | None = "load_date", dates: Collection[date] = (),
+            build: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Write ``df``, or what ``build`` makes of it, as table ``job`` (every landed date replaced) and read it back."""
     wh = _warehouse(spark, job, warehouse)
-    wh.write(job, df, partition_by=partition_by, dates=dates)
-    return read_layer(spark, wh.path(job), df.schema)
+    wh.write(job, df, partition_by=partition_by, dates=dates, build=build)
+    return read_layer(spark, wh.path(job), (build(df) if build else df).schema)
 
 
-def _layer(spark: SparkSession, root: str, table: str, df: DataFrame, warehouse: str | None) -> DataFrame:
+def _layer(spark: SparkSession, root: str, table: str, df: DataFrame, warehouse: str | None,
+           build: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Write layer table ``table``; landed dates that give it no rows become empty there."""
-    return _stored(spark, table, df, warehouse, dates=_landed_dates(spark, root, table) if warehouse else ())
+    return _stored(spark, table, df, warehouse, dates=_landed_dates(spark, root, table) if warehouse else (), build=build)
 
 
 def _landed_dates(spark: SparkSession, root: str, table: str) -> list[date]:
@@ -105,14 +107,20 @@ def _silver_metadata(spark, root, run):
     return silver.silver_media_metadata(_bronze_metadata(spark, root, run), run)
 
 
-def _silver_curve(spark, root, run):
-    return silver.silver_engagement_curve(_bronze_curve(spark, root, run), run)
-
-
 def _silver_daily(spark, root, run):
     return silver.silver_daily_stats(_bronze_daily(spark, root, run), run)
 
 
+def _to_curve_fact(run: Run) -> Callable[[DataFrame], DataFrame]:
+    """From current curve documents to rows of the curve fact."""
+    return lambda docs: gold.fact_engagement_curve(silver.silver_engagement_curve(docs, run), run)
+
+
+def _to_daily_fact(run: Run) -> Callable[[DataFrame], DataFrame]:
+    """From current daily documents to rows of the by-date fact."""
+    return lambda docs: gold.fact_media_daily_stats(silver.silver_daily_stats(docs, run), run)
+
+
 def _silver_inventory(spark, root, run):
     return silver.silver_media_inventory(_bronze_inventory(spark, root, run), run)
 
@@ -125,12 +133,8 @@ def _dim(spark, root, run):
     return gold.dim_media(_silver_metadata(spark, root, run), run)
 
 
-def _curve_fact(spark, root, run):
-    return gold.fact_engagement_curve(_silver_curve(spark, root, run), run)
-
-
 def _daily_fact(spark, root, run):
-    return gold.fact_media_daily_stats(_silver_daily(spark, root, run), run)
+    return _to_daily_fact(run)(_bronze_daily(spark, root, run))
 
 
 def _inventory_dim(spark, root, run):
@@ -183,7 +187,9 @@ def silver_media_metadata(spark, root, warehouse=None):
 
 
 def silver_engagement_curve(spark, root, warehouse=None):
-    return _layer(spark, root, "silver_engagement_curve", _silver_curve(spark, root, Run()), warehouse)
+    run = Run()
+    return _layer(spark, root, "silver_engagement_curve", _bronze_curve(spark, root, run), warehouse,
+                  lambda docs: silver.silver_engagement_curve(docs, run))
 
 
 def silver_daily_stats(spark, root, warehouse=None):
@@ -192,11 +198,13 @@ def silver_daily_stats(spark, root, warehouse=None):
     daily = _read(spark, root, "daily_docs")
     run = Run()
     rejected = validation.bad_daily_dates(daily).withColumn("load_date", path_load_date("source_path"))
-    df = silver.silver_daily_stats(bronze.bronze_daily_stats(daily, run), run)
+    docs = bronze.bronze_daily_stats(daily, run)
     dates = _landed_dates(spark, root, "silver_daily_stats") if warehouse else ()
-    refresh.run_together({t: (lambda t=t, rows=rows: wh.write(t, rows, dates=dates)) for t, rows in
-                          {"quarantine_daily_dates": rejected, "silver_daily_stats": df}.items()})
-    return read_layer(spark, wh.path("silver_daily_stats"), df.schema)
+    refresh.run_together({
+        "quarantine_daily_dates": lambda: wh.write("quarantine_daily_dates", rejected, dates=dates),
+        "silver_daily_stats": lambda: wh.write("silver_daily_stats", docs, dates=dates,
+                                               build=lambda d: silver.silver_daily_stats(d, run))})
+    return read_layer(spark, wh.path("silver_daily_stats"), silver.silver_daily_stats(docs, run).schema)
 
 
 def silver_daily_stats_latest(spark, root):
@@ -224,11 +232,13 @@ def dim_media(spark, root, warehouse=None):
 
 
 def fact_engagement_curve(spark, root, warehouse=None):
-    return _layer(spark, root, "fact_engagement_curve", _curve_fact(spark, root, Run()), warehouse)
+    run = Run()
+    return _layer(spark, root, "fact_engagement_curve", _bronze_curve(spark, root, run), warehouse, _to_curve_fact(run))
 
 
 def fact_media_daily_stats(spark, root, warehouse=None):
-    return _layer(spark, root, "fact_media_daily_stats", _daily_fact(spark, root, Run()), warehouse)
+    run = Run()
+    return _layer(spark, root, "fact_media_daily_stats", _bronze_daily(spark, root, run), warehouse, _to_daily_fact(run))
 
 
 def dim_media_inventory(spark, root, warehouse=None):
@@ -302,7 +312,7 @@ def _serving_tables(spark, root, wh: Warehouse):
     stored = wh.read("silver_media_stats", sch["silver_media_stats"])
     wh.write("fact_media_engagement", gold.fact_media_engagement(stored, run))
     others = {"dim_media": _dim(spark, root, run),
-              "fact_engagement_curve": _curve_fact(spark, root, run),
+              "fact_engagement_curve": _to_curve_fact(run)(_bronze_curve(spark, root, run)),
               "fact_media_daily_stats": _daily_fact(spark, root, run),
               "dim_media_inventory": _inventory_dim(spark, root, run)}
     refresh.run_together({t: (lambda t=t, df=df: wh.write(t, df)) for t, df in others.items()})

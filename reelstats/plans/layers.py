@@ -6,7 +6,7 @@ layer never recomputes the scans and shuffles of the one below.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -45,8 +45,10 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/{table}"
 
     def write(self, table: str, df: DataFrame, mode: str = "replace",
-              partition_by: str | None = "load_date", dates: Collection[date] = ()) -> None:
-        write_layer(df, self.path(table), mode=mode, fmt=self.fmt, partition_by=partition_by, dates=dates)
+              partition_by: str | None = "load_date", dates: Collection[date] = (),
+              build: Callable[[DataFrame], DataFrame] | None = None, gather: bool = True) -> None:
+        write_layer(df, self.path(table), mode=mode, fmt=self.fmt, partition_by=partition_by, dates=dates,
+                    build=build, gather=gather)
 
     def read(self, table: str, schema: T.StructType) -> DataFrame:
         return read_layer(self.spark, self.path(table), schema, fmt=self.fmt)

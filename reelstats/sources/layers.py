@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PARTITION_COLUMN = "load_date"
+#: Dates whose files one task keeps open. Spark sorts the rows of a task by date only where it holds more dates than that.
+OPEN_DATES = 8
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -40,7 +42,8 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def write_layer(df: DataFrame, path: str, mode: str = "replace", fmt: str = "parquet",
-                partition_by: str | None = PARTITION_COLUMN, dates: Collection[date] = ()) -> None:
+                partition_by: str | None = PARTITION_COLUMN, dates: Collection[date] = (),
+                build: Callable[[DataFrame], DataFrame] | None = None, gather: bool = True) -> None:
     """Write a layer table partitioned by load date.
 
     ``replace`` overwrites the load dates present in ``df`` (dynamic partition
@@ -51,17 +54,25 @@ def write_layer(df: DataFrame, path: str, mode: str = "replace", fmt: str = "par
 
     Rows are gathered by date before a partitioned write, so a backfill gives
     a few files per date; adaptive execution splits dates that are large.
+    ``build`` turns the gathered rows into those to store, each by itself: a
+    document that gives hundreds of rows is moved once, as a document. Rows
+    that are stored by date already need no gathering (``gather=False``).
     """
     if mode not in ("replace", "append"):
         raise ValueError(f"unknown write mode {mode!r}")
     written = Observation() if partition_by and dates and mode == "replace" else None
     rows = df
-    if partition_by:
+    if partition_by and gather:
         rows = rows.hint("rebalance", F.col(partition_by))
+    if build:
+        rows = build(rows)
     if written:
         rows = rows.observe(written, F.collect_set(F.col(partition_by).cast("string")).alias("dates"))
     writer = rows.write.format(fmt)
+    if fmt == "parquet":
+        writer = writer.option("compression", "zstd")  # halves the hex text of keys
     if partition_by:
+        _keep_dates_open(df.sparkSession)
         writer = writer.partitionBy(partition_by)
     if mode == "replace":
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -69,7 +80,13 @@ def write_layer(df: DataFrame, path: str, mode: str = "replace", fmt: str = "par
         writer = writer.mode("append")
     writer.save(path)
     if written:
-        _empty_dates(df.drop(partition_by), path, fmt, {str(d) for d in dates} - set(written.get["dates"]))
+        _empty_dates(rows.drop(partition_by), path, fmt, {str(d) for d in dates} - set(written.get["dates"]))
+
+
+def _keep_dates_open(spark: SparkSession) -> None:
+    """Let this session's writes keep some files open for each task, unless it has a limit of its own."""
+    if spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", "0") == "0":
+        spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", str(OPEN_DATES))
 
 
 def _empty_dates(columns: DataFrame, path: str, fmt: str, days: Collection[str]) -> None:

@@ -73,3 +73,18 @@ def test_current_document_is_limited_before_the_shuffle(spark):
 def test_erased_visitors_are_never_broadcast(spark):
     pages, summary = erasure.erase_visitors(spark.read.parquet(f"{odd()}/probe_pages.parquet"), datetime(2025, 11, 15, tzinfo=timezone.utc))
     assert "Broadcast" not in plan(pages) + plan(summary)
+
+
+def test_documents_are_gathered_by_date_before_they_become_rows(spark, scratch, monkeypatch):
+    frame = type(spark.range(0))
+    gathered, hint = [], frame.hint
+
+    def noted(df, name, *keys):
+        gathered.append(set(df.columns))
+        return hint(df, name, *keys)
+
+    monkeypatch.setattr(frame, "hint", noted)
+    jobs.fact_engagement_curve(spark, odd())
+    jobs.fact_media_daily_stats(spark, odd())
+    assert any("engagement_data" in columns for columns in gathered)
+    assert not any(columns & {"second_index", "stat_date"} for columns in gathered)
