@@ -308,14 +308,15 @@ def _serving_tables(spark, root, wh: Warehouse):
     sch = refresh.layer_schemas(spark)
     wh.write("bronze_media_stats", _bronze_stats(spark, root, run))
     stored = wh.read("bronze_media_stats", sch["bronze_media_stats"])
-    wh.write("silver_media_stats", silver.silver_media_stats(stored, run))
+    wh.write("silver_media_stats", silver.silver_media_stats(stored, run), gather=False)
     stored = wh.read("silver_media_stats", sch["silver_media_stats"])
-    wh.write("fact_media_engagement", gold.fact_media_engagement(stored, run))
-    others = {"dim_media": _dim(spark, root, run),
-              "fact_engagement_curve": _to_curve_fact(run)(_bronze_curve(spark, root, run)),
-              "fact_media_daily_stats": _daily_fact(spark, root, run),
-              "dim_media_inventory": _inventory_dim(spark, root, run)}
-    refresh.run_together({t: (lambda t=t, df=df: wh.write(t, df)) for t, df in others.items()})
+    wh.write("fact_media_engagement", gold.fact_media_engagement(stored, run), gather=False)
+    others = {"dim_media": (_dim(spark, root, run), None),
+              "fact_engagement_curve": (_bronze_curve(spark, root, run), _to_curve_fact(run)),
+              "fact_media_daily_stats": (_bronze_daily(spark, root, run), _to_daily_fact(run)),
+              "dim_media_inventory": (_inventory_dim(spark, root, run), None)}
+    refresh.run_together({t: (lambda t=t, df=df, build=build: wh.write(t, df, build=build))
+                          for t, (df, build) in others.items()})
 
 
 def _serving_warehouse(spark, root, job, warehouse):
