@@ -191,7 +191,8 @@ def load_dates(spark: SparkSession, landed: Mapping[str, DataFrame],
     def layer_task(table, src, builder):
         def task():
             stored = warehouse.read(src, sch[src]).where(F.col("load_date").isin(dates))
-            warehouse.write(table, builder(stored, run), dates=dates)
+            # The inventory's choice per media deals its rows anew; all others stay by date, as they are stored.
+            warehouse.write(table, builder(stored, run), dates=dates, gather=table == "silver_media_inventory")
         return task
 
     for layer in (SILVER_BUILDERS, GOLD_BUILDERS):

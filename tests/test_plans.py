@@ -87,5 +87,6 @@ def test_documents_are_gathered_by_date_before_they_become_rows(spark, scratch,
     jobs.fact_engagement_curve(spark, odd())
     jobs.fact_media_daily_stats(spark, odd())
     jobs.table_row_counts(spark, odd())
+    jobs.full_refresh(spark, odd(), warehouse=scratch)
     assert any("engagement_data" in columns for columns in gathered)
     assert not any(columns & {"second_index", "stat_date"} for columns in gathered)
