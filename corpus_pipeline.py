@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from reelstats.llm import near_duplicates, packing, passages, quality, queries, secrets
 from reelstats.llm.scratch import stored
-from reelstats.sources.layers import run_folder
 
 
 def _with_text(rows: DataFrame, text: Column) -> DataFrame:
@@ -68,8 +67,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the table ``documents``, each written as Parquet before the next one reads it."""
-    docs, folder = spark.read.parquet(f"{sf_dir}/documents.parquet"), run_folder(spark, "pipeline")
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
-        docs = spark.read.parquet(f"{folder}/{number}")
+        docs = stored(stage(spark, docs, sf_dir), f"pipeline-{number}")
     return docs
